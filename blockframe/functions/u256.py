@@ -24,13 +24,9 @@ N_LIMBS = 16
 LIMB_BASE = 1 << LIMB_BITS
 LIMB_MASK = LIMB_BASE - 1
 
-# Decimal rendering works in base 10^9 groups.
+# Parsing reads decimal text in 9-digit groups.
 DEC_BASE = 10**9
 DEC_DIGITS = 9
-# Limbs above the 256-bit word, used when an exact (non-wrapping) sum exceeds
-# 2^256; four more limbs allow totals below 2^320.
-N_EXTRA_LIMBS = 4
-N_DEC_GROUPS = 11  # 99 digits cover 2^320
 
 MAX_U256_TEXT = str((1 << 256) - 1)
 ZERO32 = bytes(32)
@@ -45,11 +41,6 @@ def _base_digits(value: int, base: int, count: int) -> list[int]:
     return out
 
 
-# WEIGHTS[i][j]: base-10^9 digit j of 2^(16 i), for every limb i.
-WEIGHTS = [
-    _base_digits(1 << (LIMB_BITS * i), DEC_BASE, N_DEC_GROUPS)
-    for i in range(N_LIMBS + N_EXTRA_LIMBS)
-]
 # POWERS[j][i]: 16-bit limb i of 10^(9 j), for parsing up to 81 digits.
 N_PARSE_GROUPS = 9
 POWERS = [_base_digits(DEC_BASE**j, LIMB_BASE, N_LIMBS + 1) for j in range(N_PARSE_GROUPS)]
@@ -127,7 +118,9 @@ def parse_decimal(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     Text is cut into nine 9-digit groups, each group times the limbs of
     10^(9 j) gives the limb sums, and one carry pass normalises them."""
     text = F.col(text_col)
-    digits = F.lpad(F.regexp_replace(text, r"^0+", ""), DEC_DIGITS * N_PARSE_GROUPS, "0")
+    # Only valid text reaches the casts (ANSI casts raise on bad input).
+    safe = F.when(is_valid_decimal(text), text).otherwise(F.lit("0"))
+    digits = F.lpad(F.regexp_replace(safe, r"^0+", ""), DEC_DIGITS * N_PARSE_GROUPS, "0")
     groups = [
         F.substring(digits, DEC_DIGITS * (N_PARSE_GROUPS - j - 1) + 1, DEC_DIGITS).cast("bigint")
         for j in range(N_PARSE_GROUPS)
@@ -168,6 +161,100 @@ def merge_limb_aggs(prefix: str) -> list[Column]:
     return [F.sum(n).alias(n) for n in limb_names(prefix)]
 
 
+# Rendering carries in 32-bit words held as decimal(38,0): ten words cover
+# 2^320, and decimal digits are produced in base-10^18 groups.
+WORD_BITS = 32
+WORD_BASE = 1 << WORD_BITS
+N_WORDS = 8
+N_ALL_WORDS = 10
+DIGIT_BASE = 10**18
+DIGIT_LEN = 18
+N_DIGIT_GROUPS = 6  # 108 digits cover 2^320
+# WORD_DIGITS[k][j]: base-10^18 digit j of 2^(32 k).
+WORD_DIGITS = [_base_digits(1 << (WORD_BITS * k), DIGIT_BASE, N_DIGIT_GROUPS) for k in range(N_ALL_WORDS)]
+_D38 = "decimal(38,0)"
+
+
+def _carry_chain(df: DataFrame, words: list[str], tag: str, base: int) -> tuple[DataFrame, list[str]]:
+    """Propagate carries through ``words`` (column names, any sign).
+
+    Adds columns ``__{tag}t{k}`` (running totals); digit k is
+    ``pmod(t_k, base)`` and the carry out of word k is
+    ``(t_k - digit) div base`` (floor division, exact).  Each total is its
+    own projection so the generated code stays linear in the word count."""
+    totals = []
+    prev = None
+    for k, w in enumerate(words):
+        name = f"__{tag}t{k}"
+        expr = f"CAST({w} AS {_D38})"
+        if prev is not None:
+            expr = f"CAST({expr} + (({prev} - pmod({prev}, {base})) div {base}) AS {_D38})"
+        df = df.withColumn(name, F.expr(expr))
+        totals.append(name)
+        prev = name
+    return df, totals
+
+
+def _digit(total: str, base: int) -> str:
+    return f"pmod({total}, {base})"
+
+
+def _carry_out(total: str, base: int) -> str:
+    return f"(({total} - pmod({total}, {base})) div {base})"
+
+
+def _render_words(df: DataFrame, words: list[str], out_col: str, mode: str,
+                  top: str | None, binary_col: str | None, sign_col: str | None) -> DataFrame:
+    """Render 8 word sums (32-bit positions, least significant first)."""
+    df, tot = _carry_chain(df, words, "a", WORD_BASE)
+    nn = [f"__n{k}" for k in range(N_WORDS)]
+    high = _carry_out(tot[-1], WORD_BASE)
+    if top:
+        high = f"({high} + {top})"
+    df = df.withColumns({
+        **{n: F.expr(_digit(t, WORD_BASE)).cast("bigint") for n, t in zip(nn, tot)},
+        "__c": F.expr(high).cast(_D38),
+    })
+    low_zero = F.greatest(*[F.col(n) for n in nn]) == 0
+    if mode == "wrap":
+        # Two's complement: the top bit of the 256-bit word is the sign.
+        hi = F.when(F.col(nn[-1]) >= F.lit(1 << (WORD_BITS - 1)), F.lit(-1)).otherwise(F.lit(0))
+        zero = low_zero
+    elif mode == "exact":
+        hi = F.col("__c")
+        zero = low_zero & (F.col("__c") == 0)
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
+    df = df.withColumns({"__high": hi.cast(_D38), "__zero": zero})
+    df = df.withColumn(
+        "__sign", F.when(F.col("__zero"), F.lit(0)).when(F.col("__high") < 0, F.lit(-1)).otherwise(F.lit(1))
+    )
+    # Magnitude: flip every word and the high part of a negative, carry again.
+    flip = "(CASE WHEN __sign < 0 THEN -1 ELSE 1 END)"
+    mags = [f"({n} * {flip})" for n in nn] + [f"(__high * {flip})", "0"]
+    df, mtot = _carry_chain(df, mags, "m", WORD_BASE)
+    mm = [f"__w{k}" for k in range(N_ALL_WORDS)]
+    df = df.withColumns({n: F.expr(_digit(t, WORD_BASE)).cast(_D38) for n, t in zip(mm, mtot)})
+    groups = []
+    for j in range(N_DIGIT_GROUPS):
+        terms = [f"{mm[k]} * {WORD_DIGITS[k][j]}BD" for k in range(N_ALL_WORDS) if WORD_DIGITS[k][j]]
+        groups.append(" + ".join(f"CAST({t} AS {_D38})" for t in terms) if terms else "0")
+    gn = [f"__g{j}" for j in range(N_DIGIT_GROUPS)]
+    df = df.withColumns({n: F.expr(f"CAST({g} AS {_D38})") for n, g in zip(gn, groups)})
+    df, dtot = _carry_chain(df, gn, "d", DIGIT_BASE)
+    digits = [F.lpad(F.expr(_digit(t, DIGIT_BASE)).cast("string"), DIGIT_LEN, "0") for t in dtot]
+    text = F.regexp_replace(F.concat(*reversed(digits)), r"^0+(?=.)", "")
+    rendered = F.concat(F.when(F.col("__sign") < 0, F.lit("-")).otherwise(F.lit("")), text)
+    extras = {}
+    if binary_col:
+        extras[binary_col] = F.unhex(F.concat(*[F.lpad(F.hex(F.col(n)), 8, "0") for n in reversed(nn)]))
+    if sign_col:
+        extras[sign_col] = F.col("__sign")
+    df = df.withColumns({out_col: rendered, **extras})
+    temp = [*tot, *nn, "__c", "__high", "__zero", "__sign", *mtot, *mm, *gn, *dtot]
+    return df.drop(*temp)
+
+
 def render_limb_sums(
     df: DataFrame,
     prefix: str,
@@ -185,65 +272,32 @@ def render_limb_sums(
     result modulo 2^256; ``sign_col`` keeps -1, 0 or 1.
     """
     names = limb_names(prefix)
-    top_c = F.col(top).cast("bigint") if top else None
-    norm, carry = _normalize([F.col(n).cast("bigint") for n in names], top_c)
-    nn = [f"__n{i}" for i in range(N_LIMBS)]
-    df = df.withColumns({**dict(zip(nn, norm)), "__carry": carry})
-    low_zero = F.greatest(*[F.col(n) for n in nn]) == 0
-    if mode == "wrap":
-        # Two's complement: the top bit of the 256-bit word is the sign.
-        high = F.when(F.col(nn[-1]) >= F.lit(1 << (LIMB_BITS - 1)), F.lit(-1)).otherwise(F.lit(0))
-        zero = low_zero
-    elif mode == "exact":
-        high = F.col("__carry")
-        zero = low_zero & (F.col("__carry") == 0)
-    else:
-        raise ValueError(f"unknown mode {mode!r}")
-    df = df.withColumns({"__high": high.cast("bigint"), "__zero": zero})
-    sign = F.when(F.col("__zero"), F.lit(0)).when(F.col("__high") < 0, F.lit(-1)).otherwise(F.lit(1))
-    df = df.withColumn("__sign", sign)
-    # Magnitude: negate every limb and the high part when negative, carry again.
-    flip = F.when(F.col("__sign") < 0, F.lit(-1)).otherwise(F.lit(1)).cast("bigint")
-    mag, mag_carry = _normalize([F.col(n) * flip for n in nn], F.col("__high") * flip)
-    # Split the part above 2^256 into extra limbs.
-    extra = [
-        F.shiftright(mag_carry, LIMB_BITS * k).bitwiseAND(F.lit(LIMB_MASK))
-        for k in range(N_EXTRA_LIMBS)
+    wn = [f"__ws{k}" for k in range(N_WORDS)]
+    df = df.withColumns({
+        w: F.expr(f"CAST({names[2 * k]} AS {_D38}) + CAST({names[2 * k + 1]} AS {_D38}) * {LIMB_BASE}")
+        for k, w in enumerate(wn)
+    })
+    out = _render_words(df, wn, out_col, mode, top, binary_col, sign_col)
+    return out.drop(*names, *wn, *([top] if top else []))
+
+
+def words32(u256: Column) -> list[Column]:
+    """Eight 32-bit words (bigint) of a 32-byte value, least significant first."""
+    h = F.hex(u256)
+    return [
+        F.conv(F.substring(h, 64 - 8 * (k + 1) + 1, 8), 16, 10).cast("bigint")
+        for k in range(N_WORDS)
     ]
-    mn = [f"__m{i}" for i in range(N_LIMBS + N_EXTRA_LIMBS)]
-    df = df.withColumns(dict(zip(mn, mag + extra)))
-    groups = []
-    for j in range(N_DEC_GROUPS):
-        terms = [F.col(mn[i]) * F.lit(WEIGHTS[i][j]) for i in range(len(mn)) if WEIGHTS[i][j]]
-        groups.append(sum(terms[1:], terms[0]) if terms else F.lit(0).cast("bigint"))
-    gn = [f"__d{j}" for j in range(N_DEC_GROUPS)]
-    df = df.withColumns(dict(zip(gn, groups)))
-    # Carry between the non-negative base-10^9 groups, in integer SQL.
-    digits = []
-    carry = "0"
-    for g in gn:
-        t = f"({g} + {carry})"
-        digits.append(F.lpad(F.expr(f"{t} % {DEC_BASE}").cast("string"), DEC_DIGITS, "0"))
-        carry = f"({t} div {DEC_BASE})"
-    text = F.regexp_replace(F.concat(*reversed(digits)), r"^0+(?=.)", "")
-    rendered = F.concat(F.when(F.col("__sign") < 0, F.lit("-")).otherwise(F.lit("")), text)
-    extras = {}
-    if binary_col:
-        extras[binary_col] = limbs_to_binary([F.col(n) for n in nn])
-    if sign_col:
-        extras[sign_col] = F.col("__sign")
-    df = df.withColumns({out_col: rendered, **extras})
-    return df.drop(*names, *nn, "__carry", "__high", "__zero", "__sign", *mn, *gn,
-                   *([top] if top else []))
 
 
 def render_u256(df: DataFrame, col: str, out_col: str | None = None, signed: bool = False) -> DataFrame:
     """Render a 32-byte column as decimal text (unsigned, or two's complement)."""
-    out_col = out_col or col
-    tmp = "__r_"
-    staged = df.withColumns({f"{tmp}{i}": c for i, c in enumerate(limbs(F.col(col)))})
-    if out_col != col:
-        return render_limb_sums(staged, tmp, out_col, mode="wrap" if signed else "exact")
-    rendered = render_limb_sums(staged, tmp, "__rendered", mode="wrap" if signed else "exact")
-    cols = [F.col("__rendered").alias(col) if c == col else F.col(f"`{c}`") for c in df.columns]
-    return rendered.select(*cols)
+    target = out_col or col
+    wn = [f"__rw{k}" for k in range(N_WORDS)]
+    staged = df.withColumns(dict(zip(wn, words32(F.col(f"`{col}`")))))
+    tmp = "__rendered"
+    out = _render_words(staged, wn, tmp, "wrap" if signed else "exact", None, None, None).drop(*wn)
+    if target != col:
+        return out.withColumnRenamed(tmp, target)
+    cols = [F.col(tmp).alias(col) if c == col else F.col(f"`{c}`") for c in df.columns]
+    return out.select(*cols)

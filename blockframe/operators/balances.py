@@ -80,3 +80,109 @@ def erc20_balances(transfers: DataFrame, **kw) -> DataFrame:
 def backfill_range(transfers: DataFrame, lo: int, hi: int) -> DataFrame:
     """Partial nets of the transfers with ``lo <= block_number <= hi``."""
     return balance_partials(transfers.where(F.col("block_number").between(lo, hi)))
+
+
+# --- reports built on balances --------------------------------------------
+
+
+def balances_with_sign(transfers: DataFrame) -> DataFrame:
+    """Merged balances with text, 32-byte two's-complement form and sign."""
+    return finalize(balance_partials(transfers), binary_col="balance_bin", sign_col="sign")
+
+
+def erc20_top_holders(balances_signed: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` largest positive holders of each token, ties by address.
+
+    Positive two's-complement values order like their bytes.  The filter
+    ``row_number() <= k`` lets Spark cut each task's rows to the top ``k``
+    per token before the shuffle, so a token with millions of holders
+    never lands whole in one task."""
+    from pyspark.sql import Window
+
+    pos = balances_signed.where(F.col("sign") > 0)
+    w = Window.partitionBy("contract").orderBy(F.col("balance_bin").desc(), F.col("address").asc())
+    ranked = pos.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("contract", F.col("rank").cast("int").alias("rank"), "address", "balance")
+
+
+def erc20_holder_counts(transfers: DataFrame, balances_signed: DataFrame) -> DataFrame:
+    """Per token: positive holders, negative balances and transfer rows."""
+    counts = balances_signed.groupBy("contract").agg(
+        F.sum(F.when(F.col("sign") > 0, 1).otherwise(0)).cast("bigint").alias("holders"),
+        F.sum(F.when(F.col("sign") < 0, 1).otherwise(0)).cast("bigint").alias("negative_holders"),
+    )
+    tcount = transfers.groupBy("contract").agg(F.count(F.lit(1)).alias("transfer_count"))
+    out = tcount.join(counts, "contract", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select("contract", F.coalesce("holders", zero).alias("holders"),
+                      F.coalesce("negative_holders", zero).alias("negative_holders"), "transfer_count")
+
+
+def erc1155_balances(transfers: DataFrame) -> DataFrame:
+    """Net multi-token balance per (contract, id, holder), without zeros."""
+    return finalize(balance_partials(transfers, keys=("contract", "id"))).select(
+        "contract", "id", "address", "balance"
+    )
+
+
+def nft_owners(transfers: DataFrame) -> DataFrame:
+    """Owner of each NFT from its latest transfer in chain order."""
+    latest = F.max(F.struct("block_number", "log_index", "to"))
+    agg = transfers.groupBy("contract", "tokenId").agg(
+        latest.alias("__last"), F.count(F.lit(1)).alias("transfers")
+    )
+    return agg.select("contract", "tokenId", F.col("__last.to").alias("owner"),
+                      F.col("__last.block_number").alias("last_block"), "transfers")
+
+
+def scale_amount(balance_text, decimals):
+    """Signed integer text divided by 10^decimals, written exactly.
+
+    Pure string work: pad the digits, split off ``decimals`` of them as the
+    fraction and drop its trailing zeros."""
+    neg = balance_text.startswith("-")
+    digits = F.regexp_replace(balance_text, "^-", "")
+    d = decimals.cast("int")
+    padded = F.lpad(digits, F.greatest(F.length(digits), d + 1), "0")
+    int_len = F.length(padded) - d
+    int_part = F.regexp_replace(F.substring(padded, F.lit(1), int_len), r"^0+(?=.)", "")
+    frac = F.regexp_replace(F.substring(padded, int_len + 1, d), "0+$", "")
+    body = F.when(frac == "", int_part).otherwise(F.concat(int_part, F.lit("."), frac))
+    signed = F.when(neg & (body != "0"), F.concat(F.lit("-"), body)).otherwise(body)
+    return F.when(decimals.isNotNull(), signed)
+
+
+def erc20_balances_scaled(balances_df: DataFrame, erc20_meta: DataFrame) -> DataFrame:
+    """Balances in whole token units using each token's decimals."""
+    meta = erc20_meta.select("contract", "decimals")
+    out = balances_df.join(meta, "contract", "left")
+    return out.select("contract", "address", "balance", "decimals",
+                      scale_amount(F.col("balance"), F.col("decimals")).alias("amount"))
+
+
+def weth_daily_net_supply(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Daily wrapped-token deposits, withdrawals, net and running net supply.
+
+    The per-day table is tiny (one row per day), so the running sum is a
+    window over it; sums stay exact limb sums until rendered."""
+    from pyspark.sql import Window
+
+    from blockframe.functions.evm import utc_date
+
+    rows = deposits.select("timestamp", "value", F.lit(1).cast("bigint").alias("s")).unionByName(
+        withdrawals.select("timestamp", "value", F.lit(-1).cast("bigint").alias("s"))
+    )
+    lim = u256.limbs(F.col("value"))
+    per_day = rows.groupBy(utc_date(F.col("timestamp")).alias("date")).agg(
+        *[F.sum(F.when(F.col("s") > 0, c).otherwise(0)).alias(f"d{i}") for i, c in enumerate(lim)],
+        *[F.sum(F.when(F.col("s") < 0, c).otherwise(0)).alias(f"w{i}") for i, c in enumerate(lim)],
+    )
+    w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = u256.N_LIMBS
+    per_day = per_day.withColumns({
+        **{f"n{i}": F.col(f"d{i}") - F.col(f"w{i}") for i in range(n)},
+    }).withColumns({f"r{i}": F.sum(f"n{i}").over(w) for i in range(n)})
+    out = per_day
+    for prefix, name in (("d", "deposited"), ("w", "withdrawn"), ("n", "net"), ("r", "running")):
+        out = u256.render_limb_sums(out, prefix, name, mode="exact")
+    return out.select("date", "deposited", "withdrawn", "net", "running")
