@@ -1,4 +1,4 @@
-"""Exact 256-bit integers as Spark column expressions.
+"""Exact 256-bit integers in Spark.
 
 Spark decimals stop at 38 digits, while token amounts, token ids and pool
 prices are unsigned 256-bit integers.  Values are therefore stored as 32-byte
@@ -6,16 +6,23 @@ big-endian binary ("u256"); the same bytes read as two's complement give the
 signed form ("i256").  Byte order equals numeric order for u256, so ``min`` and
 ``max`` work directly on the binary column.
 
-Arithmetic splits a value into sixteen 16-bit limbs (least significant first).
-Limb sums are plain ``bigint`` sums, so they aggregate with Spark's partial
-(map-side) aggregation and stay exact for up to 2^47 rows per key, far beyond
-any single hot key.  A carry pass then normalises the sums and renders them as
-decimal text.  Everything is built-in Spark SQL, inside whole-stage codegen;
-no Python runs per row.
+Sums split a value into sixteen 16-bit limbs (least significant first) with
+built-in expressions.  Limb sums are plain ``bigint`` sums: they aggregate
+with Spark's map-side partial aggregation, merge across batches by adding,
+and stay exact for up to 2^47 rows per key, far beyond any hot key.
+
+Only the edges run Python, in Arrow-batched pandas UDFs: parsing decimal
+text into bytes and rendering bytes or limb sums as decimal text.  Carries
+are normalised with vectorised numpy; Python integers only format the
+final value.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,29 +30,15 @@ LIMB_BITS = 16
 N_LIMBS = 16
 LIMB_BASE = 1 << LIMB_BITS
 LIMB_MASK = LIMB_BASE - 1
+WORD_BITS = 32
+N_WORDS = 8
 
-# Parsing reads decimal text in 9-digit groups.
-DEC_BASE = 10**9
-DEC_DIGITS = 9
-
-MAX_U256_TEXT = str((1 << 256) - 1)
+MODULUS = 1 << 256
+HALF = 1 << 255
+MAX_U256_TEXT = str(MODULUS - 1)
 ZERO32 = bytes(32)
 
 
-def _base_digits(value: int, base: int, count: int) -> list[int]:
-    out = []
-    for _ in range(count):
-        out.append(value % base)
-        value //= base
-    assert value == 0
-    return out
-
-
-# POWERS[j][i]: 16-bit limb i of 10^(9 j), for parsing up to 81 digits.
-N_PARSE_GROUPS = 9
-POWERS = [_base_digits(DEC_BASE**j, LIMB_BASE, N_LIMBS + 1) for j in range(N_PARSE_GROUPS)]
-
-
 # --- bytes ---------------------------------------------------------------
 
 
@@ -64,40 +57,27 @@ def last_word(data: Column) -> Column:
     return lpad32(F.substring(data, -32, 32))
 
 
-def limbs(u256: Column) -> list[Column]:
-    """Sixteen 16-bit limbs (bigint) of a 32-byte value, least significant first."""
-    h = F.hex(u256)
-    return [
-        F.conv(F.substring(h, 64 - 4 * (i + 1) + 1, 4), 16, 10).cast("bigint")
-        for i in range(N_LIMBS)
-    ]
-
-
 def is_negative(i256: Column) -> Column:
     """True when the two's-complement reading of a 32-byte value is negative."""
     return F.substring(i256, 1, 1) >= F.lit(b"\x80")
 
 
-def _normalize(limb_cols: list[Column], top: Column | None = None):
-    """Carry-propagate limb sums. Returns 16-bit limbs and the final carry.
-
-    ``top`` adds whole multiples of 2^(16 * len(limb_cols)).  Shifts are
-    arithmetic, so negative sums carry correctly (floor division)."""
-    out = []
-    carry = F.lit(0).cast("bigint")
-    for col in limb_cols:
-        t = col + carry
-        out.append(t.bitwiseAND(F.lit(LIMB_MASK)))
-        carry = F.shiftright(t, LIMB_BITS)
-    if top is not None:
-        carry = carry + top
-    return out, carry
+def words32(u256: Column) -> list[Column]:
+    """Eight 32-bit words (bigint) of a 32-byte value, least significant first."""
+    h = F.hex(u256)
+    return [
+        F.conv(F.substring(h, 64 - 8 * (k + 1) + 1, 8), 16, 10).cast("bigint")
+        for k in range(N_WORDS)
+    ]
 
 
-def limbs_to_binary(limb_cols: list[Column]) -> Column:
-    """Normalised 16-bit limbs (least significant first) to 32 bytes."""
-    parts = [F.lpad(F.hex(c), 4, "0") for c in reversed(limb_cols[:N_LIMBS])]
-    return F.unhex(F.concat(*parts))
+def limbs(u256: Column) -> list[Column]:
+    """Sixteen 16-bit limbs (bigint) of a 32-byte value, least significant first."""
+    out = []
+    for w in words32(u256):
+        out.append(w.bitwiseAND(F.lit(LIMB_MASK)))
+        out.append(F.shiftright(w, LIMB_BITS))
+    return out
 
 
 # --- parsing -------------------------------------------------------------
@@ -112,36 +92,43 @@ def is_valid_decimal(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^[0-9]+$") & fits, F.lit(False))
 
 
+def _parse_one(text):
+    if text is None or not text or not text.isascii() or not text.isdigit():
+        return None
+    v = int(text)
+    return v.to_bytes(32, "big") if v < MODULUS else None
+
+
+def _parse_series(texts: pd.Series) -> pd.Series:
+    return texts.map(_parse_one)
+
+
+@lru_cache(maxsize=None)
+def _udf(kind: str):
+    # Built on first use: declaring a pandas UDF needs an active session.
+    if kind == "parse":
+        return F.pandas_udf(_parse_series, "binary")
+    if kind == "unsigned":
+        return F.pandas_udf(_unsigned_series, "string")
+    if kind == "signed":
+        return F.pandas_udf(_signed_series, "string")
+    if kind == "wrap":
+        return F.pandas_udf(_render_wrap_frame, RENDER_SCHEMA)
+    if kind == "exact":
+        return F.pandas_udf(_render_exact_frame, RENDER_SCHEMA)
+    raise ValueError(kind)
+
+
 def parse_decimal(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: decimal text as 32-byte u256, NULL when malformed.
-
-    Text is cut into nine 9-digit groups, each group times the limbs of
-    10^(9 j) gives the limb sums, and one carry pass normalises them."""
-    text = F.col(text_col)
-    # Only valid text reaches the casts (ANSI casts raise on bad input).
-    safe = F.when(is_valid_decimal(text), text).otherwise(F.lit("0"))
-    digits = F.lpad(F.regexp_replace(safe, r"^0+", ""), DEC_DIGITS * N_PARSE_GROUPS, "0")
-    groups = [
-        F.substring(digits, DEC_DIGITS * (N_PARSE_GROUPS - j - 1) + 1, DEC_DIGITS).cast("bigint")
-        for j in range(N_PARSE_GROUPS)
-    ]
-    gnames = [f"__pg{j}" for j in range(N_PARSE_GROUPS)]
-    staged = df.withColumns(
-        {"__pvalid": is_valid_decimal(text), **{n: g for n, g in zip(gnames, groups)}}
-    )
-    limb_sums = [
-        sum((F.col(gnames[j]) * F.lit(POWERS[j][i]) for j in range(N_PARSE_GROUPS) if POWERS[j][i]),
-            F.lit(0).cast("bigint"))
-        for i in range(N_LIMBS)
-    ]
-    lnames = [f"__pl{i}" for i in range(N_LIMBS)]
-    staged = staged.withColumns(dict(zip(lnames, limb_sums)))
-    norm, _ = _normalize([F.col(n) for n in lnames])
-    value = F.when(F.col("__pvalid"), limbs_to_binary(norm))
-    return staged.withColumn(out_col, value).drop("__pvalid", *gnames, *lnames)
+    """Add ``out_col``: decimal text as 32-byte u256, NULL when malformed."""
+    return df.withColumn(out_col, _udf("parse")(F.col(f"`{text_col}`")))
 
 
-# --- aggregation and rendering ------------------------------------------
+# --- aggregation ----------------------------------------------------------
+
+
+def limb_names(prefix: str) -> list[str]:
+    return [f"{prefix}{i}" for i in range(N_LIMBS)]
 
 
 def limb_sum_aggs(u256: Column, prefix: str, sign: Column | None = None) -> list[Column]:
@@ -152,107 +139,58 @@ def limb_sum_aggs(u256: Column, prefix: str, sign: Column | None = None) -> list
     return [F.sum(c).alias(f"{prefix}{i}") for i, c in enumerate(cols)]
 
 
-def limb_names(prefix: str) -> list[str]:
-    return [f"{prefix}{i}" for i in range(N_LIMBS)]
-
-
 def merge_limb_aggs(prefix: str) -> list[Column]:
     """Re-sum stored partial limb sums (the merge step of a rollup)."""
     return [F.sum(n).alias(n) for n in limb_names(prefix)]
 
 
-# Rendering carries in 32-bit words held as decimal(38,0): ten words cover
-# 2^320, and decimal digits are produced in base-10^18 groups.
-WORD_BITS = 32
-WORD_BASE = 1 << WORD_BITS
-N_WORDS = 8
-N_ALL_WORDS = 10
-DIGIT_BASE = 10**18
-DIGIT_LEN = 18
-N_DIGIT_GROUPS = 6  # 108 digits cover 2^320
-# WORD_DIGITS[k][j]: base-10^18 digit j of 2^(32 k).
-WORD_DIGITS = [_base_digits(1 << (WORD_BITS * k), DIGIT_BASE, N_DIGIT_GROUPS) for k in range(N_ALL_WORDS)]
-_D38 = "decimal(38,0)"
-
-
-def _carry_chain(df: DataFrame, words: list[str], tag: str, base: int) -> tuple[DataFrame, list[str]]:
-    """Propagate carries through ``words`` (column names, any sign).
-
-    Adds columns ``__{tag}t{k}`` (running totals); digit k is
-    ``pmod(t_k, base)`` and the carry out of word k is
-    ``(t_k - digit) div base`` (floor division, exact).  Each total is its
-    own projection so the generated code stays linear in the word count."""
-    totals = []
-    prev = None
-    for k, w in enumerate(words):
-        name = f"__{tag}t{k}"
-        expr = f"CAST({w} AS {_D38})"
-        if prev is not None:
-            expr = f"CAST({expr} + (({prev} - pmod({prev}, {base})) div {base}) AS {_D38})"
-        df = df.withColumn(name, F.expr(expr))
-        totals.append(name)
-        prev = name
-    return df, totals
-
-
-def _digit(total: str, base: int) -> str:
-    return f"pmod({total}, {base})"
-
-
-def _carry_out(total: str, base: int) -> str:
-    return f"(({total} - pmod({total}, {base})) div {base})"
-
-
-def _render_words(df: DataFrame, words: list[str], out_col: str, mode: str,
-                  top: str | None, binary_col: str | None, sign_col: str | None) -> DataFrame:
-    """Render 8 word sums (32-bit positions, least significant first)."""
-    df, tot = _carry_chain(df, words, "a", WORD_BASE)
-    nn = [f"__n{k}" for k in range(N_WORDS)]
-    high = _carry_out(tot[-1], WORD_BASE)
-    if top:
-        high = f"({high} + {top})"
-    df = df.withColumns({
-        **{n: F.expr(_digit(t, WORD_BASE)).cast("bigint") for n, t in zip(nn, tot)},
-        "__c": F.expr(high).cast(_D38),
-    })
-    low_zero = F.greatest(*[F.col(n) for n in nn]) == 0
-    if mode == "wrap":
-        # Two's complement: the top bit of the 256-bit word is the sign.
-        hi = F.when(F.col(nn[-1]) >= F.lit(1 << (WORD_BITS - 1)), F.lit(-1)).otherwise(F.lit(0))
-        zero = low_zero
-    elif mode == "exact":
-        hi = F.col("__c")
-        zero = low_zero & (F.col("__c") == 0)
-    else:
-        raise ValueError(f"unknown mode {mode!r}")
-    df = df.withColumns({"__high": hi.cast(_D38), "__zero": zero})
-    df = df.withColumn(
-        "__sign", F.when(F.col("__zero"), F.lit(0)).when(F.col("__high") < 0, F.lit(-1)).otherwise(F.lit(1))
-    )
-    # Magnitude: flip every word and the high part of a negative, carry again.
-    flip = "(CASE WHEN __sign < 0 THEN -1 ELSE 1 END)"
-    mags = [f"({n} * {flip})" for n in nn] + [f"(__high * {flip})", "0"]
-    df, mtot = _carry_chain(df, mags, "m", WORD_BASE)
-    mm = [f"__w{k}" for k in range(N_ALL_WORDS)]
-    df = df.withColumns({n: F.expr(_digit(t, WORD_BASE)).cast(_D38) for n, t in zip(mm, mtot)})
-    groups = []
-    for j in range(N_DIGIT_GROUPS):
-        terms = [f"{mm[k]} * {WORD_DIGITS[k][j]}BD" for k in range(N_ALL_WORDS) if WORD_DIGITS[k][j]]
-        groups.append(" + ".join(f"CAST({t} AS {_D38})" for t in terms) if terms else "0")
-    gn = [f"__g{j}" for j in range(N_DIGIT_GROUPS)]
-    df = df.withColumns({n: F.expr(f"CAST({g} AS {_D38})") for n, g in zip(gn, groups)})
-    df, dtot = _carry_chain(df, gn, "d", DIGIT_BASE)
-    digits = [F.lpad(F.expr(_digit(t, DIGIT_BASE)).cast("string"), DIGIT_LEN, "0") for t in dtot]
-    text = F.regexp_replace(F.concat(*reversed(digits)), r"^0+(?=.)", "")
-    rendered = F.concat(F.when(F.col("__sign") < 0, F.lit("-")).otherwise(F.lit("")), text)
-    extras = {}
-    if binary_col:
-        extras[binary_col] = F.unhex(F.concat(*[F.lpad(F.hex(F.col(n)), 8, "0") for n in reversed(nn)]))
-    if sign_col:
-        extras[sign_col] = F.col("__sign")
-    df = df.withColumns({out_col: rendered, **extras})
-    temp = [*tot, *nn, "__c", "__high", "__zero", "__sign", *mtot, *mm, *gn, *dtot]
-    return df.drop(*temp)
+# --- rendering ------------------------------------------------------------
+
+RENDER_SCHEMA = "text string, bin binary, sign int"
+
+
+def _normalise(limb_matrix: np.ndarray, top: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Carry-propagate int64 limb sums (rows x 16): 16-bit limbs and the
+    multiple of 2^256 above them (``top`` included)."""
+    carry = np.zeros(limb_matrix.shape[0], dtype=np.int64)
+    out = np.empty(limb_matrix.shape, dtype=np.uint16)
+    for i in range(limb_matrix.shape[1]):
+        t = limb_matrix[:, i] + carry
+        out[:, i] = (t & LIMB_MASK).astype(np.uint16)
+        carry = t >> LIMB_BITS
+    return out, carry + top
+
+
+def _render_frame(limb_lists: pd.Series, tops: pd.Series, wrap: bool) -> pd.DataFrame:
+    n = len(limb_lists)
+    if n == 0:
+        return pd.DataFrame({"text": pd.Series([], dtype=object), "bin": pd.Series([], dtype=object),
+                             "sign": pd.Series([], dtype="int32")})
+    matrix = np.stack([np.asarray(x, dtype=np.int64) for x in limb_lists])
+    top = tops.to_numpy(dtype=np.int64)
+    low, high = _normalise(matrix, top)
+    buf = low[:, ::-1].astype(">u2").tobytes()
+    texts, bins, signs = [], [], []
+    for r in range(n):
+        b = buf[32 * r:32 * (r + 1)]
+        v = int.from_bytes(b, "big")
+        if wrap:
+            if v >= HALF:
+                v -= MODULUS
+        else:
+            v += int(high[r]) << 256
+        texts.append(str(v))
+        bins.append(b)
+        signs.append((v > 0) - (v < 0))
+    return pd.DataFrame({"text": texts, "bin": bins, "sign": np.asarray(signs, dtype=np.int32)})
+
+
+def _render_wrap_frame(limb_lists: pd.Series, tops: pd.Series) -> pd.DataFrame:
+    return _render_frame(limb_lists, tops, wrap=True)
+
+
+def _render_exact_frame(limb_lists: pd.Series, tops: pd.Series) -> pd.DataFrame:
+    return _render_frame(limb_lists, tops, wrap=False)
 
 
 def render_limb_sums(
@@ -269,35 +207,45 @@ def render_limb_sums(
     mode ``"wrap"``: the sum modulo 2^256, read as two's complement (signed).
     mode ``"exact"``: the exact signed integer, plus ``top`` times 2^256 when
     given; it may exceed 78 digits.  ``binary_col`` also keeps the 32-byte
-    result modulo 2^256; ``sign_col`` keeps -1, 0 or 1.
+    result modulo 2^256; ``sign_col`` keeps -1, 0 or 1 of the rendered value.
     """
+    if mode not in ("wrap", "exact"):
+        raise ValueError(f"unknown mode {mode!r}")
     names = limb_names(prefix)
-    wn = [f"__ws{k}" for k in range(N_WORDS)]
-    df = df.withColumns({
-        w: F.expr(f"CAST({names[2 * k]} AS {_D38}) + CAST({names[2 * k + 1]} AS {_D38}) * {LIMB_BASE}")
-        for k, w in enumerate(wn)
-    })
-    out = _render_words(df, wn, out_col, mode, top, binary_col, sign_col)
-    return out.drop(*names, *wn, *([top] if top else []))
+    udf = _udf(mode)
+    top_col = F.col(top).cast("bigint") if top else F.lit(0).cast("bigint")
+    tmp = f"__render_{out_col}"
+    df = df.withColumn(tmp, udf(F.array(*[F.col(n).cast("bigint") for n in names]), top_col))
+    extras = {out_col: F.col(f"{tmp}.text")}
+    if binary_col:
+        extras[binary_col] = F.col(f"{tmp}.bin")
+    if sign_col:
+        extras[sign_col] = F.col(f"{tmp}.sign")
+    return df.withColumns(extras).drop(tmp, *names, *([top] if top else []))
 
 
-def words32(u256: Column) -> list[Column]:
-    """Eight 32-bit words (bigint) of a 32-byte value, least significant first."""
-    h = F.hex(u256)
-    return [
-        F.conv(F.substring(h, 64 - 8 * (k + 1) + 1, 8), 16, 10).cast("bigint")
-        for k in range(N_WORDS)
-    ]
+def _text_of(b, signed):
+    if b is None:
+        return None
+    v = int.from_bytes(b, "big")
+    if signed and v >= HALF:
+        v -= MODULUS
+    return str(v)
+
+
+def _unsigned_series(values: pd.Series) -> pd.Series:
+    return values.map(lambda b: _text_of(b, False))
+
+
+def _signed_series(values: pd.Series) -> pd.Series:
+    return values.map(lambda b: _text_of(b, True))
+
+
+def to_text(u256: Column, signed: bool = False) -> Column:
+    """Decimal text of a 32-byte value (unsigned, or two's complement)."""
+    return _udf("signed" if signed else "unsigned")(u256)
 
 
 def render_u256(df: DataFrame, col: str, out_col: str | None = None, signed: bool = False) -> DataFrame:
-    """Render a 32-byte column as decimal text (unsigned, or two's complement)."""
-    target = out_col or col
-    wn = [f"__rw{k}" for k in range(N_WORDS)]
-    staged = df.withColumns(dict(zip(wn, words32(F.col(f"`{col}`")))))
-    tmp = "__rendered"
-    out = _render_words(staged, wn, tmp, "wrap" if signed else "exact", None, None, None).drop(*wn)
-    if target != col:
-        return out.withColumnRenamed(tmp, target)
-    cols = [F.col(tmp).alias(col) if c == col else F.col(f"`{c}`") for c in df.columns]
-    return out.select(*cols)
+    """Render a 32-byte column as decimal text, in place or into ``out_col``."""
+    return df.withColumn(out_col or col, to_text(F.col(f"`{col}`"), signed))

@@ -206,7 +206,7 @@ def entity_activity(transactions: DataFrame, labels: DataFrame, entities: DataFr
     received_rows = transactions.join(members.withColumnRenamed("address", "to_address"), "to_address")
     received = received_rows.groupBy("entity_id").agg(F.count(F.lit(1)).alias("received"))
     senders = (
-        received_rows.groupBy("entity_id", "from_address").agg()
+        received_rows.select("entity_id", "from_address").distinct()
         .groupBy("entity_id").agg(F.count(F.lit(1)).alias("senders"))
     )
     names = entities.groupBy("entity_id").agg(

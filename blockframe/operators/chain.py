@@ -61,7 +61,7 @@ def block_fee_summary(blocks: DataFrame, all_transactions: DataFrame) -> DataFra
 
 def distinct_count(df: DataFrame, keys: list[str], col: str, name: str) -> DataFrame:
     """Distinct non-NULL ``col`` per ``keys``, in two skew-safe aggregation steps."""
-    return (df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg()
+    return (df.where(F.col(col).isNotNull()).select(*keys, col).distinct()
             .groupBy(*keys).agg(F.count(F.lit(1)).alias(name)))
 
 
