@@ -21,8 +21,10 @@ from blockframe.functions.u256 import last_word, lpad32, word
 
 ENVELOPE = ["block_number", "timestamp", "transaction_hash", "transaction_index", "log_index"]
 
-T0, T1, T2, T3 = (F.col(f"topic{i}") for i in range(4))
-DATA = F.col("data")
+
+
+def _topic(i: int):
+    return F.col(f"topic{i}")
 
 
 def _envelope():
@@ -32,11 +34,11 @@ def _envelope():
 def erc20_plain_transfers(logs: DataFrame) -> DataFrame:
     """Fungible Transfer logs: three topics (topic3 NULL); value is the last data word."""
     return logs.where(
-        (T0 == F.lit(evm.TRANSFER)) & T1.isNotNull() & T2.isNotNull() & T3.isNull()
+        (_topic(0) == F.lit(evm.TRANSFER)) & _topic(1).isNotNull() & _topic(2).isNotNull() & _topic(3).isNull()
     ).select(
         F.col("address").alias("contract"), *_envelope(),
-        evm.topic_address(T1).alias("from"), evm.topic_address(T2).alias("to"),
-        last_word(DATA).alias("value"),
+        evm.topic_address(_topic(1)).alias("from"), evm.topic_address(_topic(2)).alias("to"),
+        last_word(F.col("data")).alias("value"),
     )
 
 
@@ -44,10 +46,10 @@ def weth_deposits(logs: DataFrame, weth: bytes | None) -> DataFrame:
     """Wrapped-token Deposit logs of the ``weth`` contract, as mints from zero."""
     if weth is None:
         return erc20_plain_transfers(logs).where(F.lit(False))
-    return logs.where((T0 == F.lit(evm.DEPOSIT)) & (F.col("address") == F.lit(weth))).select(
+    return logs.where((_topic(0) == F.lit(evm.DEPOSIT)) & (F.col("address") == F.lit(weth))).select(
         F.col("address").alias("contract"), *_envelope(),
-        F.lit(evm.ZERO_ADDRESS).alias("from"), evm.topic_address_or_zero(T1).alias("to"),
-        last_word(DATA).alias("value"),
+        F.lit(evm.ZERO_ADDRESS).alias("from"), evm.topic_address_or_zero(_topic(1)).alias("to"),
+        last_word(F.col("data")).alias("value"),
     )
 
 
@@ -55,10 +57,10 @@ def weth_withdrawals(logs: DataFrame, weth: bytes | None) -> DataFrame:
     """Wrapped-token Withdrawal logs of the ``weth`` contract, as burns to zero."""
     if weth is None:
         return erc20_plain_transfers(logs).where(F.lit(False))
-    return logs.where((T0 == F.lit(evm.WITHDRAWAL)) & (F.col("address") == F.lit(weth))).select(
+    return logs.where((_topic(0) == F.lit(evm.WITHDRAWAL)) & (F.col("address") == F.lit(weth))).select(
         F.col("address").alias("contract"), *_envelope(),
-        evm.topic_address_or_zero(T1).alias("from"), F.lit(evm.ZERO_ADDRESS).alias("to"),
-        last_word(DATA).alias("value"),
+        evm.topic_address_or_zero(_topic(1)).alias("from"), F.lit(evm.ZERO_ADDRESS).alias("to"),
+        last_word(F.col("data")).alias("value"),
     )
 
 
@@ -67,67 +69,67 @@ def erc20_transfers(logs: DataFrame, weth: bytes | None) -> DataFrame:
 
     One scan of ``logs`` with a single projection instead of three scans and
     a union, so the three event kinds share the read."""
-    is_plain = (T0 == F.lit(evm.TRANSFER)) & T1.isNotNull() & T2.isNotNull() & T3.isNull()
+    is_plain = (_topic(0) == F.lit(evm.TRANSFER)) & _topic(1).isNotNull() & _topic(2).isNotNull() & _topic(3).isNull()
     if weth is None:
         return erc20_plain_transfers(logs)
     is_weth = F.col("address") == F.lit(weth)
-    is_dep = (T0 == F.lit(evm.DEPOSIT)) & is_weth
-    is_wd = (T0 == F.lit(evm.WITHDRAWAL)) & is_weth
+    is_dep = (_topic(0) == F.lit(evm.DEPOSIT)) & is_weth
+    is_wd = (_topic(0) == F.lit(evm.WITHDRAWAL)) & is_weth
     frm = (
         F.when(is_dep, F.lit(evm.ZERO_ADDRESS))
-        .when(is_wd, evm.topic_address_or_zero(T1))
-        .otherwise(evm.topic_address(T1))
+        .when(is_wd, evm.topic_address_or_zero(_topic(1)))
+        .otherwise(evm.topic_address(_topic(1)))
     )
     to = (
-        F.when(is_dep, evm.topic_address_or_zero(T1))
+        F.when(is_dep, evm.topic_address_or_zero(_topic(1)))
         .when(is_wd, F.lit(evm.ZERO_ADDRESS))
-        .otherwise(evm.topic_address(T2))
+        .otherwise(evm.topic_address(_topic(2)))
     )
     return logs.where(is_plain | is_dep | is_wd).select(
         F.col("address").alias("contract"), *_envelope(),
-        frm.alias("from"), to.alias("to"), last_word(DATA).alias("value"),
+        frm.alias("from"), to.alias("to"), last_word(F.col("data")).alias("value"),
     )
 
 
 def erc721_transfers(logs: DataFrame) -> DataFrame:
     """NFT Transfer logs: four topics; the token id is topic3."""
     return logs.where(
-        (T0 == F.lit(evm.TRANSFER)) & T1.isNotNull() & T2.isNotNull() & T3.isNotNull()
+        (_topic(0) == F.lit(evm.TRANSFER)) & _topic(1).isNotNull() & _topic(2).isNotNull() & _topic(3).isNotNull()
     ).select(
         F.col("address").alias("contract"), *_envelope(),
-        evm.topic_address(T1).alias("from"), evm.topic_address(T2).alias("to"),
-        lpad32(T3).alias("tokenId"),
+        evm.topic_address(_topic(1)).alias("from"), evm.topic_address(_topic(2)).alias("to"),
+        lpad32(_topic(3)).alias("tokenId"),
     )
 
 
 def erc1155_transfers(logs: DataFrame) -> DataFrame:
     """Multi-token TransferSingle logs; TransferBatch is not decoded."""
     return logs.where(
-        (T0 == F.lit(evm.TRANSFER_SINGLE)) & T1.isNotNull() & T2.isNotNull() & T3.isNotNull()
+        (_topic(0) == F.lit(evm.TRANSFER_SINGLE)) & _topic(1).isNotNull() & _topic(2).isNotNull() & _topic(3).isNotNull()
     ).select(
         F.col("address").alias("contract"), *_envelope(),
-        evm.topic_address(T1).alias("operator"), evm.topic_address(T2).alias("from"),
-        evm.topic_address(T3).alias("to"), word(DATA, 0).alias("id"), word(DATA, 1).alias("value"),
+        evm.topic_address(_topic(1)).alias("operator"), evm.topic_address(_topic(2)).alias("from"),
+        evm.topic_address(_topic(3)).alias("to"), word(F.col("data"), 0).alias("id"), word(F.col("data"), 1).alias("value"),
     )
 
 
 def amm_v2_pools(logs: DataFrame) -> DataFrame:
     """PairCreated logs from any factory: the pool address is data bytes 12..31."""
-    return logs.where(T0 == F.lit(evm.PAIR_CREATED)).select(
+    return logs.where(_topic(0) == F.lit(evm.PAIR_CREATED)).select(
         F.col("address").alias("factory"), *_envelope(),
-        F.rpad(F.substring(DATA, 13, 20), 20, F.lit(b"\x00")).alias("pool"),
-        evm.topic_address_or_zero(T1).alias("token0"), evm.topic_address_or_zero(T2).alias("token1"),
-        word(DATA, 1).alias("pool_index"),
+        F.rpad(F.substring(F.col("data"), 13, 20), 20, F.lit(b"\x00")).alias("pool"),
+        evm.topic_address_or_zero(_topic(1)).alias("token0"), evm.topic_address_or_zero(_topic(2)).alias("token1"),
+        word(F.col("data"), 1).alias("pool_index"),
     )
 
 
 def amm_v2_swaps(logs: DataFrame) -> DataFrame:
     """Constant-product Swap logs from any emitter; missing words read as 0."""
-    return logs.where(T0 == F.lit(evm.V2_SWAP)).select(
+    return logs.where(_topic(0) == F.lit(evm.V2_SWAP)).select(
         F.col("address").alias("pool"), *_envelope(),
-        evm.topic_address_or_zero(T1).alias("sender"), evm.topic_address_or_zero(T2).alias("recipient"),
-        word(DATA, 0).alias("amount0In"), word(DATA, 1).alias("amount1In"),
-        word(DATA, 2).alias("amount0Out"), word(DATA, 3).alias("amount1Out"),
+        evm.topic_address_or_zero(_topic(1)).alias("sender"), evm.topic_address_or_zero(_topic(2)).alias("recipient"),
+        word(F.col("data"), 0).alias("amount0In"), word(F.col("data"), 1).alias("amount1In"),
+        word(F.col("data"), 2).alias("amount0Out"), word(F.col("data"), 3).alias("amount1Out"),
     )
 
 
@@ -139,13 +141,13 @@ def _int32_of_low_bytes(w):
 def amm_v3_swaps(logs: DataFrame) -> DataFrame:
     """Concentrated-liquidity Swap logs: signed amounts (two's complement 32
     bytes), price, 128-bit liquidity and a signed 24-bit tick."""
-    return logs.where(T0 == F.lit(evm.V3_SWAP)).select(
+    return logs.where(_topic(0) == F.lit(evm.V3_SWAP)).select(
         F.col("address").alias("pool"), *_envelope(),
-        evm.topic_address_or_zero(T1).alias("sender"), evm.topic_address_or_zero(T2).alias("recipient"),
-        word(DATA, 0).alias("amount0"), word(DATA, 1).alias("amount1"),
-        word(DATA, 2).alias("sqrtPriceX96"),
-        lpad32(F.substring(word(DATA, 3), 17, 16)).alias("liquidity"),
-        _int32_of_low_bytes(word(DATA, 4)).alias("tick"),
+        evm.topic_address_or_zero(_topic(1)).alias("sender"), evm.topic_address_or_zero(_topic(2)).alias("recipient"),
+        word(F.col("data"), 0).alias("amount0"), word(F.col("data"), 1).alias("amount1"),
+        word(F.col("data"), 2).alias("sqrtPriceX96"),
+        lpad32(F.substring(word(F.col("data"), 3), 17, 16)).alias("liquidity"),
+        _int32_of_low_bytes(word(F.col("data"), 4)).alias("tick"),
     )
 
 

@@ -76,7 +76,7 @@ def ingest_logs(raw_logs: DataFrame, raw_transactions: DataFrame) -> DataFrame:
         *[F.timestamp_seconds("timestamp").alias("timestamp") if c == "timestamp" else F.col(c)
           for c in LOG_COLS]
     )
-    return exclude_failed(logs, raw_transactions)
+    return exclude_failed(logs, raw_transactions).select(*LOG_COLS)
 
 
 def attach_block_time(df: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -128,6 +128,7 @@ def value_quarantine(raw_transactions: DataFrame, raw_transfers: DataFrame) -> D
     return bad_tx.unionByName(bad_nt)
 
 
+
 def table_extent(tables: dict[str, DataFrame]) -> DataFrame:
     """Lowest block, highest block and stored row count of each table."""
     parts = [
