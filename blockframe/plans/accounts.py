@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blockframe.operators import accounts
 from blockframe.plans.enrichment import erc20_meta_table
-from blockframe.plans.inputs import ChainInputs, present
+from blockframe.plans.inputs import TRANSACTIONS_CTE_SQL, ChainInputs, present, ts_sql
 from blockframe.plans.storage import materialize, refresh_table
 from blockframe.session import new_work_dir
 
@@ -144,3 +144,82 @@ def transactions_page(spark: SparkSession, root: str, size: int = 1_000_000,
     out = out.select("block_number", "timestamp", "transaction_hash", "transaction_index",
                      "from_address", "value")
     return present(out, hex_cols=["transaction_hash", "from_address"], unsigned=["value"])
+
+
+# Reference SQL (DuckDB) of the window reports for as_of 2024-07-31 00:00 UTC
+# and 7 days: the window starts at epoch second 1721779200.
+_WINDOW = "tx.timestamp >= 1721779200"
+_ACTIVITY = (
+    "act AS (SELECT to_address AS a, count(*) AS n, count(DISTINCT from_address) AS s "
+    f"FROM tx WHERE {_WINDOW} GROUP BY to_address)"
+)
+
+DESTINATION_ACTIVITY_SQL = (
+    f"WITH {TRANSACTIONS_CTE_SQL}, {_ACTIVITY} "
+    "SELECT hex(a) AS address, n AS transaction_count, s AS unique_senders_count FROM act"
+)
+
+TRAILING_DAYS_SQL = (
+    f"WITH {TRANSACTIONS_CTE_SQL} "
+    f"SELECT lower(hex(transaction_hash)) AS transaction_hash, {ts_sql('timestamp')} AS timestamp "
+    f"FROM tx WHERE {_WINDOW}"
+)
+
+WITH_DEPLOYMENTS_SQL = (
+    f"WITH {TRANSACTIONS_CTE_SQL}, {_ACTIVITY}, "
+    f"dep AS (SELECT contract_address AS a, min(timestamp) AS t FROM tx WHERE {_WINDOW} "
+    "AND contract_address IS NOT NULL GROUP BY contract_address) "
+    "SELECT hex(act.a) AS address, n AS transaction_count, s AS unique_senders_count, "
+    f"{ts_sql('dep.t')} AS deployment_timestamp FROM act LEFT JOIN dep ON dep.a = act.a"
+)
+
+WITH_LABELS_SQL = (
+    f"WITH {TRANSACTIONS_CTE_SQL}, {_ACTIVITY}, "
+    "l AS (SELECT DISTINCT address, label, entity_id FROM address_labels) "
+    "SELECT hex(act.a) AS address, n AS transaction_count, s AS unique_senders_count, "
+    "l.label AS label, e.entity_name AS entity FROM act LEFT JOIN l ON l.address = act.a "
+    "LEFT JOIN entities e ON e.entity_id = l.entity_id"
+)
+
+FAILED_TRANSACTIONS_BY_DESTINATION_SQL = (
+    "WITH t AS (SELECT DISTINCT ON (transaction_hash) * FROM raw_transactions) "
+    "SELECT lower(hex(to_address)) AS address, count(*) AS total, "
+    "count(*) FILTER (WHERE NOT success) AS failed, "
+    "CAST(count(*) FILTER (WHERE NOT success) AS DOUBLE) / count(*) AS failure_rate, "
+    "CAST(coalesce(sum(gas_used) FILTER (WHERE NOT success), 0) AS BIGINT) AS failed_gas_used "
+    "FROM t GROUP BY to_address HAVING count(*) FILTER (WHERE NOT success) > 0"
+)
+
+ENTITY_ACTIVITY_SQL = (
+    f"WITH {TRANSACTIONS_CTE_SQL}, "
+    "m AS (SELECT DISTINCT address, entity_id FROM address_labels WHERE entity_id IS NOT NULL), "
+    "ids AS (SELECT DISTINCT entity_id FROM m), "
+    "names AS (SELECT entity_id, min(trim(entity_name)) AS entity_name FROM entities GROUP BY entity_id), "
+    "sent AS (SELECT m.entity_id, count(*) AS n FROM tx JOIN m ON tx.from_address = m.address GROUP BY 1), "
+    "recv AS (SELECT m.entity_id, count(*) AS n, count(DISTINCT tx.from_address) AS s "
+    "FROM tx JOIN m ON tx.to_address = m.address GROUP BY 1) "
+    "SELECT ids.entity_id, names.entity_name, coalesce(sent.n, 0) AS sent, "
+    "coalesce(recv.n, 0) AS received, coalesce(recv.s, 0) AS senders "
+    "FROM ids LEFT JOIN names USING (entity_id) LEFT JOIN sent USING (entity_id) "
+    "LEFT JOIN recv USING (entity_id)"
+)
+
+ACTIVE_EOA_SUMMARY_EXACT_SQL = (
+    f"WITH {TRANSACTIONS_CTE_SQL} "
+    "SELECT lower(hex(from_address)) AS eoa, count(*) AS number_of_transactions, "
+    f"{ts_sql('min(timestamp)')} AS first_transaction_time, "
+    f"{ts_sql('max(timestamp)')} AS last_transaction_time, "
+    "CAST(sum(gas_used) AS BIGINT) AS total_gas_used, "
+    "CAST(sum(v) AS VARCHAR) AS total_value_transferred, "
+    "CAST(sum(v) AS DOUBLE) / count(*) AS average_transaction_value, "
+    "CAST(max(v) AS VARCHAR) AS max_transaction_value, CAST(min(v) AS VARCHAR) AS min_transaction_value, "
+    "count(DISTINCT coalesce(to_address, from_hex('" + "00" * 20 + "'))) AS number_of_unique_to, "
+    "count(contract_address) AS number_of_contracts_created FROM tx GROUP BY from_address"
+)
+
+TRANSACTIONS_PAGE_SQL = (
+    f"WITH {TRANSACTIONS_CTE_SQL} "
+    f"SELECT block_number, {ts_sql('timestamp')} AS timestamp, lower(hex(transaction_hash)) AS transaction_hash, "
+    "transaction_index, lower(hex(from_address)) AS from_address, CAST(v AS VARCHAR) AS value FROM tx "
+    "ORDER BY block_number, timestamp, transaction_hash, transaction_index LIMIT 1000000"
+)

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from blockframe.operators import ingest
-from blockframe.plans.inputs import ChainInputs, present
+from blockframe.plans.chain import _NATIVE
+from blockframe.plans.inputs import (
+    BLOCKS_CTE_SQL, FAILED_CTE_SQL, TRANSACTIONS_CTE_SQL, VALID_VALUE_SQL, ChainInputs, present, ts_sql,
+)
 from blockframe.schemas import LOAD_ORDER
 from blockframe.session import list_dirs, new_work_dir, path_exists
 from blockframe.sources.raw import raw_path, raw_scan
@@ -213,3 +216,76 @@ def incremental_block_range(spark: SparkSession, root: str, head: int, margin: i
     """Next reorg-safe range to load after the blocks already in ``raw_blocks``."""
     return ingest.block_range(ChainInputs(spark, root).raw("blocks"), head, margin)
 
+
+
+# Reference SQL (DuckDB) of the load and scan jobs.
+RAW_LOGS_SCAN_SQL = "SELECT * FROM raw_logs"
+
+INGEST_BLOCKS_SQL = (
+    f"WITH {BLOCKS_CTE_SQL} SELECT block_number, {ts_sql('timestamp')} AS timestamp, "
+    "lower(hex(block_hash)) AS block_hash, lower(hex(author)) AS author, gas_used, base_fee_per_gas, "
+    "lower(hex(extra_data)) AS extra_data FROM b"
+)
+
+INGEST_TRANSACTIONS_SQL = (
+    f"WITH {TRANSACTIONS_CTE_SQL} SELECT block_number, {ts_sql('timestamp')} AS timestamp, "
+    "lower(hex(transaction_hash)) AS transaction_hash, transaction_index, nonce, "
+    "lower(hex(from_address)) AS from_address, lower(hex(to_address)) AS to_address, "
+    "lower(hex(contract_address)) AS contract_address, CAST(v AS VARCHAR) AS value, gas_limit, gas_used, "
+    "gas_price, transaction_type, success FROM tx"
+)
+
+INGEST_LOGS_SQL = (
+    f"WITH {FAILED_CTE_SQL}, l AS (SELECT DISTINCT ON (transaction_hash, log_index) * FROM raw_logs) "
+    f"SELECT block_number, {ts_sql('timestamp')} AS timestamp, lower(hex(transaction_hash)) AS transaction_hash, "
+    "transaction_index, log_index, lower(hex(address)) AS address, lower(hex(topic0)) AS topic0, "
+    "lower(hex(topic1)) AS topic1, lower(hex(topic2)) AS topic2, lower(hex(topic3)) AS topic3, "
+    "lower(hex(data)) AS data FROM l WHERE transaction_hash NOT IN (SELECT transaction_hash FROM failed)"
+)
+
+INGEST_NATIVE_TRANSFERS_SQL = (
+    f"WITH {_NATIVE} SELECT block_number, {ts_sql('ts')} AS timestamp, "
+    "lower(hex(transaction_hash)) AS transaction_hash, transaction_index, transfer_index, "
+    "lower(hex(from_address)) AS from_address, lower(hex(to_address)) AS to_address, "
+    "CAST(v AS VARCHAR) AS value FROM nt"
+)
+
+INGEST_CONTRACTS_SQL = (
+    "WITH c AS (SELECT DISTINCT ON (transaction_hash, create_index) * FROM raw_contracts) "
+    "SELECT block_number, lower(hex(transaction_hash)) AS transaction_hash, create_index, "
+    "lower(hex(contract_address)) AS contract_address, lower(hex(deployer)) AS deployer, "
+    "lower(hex(factory)) AS factory, lower(hex(init_code_hash)) AS init_code_hash, "
+    "lower(hex(code_hash)) AS code_hash, n_init_code_bytes, n_code_bytes FROM c"
+)
+
+VALUE_QUARANTINE_SQL = (
+    "SELECT DISTINCT 'transactions' AS dataset, lower(hex(transaction_hash)) AS transaction_hash, "
+    "CAST(NULL AS BIGINT) AS transfer_index, value_string FROM raw_transactions "
+    f"WHERE NOT {VALID_VALUE_SQL.format(col='value_string')} "
+    "UNION ALL SELECT DISTINCT 'native_transfers', lower(hex(transaction_hash)), transfer_index, "
+    f"value_string FROM raw_native_transfers WHERE NOT {VALID_VALUE_SQL.format(col='value_string')}"
+)
+
+EXCLUDE_FAILED_SQL = (
+    f"WITH {FAILED_CTE_SQL}, nt AS (SELECT DISTINCT ON (transaction_hash, transfer_index) * "
+    "FROM raw_native_transfers) SELECT lower(hex(transaction_hash)) AS transaction_hash, transfer_index, "
+    "block_number, value_string FROM nt WHERE transaction_hash NOT IN (SELECT transaction_hash FROM failed)"
+)
+
+ATTACH_BLOCK_TIME_SQL = (
+    f"WITH {BLOCKS_CTE_SQL} SELECT lower(hex(n.transaction_hash)) AS transaction_hash, n.transfer_index, "
+    f"n.block_number, {ts_sql('b.timestamp')} AS timestamp FROM raw_native_transfers n "
+    "JOIN b ON b.block_number = n.block_number"
+)
+
+TABLE_EXTENT_SQL = " UNION ALL ".join(
+    f"SELECT 'raw_{d}' AS \"table\", min(block_number) AS min_block, max(block_number) AS max_block, "
+    f"count(*) AS row_count FROM raw_{d}"
+    for d in LOAD_ORDER
+)
+
+NEXT_BLOCK_RANGE_SQL = (
+    "SELECT * FROM (SELECT CAST(CASE WHEN max(block_number) IS NULL THEN 0 ELSE max(block_number) + 1 END "
+    "AS BIGINT) AS from_block, CAST(21000000 - 100 AS BIGINT) AS to_block FROM raw_blocks) "
+    "WHERE from_block < to_block"
+)

@@ -135,3 +135,26 @@ def present(df: DataFrame, hex_cols=(), unsigned=(), signed=(), upper_hex=()) ->
     if repl:
         df = df.withColumns(repl)
     return df
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the shared inputs: distinct successful transactions with a valid value,
+# distinct blocks, and timestamps as UTC.
+VALID_VALUE_SQL = (
+    "coalesce(regexp_full_match({col}, '[0-9]+') AND "
+    "TRY_CAST({col} AS BIGNUM) < CAST('" + str(1 << 256) + "' AS BIGNUM), false)"
+)
+TRANSACTIONS_CTE_SQL = (
+    "tx AS (SELECT DISTINCT ON (transaction_hash) *, TRY_CAST(value_string AS BIGNUM) AS v "
+    "FROM raw_transactions WHERE success AND " + VALID_VALUE_SQL.format(col="value_string") + ")"
+)
+BLOCKS_CTE_SQL = "b AS (SELECT DISTINCT ON (block_number) * FROM raw_blocks)"
+FAILED_CTE_SQL = "failed AS (SELECT DISTINCT transaction_hash FROM raw_transactions WHERE NOT success)"
+
+
+def ts_sql(col: str) -> str:
+    return f"make_timestamp(CAST({col} AS BIGINT) * 1000000)"
+
+
+def date_sql(col: str) -> str:
+    return f"CAST({ts_sql(col)} AS DATE)"
