@@ -88,10 +88,22 @@ def event_schemas(spark: SparkSession, weth: bytes | None) -> dict:
     return out
 
 
+ROWS_PER_FILE = 2_000_000
+
+
+def _sized(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Persist a micro-batch and merge its partitions to about one per
+    ``ROWS_PER_FILE`` rows, so each target gets few, well-sized files."""
+    cached = df.persist()
+    rows = cached.count()
+    parts = max(1, min(cached.rdd.getNumPartitions(), -(-rows // ROWS_PER_FILE)))
+    return cached, cached.coalesce(parts)
+
+
 def process_log_batch(batch: DataFrame, batch_id: int, root: str, weth: bytes | None) -> None:
     """Decode one micro-batch of distinct logs into every event table and
     the partial rollups that depend on them."""
-    logs = to_logs(batch).persist()
+    cached, logs = _sized(to_logs(batch))
     try:
         tables = events.decode_all(logs, weth)
         for name, df in tables.items():
@@ -99,7 +111,7 @@ def process_log_batch(batch: DataFrame, batch_id: int, root: str, weth: bytes |
         write_batch(balances.balance_partials(tables["erc20_transfers"]), f"{root}/{PARTIALS_BALANCES}", batch_id)
         write_batch(amm.amm_v3_stats_partials(tables["amm_v3_swaps"]), f"{root}/{PARTIALS_V3_STATS}", batch_id)
     finally:
-        logs.unpersist()
+        cached.unpersist()
 
 
 def start_event_stream(spark: SparkSession, source_dir: str, root: str, weth: bytes | None,
