@@ -219,3 +219,151 @@ def components(root):
     for c in comp.values():
         size[c] += 1
     return {x.hex(): (c.hex(), size[c]) for x, c in comp.items()}
+
+
+V2_SWAP = bytes.fromhex("d78ad95fa46c994b6551d0da85fc275fe613ce37657fb8d5e3d130840159d822")
+PAIR_CREATED = bytes.fromhex("0d3648bd0f6ba80134a33ba9275ac585d9d315f0ad8355cddefde31afa28d0e9")
+
+
+def day(ts):
+    return dt.datetime.fromtimestamp(ts, dt.timezone.utc).date()
+
+
+def signed_balances(root):
+    net = defaultdict(int)
+    for _, c, f, t, v in erc20_transfers(root):
+        net[(c, f)] -= v
+        net[(c, t)] += v
+    return {k: signed(n) for k, n in net.items() if n % M}
+
+
+def top_holders(root, k=10):
+    per = defaultdict(list)
+    for (c, a), b in signed_balances(root).items():
+        if b > 0:
+            per[c].append((-b, a))
+    out = {}
+    for c, lst in per.items():
+        for rank, (nb, a) in enumerate(sorted(lst)[:k], start=1):
+            out[(c.hex(), rank)] = (a.hex(), str(-nb))
+    return out
+
+
+def holder_counts(root):
+    counts = defaultdict(lambda: [0, 0, 0])
+    for _, c, _, _, _ in erc20_transfers(root):
+        counts[c][2] += 1
+    for (c, _), b in signed_balances(root).items():
+        counts[c][0 if b > 0 else 1] += 1
+    return {c.hex(): tuple(v) for c, v in counts.items()}
+
+
+def erc1155_balances(root):
+    net = defaultdict(int)
+    for r in logs(root):
+        if r["topic0"] == SINGLE and r["topic1"] and r["topic2"] and r["topic3"]:
+            key = (r["address"], word(r["data"], 0))
+            v = word(r["data"], 1)
+            net[key + (addr(r["topic2"]),)] -= v
+            net[key + (addr(r["topic3"]),)] += v
+    return {(c.hex(), str(i), a.hex()): str(signed(n)) for (c, i, a), n in net.items() if n % M}
+
+
+def nft_owners(root):
+    last, count = {}, defaultdict(int)
+    for r in logs(root):
+        if r["topic0"] == TRANSFER and r["topic1"] and r["topic2"] and r["topic3"]:
+            k = (r["address"].hex(), str(num(r["topic3"])))
+            count[k] += 1
+            cand = (r["block_number"], r["log_index"], addr(r["topic2"]).hex())
+            if k not in last or cand > last[k]:
+                last[k] = cand
+    return {k: (v[2], v[0], count[k]) for k, v in last.items()}
+
+
+def amm_v2_stats(root):
+    acc = {}
+    for r in logs(root):
+        if r["topic0"] != V2_SWAP:
+            continue
+        k = (r["address"].hex(), day(r["timestamp"]))
+        d = r["data"]
+        c, v0, v1 = acc.get(k, (0, 0, 0))
+        acc[k] = (c + 1, v0 + word(d, 0) + word(d, 2), v1 + word(d, 1) + word(d, 3))
+    return {k: (c, str(a), str(b)) for k, (c, a, b) in acc.items()}
+
+
+def token_daily_transfers(root):
+    acc = defaultdict(lambda: [0, set(), set(), 0])
+    for r, c, f, t, v in erc20_transfers(root):
+        a = acc[(c.hex(), day(r["timestamp"]))]
+        a[0] += 1
+        a[1].add(f)
+        a[2].add(t)
+        a[3] += v
+    return {k: (a[0], len(a[1]), len(a[2]), str(a[3])) for k, a in acc.items()}
+
+
+def weth_daily_net_supply(root):
+    weth = weth_of(root)
+    per = defaultdict(lambda: [0, 0])
+    for r in logs(root):
+        if weth is None or r["address"] != weth:
+            continue
+        if r["topic0"] == DEPOSIT:
+            per[day(r["timestamp"])][0] += num(r["data"][-32:])
+        elif r["topic0"] == WITHDRAWAL:
+            per[day(r["timestamp"])][1] += num(r["data"][-32:])
+    out, running = {}, 0
+    for d in sorted(per):
+        dep, wd = per[d]
+        running += dep - wd
+        out[d] = (str(dep), str(wd), str(dep - wd), str(running))
+    return out
+
+
+def deployer_lineage(root):
+    first = {}
+    for r in dedup(rows(root, "raw_contracts"), ["transaction_hash", "create_index"]):
+        k = r["contract_address"]
+        cand = (r["block_number"], r["create_index"], r["factory"], r["deployer"])
+        if k not in first or cand < first[k]:
+            first[k] = cand
+    out = {}
+    for c in first:
+        node, depth = c, 0
+        while first[node][2] in first and first[node][2] != node:
+            node, depth = first[node][2], depth + 1
+        out[c.hex()] = (node.hex(), depth, first[node][3].hex())
+    return out
+
+
+def hot_contracts(root, limit=100, days=7, as_of=AS_OF):
+    window = [r for r in transactions(root) if r["timestamp"] >= as_of - days * 86400]
+    act = defaultdict(lambda: [0, set()])
+    dep = {}
+    for r in window:
+        act[r["to_address"]][0] += 1
+        act[r["to_address"]][1].add(r["from_address"])
+        if r["contract_address"] is not None:
+            dep[r["contract_address"]] = min(dep.get(r["contract_address"], r["timestamp"]), r["timestamp"])
+    labels = {(r["address"], r["label"], r["entity_id"]) for r in rows(root, "address_labels")}
+    ents = rows(root, "entities")
+    meta = {bytes.fromhex(k): v for k, v in erc20_meta(root).items()}
+    out = []
+    for a, (n, senders) in act.items():
+        lab = [(lb, e) for (ad, lb, e) in labels if a is not None and ad == a] or [(None, None)]
+        for lb, e in lab:
+            names = [x["entity_name"] for x in ents if e is not None and x["entity_id"] == e] or [None]
+            for en in names:
+                m = meta.get(a) if a is not None else None
+                out.append((a.hex().upper() if a is not None else "", en, lb,
+                            dep.get(a) if a is not None else None, n, len(senders),
+                            m is not None, (m[0] or "") if m is not None else ""))
+
+    def key(r):
+        def nf(x):
+            return (0, "") if x is None else (1, x)
+        return (-r[5], -r[4], r[0], nf(r[2]), nf(r[1]), nf(r[3]))
+
+    return sorted(out, key=key)[:limit]

@@ -83,3 +83,89 @@ def test_transfer_components(spark, root):
     got = {r["address"]: (r["component"], r["size"])
            for r in chain.address_transfer_components(spark, root).collect()}
     assert got == brute.components(root)
+
+
+def test_erc20_top_holders(spark, root):
+    got = {(r["contract"], r["rank"]): (r["address"], r["balance"])
+           for r in tokens.erc20_top_holders(spark, root).collect()}
+    assert got == brute.top_holders(root)
+
+
+def test_erc20_holder_counts(spark, root):
+    got = {r["contract"]: (r["holders"], r["negative_holders"], r["transfer_count"])
+           for r in tokens.erc20_holder_counts(spark, root).collect()}
+    assert got == brute.holder_counts(root)
+
+
+def test_erc1155_balances(spark, root):
+    got = {(r["contract"], r["id"], r["address"]): r["balance"]
+           for r in tokens.erc1155_balances(spark, root).collect()}
+    assert got == brute.erc1155_balances(root)
+
+
+def test_nft_owners(spark, root):
+    got = {(r["contract"], r["tokenId"]): (r["owner"], r["last_block"], r["transfers"])
+           for r in tokens.nft_owners(spark, root).collect()}
+    assert got == brute.nft_owners(root)
+
+
+def test_amm_v2_stats(spark, root):
+    got = {(r["pool"], r["date"]): (r["swap_count"], r["volume0"], r["volume1"])
+           for r in amm.amm_v2_stats(spark, root).collect()}
+    assert got == brute.amm_v2_stats(root)
+
+
+def test_token_daily_transfers(spark, root):
+    got = {(r["contract"], r["date"]): (r["transfer_count"], r["senders"], r["receivers"], r["volume"])
+           for r in tokens.token_daily_transfers(spark, root).collect()}
+    assert got == brute.token_daily_transfers(root)
+
+
+def test_weth_daily_net_supply(spark, root):
+    got = {r["date"]: (r["deposited"], r["withdrawn"], r["net"], r["running"])
+           for r in tokens.weth_daily_net_supply(spark, root).collect()}
+    assert got == brute.weth_daily_net_supply(root)
+
+
+def test_deployer_lineage(spark, root):
+    got = {r["contract_address"]: (r["root"], r["depth"], r["root_deployer"])
+           for r in chain.deployer_lineage(spark, root).collect()}
+    assert got == brute.deployer_lineage(root)
+
+
+def test_hot_contracts(spark, root):
+    as_of = dt.datetime(2024, 7, 31, tzinfo=dt.timezone.utc)
+    got = [tuple(r) for r in accounts.hot_contracts(spark, root, limit=100, as_of=as_of).collect()]
+    want = brute.hot_contracts(root)
+    norm = [(a, e, lb, int(d.replace(tzinfo=dt.timezone.utc).timestamp()) if d else None, n, s, i, nm)
+            for a, e, lb, d, n, s, i, nm in got]
+    assert norm == want
+
+
+def test_gas_price_quantiles_are_observed_and_close(spark, root):
+    txs = brute.transactions(root)
+    per_day = {}
+    for r in txs:
+        per_day.setdefault(brute.day(r["timestamp"]), []).append(int(r["gas_price"]))
+    for r in chain.gas_price_daily_quantiles(spark, root).collect():
+        prices = sorted(per_day[r["date"]])
+        n = len(prices)
+        assert r["transactions"] == n
+        for q, got in ((0.5, int(r["p50"])), (0.9, int(r["p90"]))):
+            assert got in prices
+            target = math.ceil(q * n)
+            lo = prices.index(got) + 1
+            hi = n - prices[::-1].index(got)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_approx_destination_activity_bounds(spark, root):
+    as_of = dt.datetime(2024, 7, 31, tzinfo=dt.timezone.utc)
+    want = brute.destination_activity(root)
+    for r in accounts.approx_destination_activity(spark, root, as_of=as_of).collect():
+        n, exact = want[r["address"]]
+        assert r["transaction_count"] == n
+        if exact < 10:
+            assert r["approx_unique_senders"] == exact
+        else:
+            assert abs(r["approx_unique_senders"] - exact) <= 0.05 * exact
