@@ -82,3 +82,19 @@ def v2_pool_registry(pools: DataFrame, swaps: DataFrame, erc20_meta: DataFrame)
     out = out.join(sym.withColumnsRenamed({"contract": "token1", "symbol": "symbol1"}), "token1", "left")
     return out.select("pool", "factory", "token0", "token1", "pool_index", "created_block",
                       "symbol0", "symbol1", F.coalesce("swaps", F.lit(0)).cast("bigint").alias("swaps"))
+
+
+def v3_pool_hourly_prices(swaps: DataFrame) -> DataFrame:
+    """Per concentrated-liquidity pool and UTC hour: swaps, the price and tick
+    after the hour's last swap (chain order) and the tick range.
+
+    The last swap is a ``max`` over (block, log index) structs, so each hour
+    reduces map-side and no hour's swaps gather in one task."""
+    hour = F.date_trunc("hour", F.col("timestamp"))
+    agg = swaps.groupBy("pool", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("swaps"),
+        F.max(F.struct("block_number", "log_index", "sqrtPriceX96", "tick")).alias("__last"),
+        F.min("tick").alias("min_tick"), F.max("tick").alias("max_tick"),
+    )
+    return agg.select("pool", "hour", "swaps", F.col("__last.sqrtPriceX96").alias("close_sqrt_price_x96"),
+                      F.col("__last.tick").alias("close_tick"), "min_tick", "max_tick")

@@ -186,3 +186,42 @@ def weth_daily_net_supply(deposits: DataFrame, withdrawals: DataFrame) -> DataFr
     for prefix, name in (("d", "deposited"), ("w", "withdrawn"), ("n", "net"), ("r", "running")):
         out = u256.render_limb_sums(out, prefix, name, mode="exact")
     return out.select("date", "deposited", "withdrawn", "net", "running")
+
+
+def nft_collection_daily(transfers: DataFrame) -> DataFrame:
+    """Per NFT collection and UTC day: transfers, mints (from the zero
+    address), burns (to the zero address) and distinct receivers."""
+    from blockframe.functions.evm import ZERO_ADDRESS, utc_date
+    from blockframe.operators.chain import distinct_count
+
+    t = transfers.withColumn("date", utc_date(F.col("timestamp")))
+    keys = ["contract", "date"]
+    base = t.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("transfers"),
+        F.sum(F.when(F.col("from") == F.lit(ZERO_ADDRESS), 1).otherwise(0)).cast("bigint").alias("mints"),
+        F.sum(F.when(F.col("to") == F.lit(ZERO_ADDRESS), 1).otherwise(0)).cast("bigint").alias("burns"),
+    )
+    out = base.join(distinct_count(t, keys, "to", "receivers"), keys, "left")
+    return out.select("contract", "date", "transfers", "mints", "burns",
+                      F.coalesce("receivers", F.lit(0)).cast("bigint").alias("receivers"))
+
+
+def address_counterparties(transfers: DataFrame) -> DataFrame:
+    """Per address: fungible transfers sent and received and the number of
+    distinct counterparties on each side (self-transfers count).
+
+    Distinct counts go through (address, counterparty) pairs first, so an
+    exchange or bot with a huge fan-out is spread over many tasks."""
+    sent = transfers.select(F.col("from").alias("address"), F.col("to").alias("peer"))
+    recv = transfers.select(F.col("to").alias("address"), F.col("from").alias("peer"))
+
+    def side(df, n, peers):
+        pairs = df.groupBy("address", "peer").agg(F.count(F.lit(1)).alias("n"))
+        return pairs.groupBy("address").agg(F.sum("n").alias(n), F.count(F.lit(1)).alias(peers))
+
+    out = side(sent, "sent", "sent_to").join(side(recv, "received", "received_from"), "address", "full")
+    zero = F.lit(0).cast("bigint")
+    return out.select("address", F.coalesce("sent", zero).alias("sent"),
+                      F.coalesce("sent_to", zero).alias("sent_to"),
+                      F.coalesce("received", zero).alias("received"),
+                      F.coalesce("received_from", zero).alias("received_from"))

@@ -37,3 +37,9 @@ def v2_pool_registry(spark: SparkSession, root: str) -> DataFrame:
     chain = ChainInputs(spark, root)
     out = amm.v2_pool_registry(chain.amm_v2_pools(), chain.amm_v2_swaps(), erc20_meta_table(chain))
     return present(out, hex_cols=["pool", "factory", "token0", "token1"], unsigned=["pool_index"])
+
+
+def v3_pool_hourly_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly closing price and tick range per concentrated-liquidity pool."""
+    out = amm.v3_pool_hourly_prices(ChainInputs(spark, root).amm_v3_swaps())
+    return present(out, hex_cols=["pool"], unsigned=["close_sqrt_price_x96"])

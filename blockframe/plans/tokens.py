@@ -194,3 +194,15 @@ def weth_daily_net_supply(spark: SparkSession, root: str) -> DataFrame:
     logs = chain.logs_of([evm.DEPOSIT, evm.WITHDRAWAL])
     return balances.weth_daily_net_supply(events.weth_deposits(logs, chain.weth),
                                           events.weth_withdrawals(logs, chain.weth))
+
+
+def nft_collection_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per NFT collection and UTC day: transfers, mints, burns, receivers."""
+    out = balances.nft_collection_daily(ChainInputs(spark, root).erc721_transfers())
+    return present(out, hex_cols=["contract"])
+
+
+def address_counterparties(spark: SparkSession, root: str) -> DataFrame:
+    """Per address: fungible transfers sent and received, distinct counterparties."""
+    out = balances.address_counterparties(ChainInputs(spark, root).erc20_transfers())
+    return present(out, hex_cols=["address"])

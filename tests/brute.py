@@ -367,3 +367,41 @@ def hot_contracts(root, limit=100, days=7, as_of=AS_OF):
         return (-r[5], -r[4], r[0], nf(r[2]), nf(r[1]), nf(r[3]))
 
     return sorted(out, key=key)[:limit]
+
+
+def v3_pool_hourly_prices(root):
+    acc = {}
+    for r in logs(root):
+        if r["topic0"] != V3_SWAP:
+            continue
+        hour = r["timestamp"] - r["timestamp"] % 3600
+        k = (r["address"].hex(), hour)
+        d = r["data"]
+        w4 = d[128:160].rjust(32, b"\0")
+        t = int.from_bytes(w4[28:32], "big", signed=True)
+        cand = (r["block_number"], r["log_index"], str(word(d, 2)), t)
+        n, last, lo, hi = acc.get(k, (0, None, t, t))
+        acc[k] = (n + 1, max(last, cand) if last else cand, min(lo, t), max(hi, t))
+    return {k: (n, last[2], last[3], lo, hi) for k, (n, last, lo, hi) in acc.items()}
+
+
+def nft_collection_daily(root):
+    acc = defaultdict(lambda: [0, 0, 0, set()])
+    for r in logs(root):
+        if r["topic0"] == TRANSFER and r["topic1"] and r["topic2"] and r["topic3"]:
+            a = acc[(r["address"].hex(), day(r["timestamp"]))]
+            a[0] += 1
+            a[1] += addr(r["topic1"]) == ZERO20
+            a[2] += addr(r["topic2"]) == ZERO20
+            a[3].add(addr(r["topic2"]))
+    return {k: (a[0], a[1], a[2], len(a[3])) for k, a in acc.items()}
+
+
+def address_counterparties(root):
+    acc = defaultdict(lambda: [0, set(), 0, set()])
+    for _, _, f, t, _ in erc20_transfers(root):
+        acc[f][0] += 1
+        acc[f][1].add(t)
+        acc[t][2] += 1
+        acc[t][3].add(f)
+    return {a.hex(): (x[0], len(x[1]), x[2], len(x[3])) for a, x in acc.items()}

@@ -169,3 +169,22 @@ def test_approx_destination_activity_bounds(spark, root):
             assert r["approx_unique_senders"] == exact
         else:
             assert abs(r["approx_unique_senders"] - exact) <= 0.05 * exact
+
+
+def test_v3_pool_hourly_prices(spark, root):
+    got = {(r["pool"], int(r["hour"].replace(tzinfo=dt.timezone.utc).timestamp())):
+           (r["swaps"], r["close_sqrt_price_x96"], r["close_tick"], r["min_tick"], r["max_tick"])
+           for r in amm.v3_pool_hourly_prices(spark, root).collect()}
+    assert got == brute.v3_pool_hourly_prices(root)
+
+
+def test_nft_collection_daily(spark, root):
+    got = {(r["contract"], r["date"]): (r["transfers"], r["mints"], r["burns"], r["receivers"])
+           for r in tokens.nft_collection_daily(spark, root).collect()}
+    assert got == brute.nft_collection_daily(root)
+
+
+def test_address_counterparties(spark, root):
+    got = {r["address"]: (r["sent"], r["sent_to"], r["received"], r["received_from"])
+           for r in tokens.address_counterparties(spark, root).collect()}
+    assert got == brute.address_counterparties(root)
