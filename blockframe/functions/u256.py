@@ -144,6 +144,31 @@ def merge_limb_aggs(prefix: str) -> list[Column]:
     return [F.sum(n).alias(n) for n in limb_names(prefix)]
 
 
+# --- normalising sums (JVM side) -----------------------------------------
+
+
+def wrap_limb_sums(df: DataFrame, prefix: str, binary_col: str, sign_col: str) -> DataFrame:
+    """Carry-propagate limb sums ``{prefix}0..15`` modulo 2^256 with built-in
+    expressions: ``binary_col`` gets the 32-byte two's-complement result and
+    ``sign_col`` -1, 0 or 1.  The limb columns are dropped.
+
+    Cheap enough for every row, so zero results can be filtered and rows
+    ranked before any value is turned into text."""
+    names = limb_names(prefix)
+    out, carry = [], F.lit(0).cast("bigint")
+    for n in names:
+        t = F.col(n).cast("bigint") + carry
+        out.append(t.bitwiseAND(F.lit(LIMB_MASK)))
+        carry = F.shiftright(t, LIMB_BITS)
+    tmp = [f"__w{i}" for i in range(N_LIMBS)]
+    df = df.withColumns(dict(zip(tmp, out))).drop(*names)
+    top = F.col(tmp[-1])
+    sign = (F.when(F.greatest(*[F.col(c) for c in tmp]) == 0, F.lit(0))
+            .when(top >= F.lit(1 << (LIMB_BITS - 1)), F.lit(-1)).otherwise(F.lit(1)))
+    value = F.unhex(F.concat(*[F.lpad(F.hex(F.col(c)), 4, "0") for c in reversed(tmp)]))
+    return df.withColumns({binary_col: value, sign_col: sign}).drop(*tmp)
+
+
 # --- rendering ------------------------------------------------------------
 
 RENDER_SCHEMA = "text string, bin binary, sign int"

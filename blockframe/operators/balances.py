@@ -63,13 +63,21 @@ def finalize(partials: DataFrame, out: str = "balance", keep_zero: bool = False,
              binary_col: str | None = None, sign_col: str | None = None) -> DataFrame:
     """Render merged limb sums as signed decimal text modulo 2^256.
 
-    Zero nets are dropped unless ``keep_zero`` (partial ranges keep them)."""
-    sign = sign_col or "__sign"
-    df = u256.render_limb_sums(partials, PREFIX, out, mode="wrap",
-                               binary_col=binary_col, sign_col=sign)
+    The carry pass, the sign and the zero filter are built-in expressions;
+    only rows that are kept are turned into text.  Zero nets are dropped
+    unless ``keep_zero`` (partial ranges keep them)."""
+    bin_col, sgn = binary_col or "__bin", sign_col or "__sign"
+    df = u256.wrap_limb_sums(partials, PREFIX, bin_col, sgn)
     if not keep_zero:
-        df = df.where(F.col(sign) != 0)
-    return df if sign_col else df.drop(sign)
+        df = df.where(F.col(sgn) != 0)
+    df = df.withColumn(out, u256.to_text(F.col(bin_col), signed=True))
+    return df.drop(*[c for c, keep in ((bin_col, binary_col), (sgn, sign_col)) if not keep])
+
+
+def signed_balances(transfers: DataFrame) -> DataFrame:
+    """Merged non-zero balances as 32-byte two's complement plus sign, no text."""
+    df = u256.wrap_limb_sums(balance_partials(transfers), PREFIX, "balance_bin", "sign")
+    return df.where(F.col("sign") != 0)
 
 
 def erc20_balances(transfers: DataFrame, **kw) -> DataFrame:
@@ -102,7 +110,9 @@ def erc20_top_holders(balances_signed: DataFrame, k: int = 10) -> DataFrame:
     pos = balances_signed.where(F.col("sign") > 0)
     w = Window.partitionBy("contract").orderBy(F.col("balance_bin").desc(), F.col("address").asc())
     ranked = pos.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("contract", F.col("rank").cast("int").alias("rank"), "address", "balance")
+    # Only the kept rows are turned into text.
+    return ranked.select("contract", F.col("rank").cast("int").alias("rank"), "address",
+                         u256.to_text(F.col("balance_bin"), signed=True).alias("balance"))
 
 
 def erc20_holder_counts(transfers: DataFrame, balances_signed: DataFrame) -> DataFrame:

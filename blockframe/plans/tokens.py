@@ -142,7 +142,7 @@ def backfill_range_balances(spark: SparkSession, root: str, lo: int | None = Non
 
 
 def _signed_balances(chain: ChainInputs) -> DataFrame:
-    return balances.balances_with_sign(chain.erc20_transfers())
+    return balances.signed_balances(chain.erc20_transfers())
 
 
 def erc20_top_holders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -155,7 +155,7 @@ def erc20_holder_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per token: positive holders, negative balances and transfer rows."""
     chain = ChainInputs(spark, root)
     transfers = chain.erc20_transfers()
-    out = balances.erc20_holder_counts(transfers, balances.balances_with_sign(transfers))
+    out = balances.erc20_holder_counts(transfers, balances.signed_balances(transfers))
     return present(out, hex_cols=["contract"])
 
 
