@@ -12,7 +12,7 @@ refreshed in full.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +53,10 @@ class ChainConfig:
     weth: bytes | None | str = "default"
     report_days: int = 7
     report_limit: int = 1000
-    extra: dict = field(default_factory=dict)
+    # A view-call client (e.g. ``enrich.JsonRpcTransport(url)``); without one
+    # call results come from the chain folder's stored ``contract_calls``.
+    transport: object | None = None
+    call_partitions: int = 16
 
 
 def _weth(spark: SparkSession, cfg: ChainConfig) -> bytes | None:
@@ -85,21 +88,32 @@ def run_chain(spark: SparkSession, cfg: ChainConfig, groups=GROUPS) -> list[tupl
         as_raw = new_logs.withColumn("timestamp", F.unix_seconds("timestamp"))
         jobs.process_log_batch(as_raw, lo, derived, weth)
         report.append((cfg.name, "derive:events", lo, hi, None))
-    calls = ChainInputs(spark, cfg.raw_root).lookup("contract_calls")
+    stored_calls = ChainInputs(spark, cfg.raw_root).lookup("contract_calls")
+
+    def meta_job(table, seen, key, functions, build):
+        stored = read_table(spark, f"{derived}/{table}")
+        keys = enrich.new_keys(seen, key, stored)
+        calls = stored_calls
+        if cfg.transport is not None:
+            # Call results are written before use: recomputing them would
+            # repeat the calls against the node.
+            calls_path = f"{derived}/contract_calls"
+            enrich.fetch_contract_calls(keys, key, functions, cfg.transport,
+                                        cfg.call_partitions).write.mode("append").parquet(calls_path)
+            calls = spark.read.parquet(calls_path)
+        before = stored.count() if stored is not None else 0
+        build(keys, calls).write.mode("append").parquet(f"{derived}/{table}")
+        added = spark.read.parquet(f"{derived}/{table}").count() - before
+        report.append((cfg.name, f"derive:{table}", None, None, added))
+
     if "token" in groups:
-        transfers = jobs.read_event_table(spark, derived, "erc20_transfers", weth)
-        added = _append_meta(spark, f"{derived}/erc20_meta", transfers, "contract",
-                             lambda keys: enrich.erc20_meta(keys, calls))
-        report.append((cfg.name, "derive:erc20_meta", None, None, added))
-        nfts = jobs.read_event_table(spark, derived, "erc721_transfers", weth)
-        added = _append_meta(spark, f"{derived}/erc721_meta", nfts, "contract",
-                             lambda keys: enrich.erc721_meta(keys, calls))
-        report.append((cfg.name, "derive:erc721_meta", None, None, added))
+        meta_job("erc20_meta", jobs.read_event_table(spark, derived, "erc20_transfers", weth), "contract",
+                 enrich.ERC20_FUNCTIONS, enrich.erc20_meta)
+        meta_job("erc721_meta", jobs.read_event_table(spark, derived, "erc721_transfers", weth), "contract",
+                 enrich.ERC721_FUNCTIONS, enrich.erc721_meta)
     if "amm" in groups:
-        swaps = jobs.read_event_table(spark, derived, "amm_v3_swaps", weth)
-        added = _append_meta(spark, f"{derived}/amm_v3_pools", swaps, "pool",
-                             lambda keys: enrich.amm_v3_pools(keys, calls))
-        report.append((cfg.name, "derive:amm_v3_pools", None, None, added))
+        meta_job("amm_v3_pools", jobs.read_event_table(spark, derived, "amm_v3_swaps", weth), "pool",
+                 enrich.POOL_FUNCTIONS, enrich.amm_v3_pools)
     if "account" in groups and "transactions" in ranges:
         lo, hi = ranges["transactions"]
         tx = spark.read.parquet(f"{raw_out}/transactions/blocks_{lo:012d}_{hi:012d}")
@@ -110,7 +124,7 @@ def run_chain(spark: SparkSession, cfg: ChainConfig, groups=GROUPS) -> list[tupl
         if all_tx is not None:
             meta = read_table(spark, f"{derived}/erc20_meta")
             if meta is None:
-                meta = enrich.erc20_meta(spark.createDataFrame([], "contract binary"), calls)
+                meta = enrich.erc20_meta(spark.createDataFrame([], "contract binary"), stored_calls)
             inputs = ChainInputs(spark, cfg.raw_root)
             labels, entities = inputs.lookup("address_labels"), inputs.lookup("entities")
             # Live chains report as of now; final extracts as of their last day.
@@ -124,14 +138,6 @@ def run_chain(spark: SparkSession, cfg: ChainConfig, groups=GROUPS) -> list[tupl
     return report
 
 
-def _append_meta(spark: SparkSession, path: str, seen: DataFrame, key: str, build) -> int:
-    stored = read_table(spark, path)
-    keys = enrich.new_keys(seen, key, stored)
-    before = stored.count() if stored is not None else 0
-    build(keys).write.mode("append").parquet(path)
-    return spark.read.parquet(path).count() - before
-
-
 def run_chains(spark: SparkSession, chains: list[ChainConfig], groups=GROUPS) -> DataFrame:
     """Run every configured chain; a chain whose raw folder is unreachable is
     skipped and reported as such.  Returns one report row per step."""
