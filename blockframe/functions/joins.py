@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookup sides up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
+# Label rows run to a few hundred bytes, so this bounds a broadcast to tens
+# of megabytes.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
