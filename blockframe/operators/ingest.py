@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockframe.functions import u256
-from blockframe.sources.raw import dedup
+from blockframe.sources.raw import dedup, exact_distinct
 
 BLOCK_COLS = ["block_number", "timestamp", "block_hash", "author", "gas_used",
               "base_fee_per_gas", "extra_data"]
@@ -72,10 +72,10 @@ def ingest_transactions(raw_transactions: DataFrame) -> DataFrame:
 
 def ingest_logs(raw_logs: DataFrame, raw_transactions: DataFrame) -> DataFrame:
     """Distinct logs of transactions that did not fail, with UTC timestamps."""
-    logs = dedup(raw_logs, "logs").select(
+    logs = exact_distinct(raw_logs.select(
         *[F.timestamp_seconds("timestamp").alias("timestamp") if c == "timestamp" else F.col(c)
           for c in LOG_COLS]
-    )
+    ))
     return exclude_failed(logs, raw_transactions).select(*LOG_COLS)
 
 
@@ -90,8 +90,8 @@ def native_transfers_with_blocks(raw_transfers: DataFrame, blocks: DataFrame,
                                  raw_transactions: DataFrame) -> DataFrame:
     """Distinct positive native transfers of successful transactions, timed
     by an already loaded blocks table (one row per block)."""
-    valid = raw_transfers.where(u256.is_valid_decimal(F.col("value_string")))
-    rows = with_parsed_value(dedup(valid, "native_transfers")).where(
+    valid = raw_transfers.where(u256.is_valid_decimal(F.col("value_string"))).drop("chain_id")
+    rows = with_parsed_value(exact_distinct(valid)).where(
         F.col("value") != F.lit(u256.ZERO32)
     )
     rows = exclude_failed(rows, raw_transactions)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blockframe.functions import u256
 from blockframe.functions.evm import hex_lower
 from blockframe.operators import events
-from blockframe.sources.raw import dedup, read_lookup, read_raw, wrapped_native_token
+from blockframe.sources.raw import dedup, exact_distinct, read_lookup, read_raw, wrapped_native_token
 
 
 class ChainInputs:
@@ -51,7 +51,7 @@ class ChainInputs:
         raw = self.raw("logs")
         if topics is not None:
             raw = raw.where(F.col("topic0").isin(*[F.lit(t) for t in topics]))
-        return to_logs(dedup(raw, "logs"))
+        return exact_distinct(to_logs(raw))
 
     def erc20_transfers(self) -> DataFrame:
         from blockframe.functions import evm

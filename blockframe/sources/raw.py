@@ -49,11 +49,22 @@ def read_lookup(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def dedup(df: DataFrame, dataset: str) -> DataFrame:
-    """One row per extracted row: copies share the dataset's key columns."""
+    """One row per extracted row: copies share the dataset's key columns.
+
+    Keyed de-duplication lets Catalyst drop columns a job never reads (wide
+    ones such as calldata or contract code) before the shuffle."""
     _, key = RAW_DATASETS[dataset]
     return df.dropDuplicates(key)
 
 
+def exact_distinct(df: DataFrame) -> DataFrame:
+    """Exact repeats once, for rows whose every column is used anyway.
+
+    Plans as a hash aggregation (map-side and final), cheaper than the sort
+    that keyed de-duplication of binary columns needs."""
+    return df.distinct()
+
+
 WRAPPED_NATIVE_LABEL = "Wrapped Native Token"
 
 
