@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from blockframe.operators import ingest
-from blockframe.plans.chain import _NATIVE
+from blockframe.plans.chain import NATIVE_TRANSFERS_CTE_SQL
 from blockframe.plans.inputs import (
     BLOCKS_CTE_SQL, FAILED_CTE_SQL, TRANSACTIONS_CTE_SQL, VALID_VALUE_SQL, ChainInputs, present, ts_sql,
 )
@@ -244,7 +244,7 @@ INGEST_LOGS_SQL = (
 )
 
 INGEST_NATIVE_TRANSFERS_SQL = (
-    f"WITH {_NATIVE} SELECT block_number, {ts_sql('ts')} AS timestamp, "
+    f"WITH {NATIVE_TRANSFERS_CTE_SQL} SELECT block_number, {ts_sql('ts')} AS timestamp, "
     "lower(hex(transaction_hash)) AS transaction_hash, transaction_index, transfer_index, "
     "lower(hex(from_address)) AS from_address, lower(hex(to_address)) AS to_address, "
     "CAST(v AS VARCHAR) AS value FROM nt"
