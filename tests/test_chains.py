@@ -38,3 +38,27 @@ def test_two_chains_and_an_unreachable_one(spark, data_dir):
     assert meta.where("decimals = 6").count() == meta.count()
     second = chains.run_chains(spark, cfgs[:2]).collect()
     assert all((r["rows"] or 0) == 0 for r in second if not r["step"].startswith("refresh"))
+
+
+def test_launcher_config():
+    from blockframe.plans.launcher import load_config
+
+    # Paths and node address are made up for the test; nothing is contacted.
+    text = """
+[output]
+root = "/warehouse/"
+[load]
+safe_block_margin = 50
+[chains.ethereum]
+raw_root = "/x/eth"
+head = 100
+rpc_url = "http://node.invalid:8545"
+groups = ["token"]
+[chains.base]
+raw_root = "/x/base"
+"""
+    cfgs, groups = load_config(text)
+    eth, base = cfgs
+    assert (eth.out_root, eth.head, eth.margin, groups["ethereum"]) == ("/warehouse/ethereum", 100, 50, ("token",))
+    assert eth.transport is not None and base.transport is None
+    assert groups["base"] == ("token", "amm", "account")
