@@ -238,7 +238,24 @@ def failed_transactions_by_destination(all_transactions: DataFrame) -> DataFrame
     )
 
 
-def transactions_page(transactions: DataFrame, size: int = 1_000_000, offset: int = 0) -> DataFrame:
-    """One page of transactions in storage order (small pages; backfills use ranges)."""
-    ordered = transactions.orderBy("block_number", "timestamp", "transaction_hash", "transaction_index")
+PAGE_ORDER = ["block_number", "timestamp", "transaction_hash", "transaction_index"]
+
+
+def transactions_page(transactions: DataFrame, size: int = 1_000_000, offset: int = 0,
+                      after: tuple | None = None) -> DataFrame:
+    """One page of transactions in storage order.
+
+    ``offset`` skips rows from the start, which funnels ``offset + size`` rows
+    through one task, so it suits shallow pages.  For paging through all of
+    history pass ``after``, the (block_number, timestamp, transaction_hash,
+    transaction_index) of the previous page's last row: the filter reaches
+    the scan and only ``size`` rows per task are kept."""
+    df = transactions
+    if after is not None:
+        b, t, h, i = after
+        key = F.struct(*[F.col(c) for c in PAGE_ORDER])
+        df = df.where(key > F.struct(F.lit(b).cast("bigint"), F.lit(t).cast("timestamp"),
+                                     F.lit(h).cast("binary"), F.lit(i).cast("bigint")))
+        df = df.where(F.col("block_number") >= F.lit(b))
+    ordered = df.orderBy(*PAGE_ORDER)
     return ordered.offset(offset).limit(size) if offset else ordered.limit(size)

@@ -195,3 +195,21 @@ def test_replayed_micro_batch_counts_once(spark, tmp_path):
     jobs.process_log_batch(late, 1, root, None)
     got = {(r["contract"], r["address"]): r["balance"] for r in jobs.read_erc20_balances(spark, root).collect()}
     assert got == {(TOKEN, A): "-6", (TOKEN, B): "5", (TOKEN, C): "1"}
+
+
+def test_pages_by_offset_and_by_cursor_agree(spark):
+    schema = "block_number bigint, timestamp timestamp, transaction_hash binary, transaction_index bigint"
+    t0 = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    rows = [(b, t0 + dt.timedelta(seconds=12 * b), bytes([h]) * 32, i)
+            for b in range(5) for h, i in ((3, 0), (1, 1), (2, 2))]
+    df = spark.createDataFrame(rows, schema)
+    by_offset = [accounts.transactions_page(df, 4, off).collect() for off in (0, 4, 8, 12, 16)]
+    pages, after = [], None
+    for _ in range(4):
+        page = accounts.transactions_page(df, 4, after=after).collect()
+        pages.append(page)
+        last = page[-1]
+        after = (last["block_number"], last["timestamp"], last["transaction_hash"], last["transaction_index"])
+    flat = [tuple(r) for p in by_offset for r in p]
+    assert flat == [tuple(r) for p in pages for r in p]
+    assert len(flat) == 15 and len(set(flat)) == 15
