@@ -58,7 +58,8 @@ def read_batches(spark: SparkSession, table_path: str, schema) -> DataFrame:
     return df.drop("batch_id")
 
 
-def _run(query: StreamingQuery) -> StreamingQuery:
+def await_stream(query: StreamingQuery) -> StreamingQuery:
+    """Wait for a run to end (an availableNow trigger ends by itself); raise its error."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
@@ -130,7 +131,7 @@ def start_event_stream(spark: SparkSession, source_dir: str, root: str, weth: by
 def run_event_stream(spark: SparkSession, source_dir: str, root: str, weth: bytes | None,
                      checkpoint: str | None = None) -> StreamingQuery:
     """Process every file not processed yet, then stop (catch-up run)."""
-    return _run(start_event_stream(spark, source_dir, root, weth, checkpoint))
+    return await_stream(start_event_stream(spark, source_dir, root, weth, checkpoint))
 
 
 def read_event_table(spark: SparkSession, root: str, name: str, weth: bytes | None = None) -> DataFrame:
