@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockframe.functions import u256
 from blockframe.operators import accounts
 from blockframe.plans.enrichment import erc20_meta_table
 from blockframe.plans.inputs import TRANSACTIONS_CTE_SQL, ChainInputs, present, ts_sql
@@ -19,17 +20,28 @@ from blockframe.session import new_work_dir
 
 
 def end_of_data_day(transactions: DataFrame) -> dt.datetime:
-    """Midnight UTC after the latest transaction (a one-row aggregate)."""
-    last = transactions.agg(F.max(F.unix_seconds("timestamp")).alias("t")).collect()[0]["t"]
+    """Midnight UTC after the latest transaction (a one-row aggregate).
+
+    ``timestamp`` may be a timestamp or raw epoch seconds; a maximum needs no
+    de-duplication, so raw rows can be passed as they are."""
+    ts = transactions.schema["timestamp"].dataType.typeName()
+    seconds = F.col("timestamp") if ts in ("long", "integer") else F.unix_seconds("timestamp")
+    last = transactions.agg(F.max(seconds).alias("t")).collect()[0]["t"]
     if last is None:
         return dt.datetime.now(dt.timezone.utc)
     day = dt.datetime.fromtimestamp(last, dt.timezone.utc).date() + dt.timedelta(days=1)
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
 
+def _latest_day_end(chain: ChainInputs) -> dt.datetime:
+    raw = chain.raw("transactions")
+    ok = raw.where(F.col("success") & u256.is_valid_decimal(F.col("value_string")))
+    return end_of_data_day(ok.select("timestamp"))
+
+
 def _window(chain: ChainInputs, days: int, as_of: dt.datetime | None):
     tx = chain.transactions()
-    as_of = as_of or end_of_data_day(tx)
+    as_of = as_of or _latest_day_end(chain)
     return tx, as_of, accounts.trailing_days(tx, days, as_of)
 
 
@@ -104,7 +116,7 @@ def hot_contracts_report(spark: SparkSession, root: str, days: int = 7, limit: i
                          as_of: dt.datetime | None = None) -> DataFrame:
     chain = ChainInputs(spark, root)
     tx = chain.transactions()
-    as_of = as_of or end_of_data_day(tx)
+    as_of = as_of or _latest_day_end(chain)
     return accounts.hot_contracts(tx, erc20_meta_table(chain), chain.lookup("address_labels"),
                                   chain.lookup("entities"), as_of, days, limit)
 
