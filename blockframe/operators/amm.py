@@ -90,7 +90,9 @@ def v3_pool_hourly_prices(swaps: DataFrame) -> DataFrame:
 
     The last swap is a ``max`` over (block, log index) structs, so each hour
     reduces map-side and no hour's swaps gather in one task."""
-    hour = F.date_trunc("hour", F.col("timestamp"))
+    # Whole UTC hours from epoch seconds, whatever the session time zone.
+    secs = F.unix_seconds(F.col("timestamp"))
+    hour = F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
     agg = swaps.groupBy("pool", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("swaps"),
         F.max(F.struct("block_number", "log_index", "sqrtPriceX96", "tick")).alias("__last"),

@@ -213,3 +213,17 @@ def test_pages_by_offset_and_by_cursor_agree(spark):
     flat = [tuple(r) for p in by_offset for r in p]
     assert flat == [tuple(r) for p in pages for r in p]
     assert len(flat) == 15 and len(set(flat)) == 15
+
+
+def test_days_and_hours_do_not_follow_the_session_zone(spark):
+    rows = [log(1, TOKEN, evm.V3_SWAP, topic(A), topic(B), data=w(1) + w(1), ts=DAY + 86400 - 1800)]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        swaps = events.amm_v3_swaps(logs_df(spark, rows))
+        stat = amm.amm_v3_stats(swaps).collect()[0]
+        hour = amm.v3_pool_hourly_prices(swaps).select(F.unix_seconds("hour").alias("h")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert stat["date"] == dt.datetime.fromtimestamp(DAY, dt.timezone.utc).date()
+    assert hour["h"] == DAY + 86400 - 3600
