@@ -101,37 +101,53 @@ def _sized(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cached, cached.coalesce(parts)
 
 
-def process_log_batch(batch: DataFrame, batch_id: int, root: str, weth: bytes | None) -> None:
-    """Decode one micro-batch of distinct logs into every event table and
-    the partial rollups that depend on them."""
+# Rollups and the event table each one is derived from.
+ROLLUP_SOURCES = {PARTIALS_BALANCES: "erc20_transfers", PARTIALS_V3_STATS: "amm_v3_swaps"}
+ALL_LOG_TABLES = (*events.EVENT_TABLES, *ROLLUP_SOURCES)
+
+
+def process_log_batch(batch: DataFrame, batch_id: int, root: str, weth: bytes | None,
+                      tables: tuple[str, ...] = ALL_LOG_TABLES) -> None:
+    """Decode one micro-batch of distinct logs into the chosen event tables
+    and partial rollups; a rollup also keeps the event table it comes from."""
+    wanted = set(tables) | {ROLLUP_SOURCES[t] for t in tables if t in ROLLUP_SOURCES}
     cached, logs = _sized(to_logs(batch))
     try:
-        tables = events.decode_all(logs, weth)
-        for name, df in tables.items():
-            write_batch(df, f"{root}/{name}", batch_id)
-        write_batch(balances.balance_partials(tables["erc20_transfers"]), f"{root}/{PARTIALS_BALANCES}", batch_id)
-        write_batch(amm.amm_v3_stats_partials(tables["amm_v3_swaps"]), f"{root}/{PARTIALS_V3_STATS}", batch_id)
+        decoded = events.decode_all(logs, weth)
+        for name, df in decoded.items():
+            if name in wanted:
+                write_batch(df, f"{root}/{name}", batch_id)
+        if PARTIALS_BALANCES in wanted:
+            write_batch(balances.balance_partials(decoded["erc20_transfers"]),
+                        f"{root}/{PARTIALS_BALANCES}", batch_id)
+        if PARTIALS_V3_STATS in wanted:
+            write_batch(amm.amm_v3_stats_partials(decoded["amm_v3_swaps"]),
+                        f"{root}/{PARTIALS_V3_STATS}", batch_id)
     finally:
         cached.unpersist()
 
 
 def start_event_stream(spark: SparkSession, source_dir: str, root: str, weth: bytes | None,
                        checkpoint: str | None = None, available_now: bool = True,
-                       processing_time: str | None = None) -> StreamingQuery:
-    """Maintain the six event tables, partial balances and partial daily
-    pool stats under ``root`` from raw log files arriving in ``source_dir``."""
+                       processing_time: str | None = None,
+                       tables: tuple[str, ...] = ALL_LOG_TABLES) -> StreamingQuery:
+    """Maintain event tables and partial rollups (by default the six event
+    tables, partial balances and partial daily pool stats) under ``root``
+    from raw log files arriving in ``source_dir``.  Only logs with a decoded
+    event signature are kept and de-duplicated."""
     raw = _source(spark, source_dir, RAW_LOGS)
     relevant = raw.where(F.col("topic0").isin(*[F.lit(t) for t in events.EVENT_TOPICS]))
     distinct = relevant.dropDuplicates(["transaction_hash", "log_index"])
-    return _start(distinct, lambda df, bid: process_log_batch(df, bid, root, weth),
+    return _start(distinct, lambda df, bid: process_log_batch(df, bid, root, weth, tables),
                   checkpoint or f"{root}/_checkpoints/events", "event_tables",
                   available_now, processing_time)
 
 
 def run_event_stream(spark: SparkSession, source_dir: str, root: str, weth: bytes | None,
-                     checkpoint: str | None = None) -> StreamingQuery:
+                     checkpoint: str | None = None,
+                     tables: tuple[str, ...] = ALL_LOG_TABLES) -> StreamingQuery:
     """Process every file not processed yet, then stop (catch-up run)."""
-    return await_stream(start_event_stream(spark, source_dir, root, weth, checkpoint))
+    return await_stream(start_event_stream(spark, source_dir, root, weth, checkpoint, tables=tables))
 
 
 def read_event_table(spark: SparkSession, root: str, name: str, weth: bytes | None = None) -> DataFrame:
