@@ -227,3 +227,23 @@ def test_days_and_hours_do_not_follow_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert stat["date"] == dt.datetime.fromtimestamp(DAY, dt.timezone.utc).date()
     assert hour["h"] == DAY + 86400 - 3600
+
+
+def test_hot_hub_keeps_results_whole(spark):
+    # One hub address takes part in a third of all transfers (made-up addresses).
+    hub = bytes.fromhex("01" * 20)
+    peers = [i.to_bytes(20, "big") for i in range(2, 602)]
+    rows = []
+    for i, p in enumerate(peers):
+        rows.append(log(i % 250, TOKEN, evm.TRANSFER, topic(p), topic(hub), None, w(i + 1), block=i))
+        rows.append(log(i % 250, TOKEN, evm.TRANSFER, topic(p), topic(peers[(i + 1) % 600]), None, w(1), block=i + 1000))
+    rows = [(r[0], r[1], bytes([i % 251, i // 251]) * 16, *r[3:]) for i, r in enumerate(rows)]
+    transfers = events.erc20_transfers(logs_df(spark, rows), None)
+    got = {r["address"]: r["balance"] for r in balances.erc20_balances(transfers).collect()}
+    assert got[hub] == str(sum(range(1, 601)))
+    from blockframe.operators import graph
+
+    edges = transfers.select(F.col("from").alias("u"), F.col("to").alias("v"))
+    nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node")))
+    comp = graph.connected_components(nodes, edges).collect()
+    assert len(comp) == 601 and {r["component"] for r in comp} == {min(peers)} and {r["size"] for r in comp} == {601}
