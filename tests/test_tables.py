@@ -59,3 +59,21 @@ def test_metadata_is_fetched_once(spark, data_dir):
     assert first > 0 and second == 0
     stored = spark.read.parquet(path)
     assert stored.count() == stored.select("contract").distinct().count()
+
+
+def test_chunked_backfill_merges_to_the_one_shot_rollups(spark, data_dir, tmp_path):
+    from blockframe.operators import rollups
+
+    chain = ChainInputs(spark, f"{data_dir}/odd")
+    inputs = {"erc20_balances": chain.erc20_transfers(), "amm_v3_stats": chain.amm_v3_swaps(),
+              "active_eoa_summary": chain.transactions()}
+    lo, hi = chain.raw("logs").agg(F.min("block_number"), F.max("block_number")).collect()[0]
+    for name, df in inputs.items():
+        path = str(tmp_path / name)
+        first = rollups.backfill_in_ranges(spark, df, name, path, lo, hi, step=(hi - lo) // 3 + 1)
+        again = rollups.backfill_in_ranges(spark, df, name, path, lo, hi, step=(hi - lo) // 3 + 1)
+        assert len(first) == 3 and again == []
+        merged = rollups.merge(rollups.read_partials(spark, path), name)
+        one_shot = rollups.merge(rollups.backfill_range(df, name, lo, hi), name)
+        cols = [c for c in merged.columns if c != "number_of_unique_to"]
+        assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, one_shot.select(*cols).collect()))
