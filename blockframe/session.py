@@ -46,9 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor sees them and a lost executor loses nothing.  Only a local
     session without the setting gets a private folder of its own."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        sc.setCheckpointDir(root)
+        return (sc.getCheckpointDir() or root).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="blockframe-checkpoints-")
