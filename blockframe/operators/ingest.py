@@ -90,10 +90,13 @@ def native_transfers_with_blocks(raw_transfers: DataFrame, blocks: DataFrame,
                                  raw_transactions: DataFrame) -> DataFrame:
     """Distinct positive native transfers of successful transactions, timed
     by an already loaded blocks table (one row per block)."""
-    valid = raw_transfers.where(u256.is_valid_decimal(F.col("value_string"))).drop("chain_id")
-    rows = with_parsed_value(exact_distinct(valid)).where(
-        F.col("value") != F.lit(u256.ZERO32)
-    )
+    # Valid and non-zero are read off the text, so jobs that never use the
+    # value (graphs, counts) skip parsing it altogether.
+    text = F.col("value_string")
+    valid = raw_transfers.where(
+        u256.is_valid_decimal(text) & (F.regexp_replace(text, "^0+", "") != "")
+    ).drop("chain_id")
+    rows = with_parsed_value(exact_distinct(valid))
     rows = exclude_failed(rows, raw_transactions)
     return attach_block_time(rows, blocks).select(*NATIVE_TRANSFER_COLS)
 
