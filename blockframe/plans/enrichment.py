@@ -16,17 +16,18 @@ from blockframe.session import new_work_dir
 
 def erc20_meta_table(chain: ChainInputs, stored: DataFrame | None = None) -> DataFrame:
     """Metadata rows (binary contract) for fungible tokens without a stored row."""
-    keys = enrich.new_keys(chain.erc20_transfers(), "contract", stored)
+    # The set of token contracts does not depend on repeated log rows.
+    keys = enrich.new_keys(chain.erc20_transfers(distinct=False), "contract", stored)
     return enrich.erc20_meta(keys, chain.lookup("contract_calls"))
 
 
 def erc721_meta_table(chain: ChainInputs, stored: DataFrame | None = None) -> DataFrame:
-    keys = enrich.new_keys(chain.erc721_transfers(), "contract", stored)
+    keys = enrich.new_keys(chain.erc721_transfers(distinct=False), "contract", stored)
     return enrich.erc721_meta(keys, chain.lookup("contract_calls"))
 
 
 def amm_v3_pools_table(chain: ChainInputs, stored: DataFrame | None = None) -> DataFrame:
-    keys = enrich.new_keys(chain.amm_v3_swaps(), "pool", stored)
+    keys = enrich.new_keys(chain.amm_v3_swaps(distinct=False), "pool", stored)
     return enrich.amm_v3_pools(keys, chain.lookup("contract_calls"))
 
 

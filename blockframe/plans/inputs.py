@@ -43,27 +43,30 @@ class ChainInputs:
 
     # --- logs and events -------------------------------------------------
 
-    def logs_of(self, topics: list[bytes] | None = None) -> DataFrame:
+    def logs_of(self, topics: list[bytes] | None = None, distinct: bool = True) -> DataFrame:
         """Distinct logs, optionally only those with the given ``topic0``.
 
         The topic filter is applied before the de-duplication shuffle, so only
-        matching logs move; it reaches the Parquet scan as a pushed filter."""
+        matching logs move; it reaches the Parquet scan as a pushed filter.
+        ``distinct=False`` skips de-duplication for uses that copies cannot
+        change, such as finding the set of emitting contracts."""
         raw = self.raw("logs")
         if topics is not None:
             raw = raw.where(F.col("topic0").isin(*[F.lit(t) for t in topics]))
-        return exact_distinct(to_logs(raw))
+        logs = to_logs(raw)
+        return exact_distinct(logs) if distinct else logs
 
-    def erc20_transfers(self) -> DataFrame:
+    def erc20_transfers(self, distinct: bool = True) -> DataFrame:
         from blockframe.functions import evm
 
         return events.erc20_transfers(
-            self.logs_of([evm.TRANSFER, evm.DEPOSIT, evm.WITHDRAWAL]), self.weth
+            self.logs_of([evm.TRANSFER, evm.DEPOSIT, evm.WITHDRAWAL], distinct), self.weth
         )
 
-    def erc721_transfers(self) -> DataFrame:
+    def erc721_transfers(self, distinct: bool = True) -> DataFrame:
         from blockframe.functions import evm
 
-        return events.erc721_transfers(self.logs_of([evm.TRANSFER]))
+        return events.erc721_transfers(self.logs_of([evm.TRANSFER], distinct))
 
     def erc1155_transfers(self) -> DataFrame:
         from blockframe.functions import evm
@@ -80,10 +83,10 @@ class ChainInputs:
 
         return events.amm_v2_swaps(self.logs_of([evm.V2_SWAP]))
 
-    def amm_v3_swaps(self) -> DataFrame:
+    def amm_v3_swaps(self, distinct: bool = True) -> DataFrame:
         from blockframe.functions import evm
 
-        return events.amm_v3_swaps(self.logs_of([evm.V3_SWAP]))
+        return events.amm_v3_swaps(self.logs_of([evm.V3_SWAP], distinct))
 
     # --- transactions, transfers, blocks -------------------------------
 
