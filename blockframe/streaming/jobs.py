@@ -1,9 +1,12 @@
 """Structured Streaming jobs that keep event tables and rollups current.
 
 Raw files arrive in a folder; a file stream reads them with the declared
-schema.  Copies of an extracted row (same key) are dropped by a stateful
-``dropDuplicates`` with no watermark, so a late row of an old block always
-counts and a repeat arriving in a later batch never counts twice.
+schema.  Copies of an extracted row (same key) are dropped against a table of
+keys already seen, kept next to the targets and partitioned by block bucket
+and batch: each micro-batch reads only the buckets its rows fall in, and only
+the keys of earlier batches.  There is no watermark, so a late row of an old
+block always counts, and a repeat arriving in a later batch never counts
+twice; the seen keys live in files, not in executor state.
 
 Each micro-batch is handled in ``foreachBatch``: the batch is decoded once
 (persisted), every target table gets the batch's rows in its own
@@ -44,6 +47,53 @@ def _source(spark: SparkSession, source_dir: str, schema) -> DataFrame:
             .parquet(source_dir))
 
 
+SEEN_KEYS = "_seen_keys"
+BUCKET_BLOCKS = 10_000
+
+
+def _seen_schema(rows: DataFrame, key: list[str]) -> StructType:
+    fields = [rows.schema[k] for k in key]
+    return StructType([*fields, StructField("bucket", LongType()), StructField("batch_id", LongType())])
+
+
+def unseen_rows(rows: DataFrame, batch_id: int, key: list[str], seen_path: str) -> DataFrame:
+    """Rows of a micro-batch (already distinct on ``key``, with a ``__bucket``
+    column) whose key no earlier batch recorded under ``seen_path``."""
+    spark = rows.sparkSession
+    buckets = [r[0] for r in rows.select("__bucket").distinct().collect()]
+    paths = [f"{seen_path}/bucket={b}" for b in buckets if path_exists(spark, f"{seen_path}/bucket={b}")]
+    if not paths:
+        return rows
+    seen = (spark.read.option("basePath", seen_path).schema(_seen_schema(rows, key)).parquet(*paths)
+            .where(F.col("batch_id") < F.lit(batch_id)).select(*key))
+    return rows.join(seen, key, "left_anti")
+
+
+def record_seen(rows: DataFrame, batch_id: int, key: list[str], seen_path: str) -> None:
+    """Record the keys of a micro-batch; a replay overwrites its own partitions."""
+    (rows.select(*key, F.col("__bucket").alias("bucket"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "batch_id").parquet(seen_path))
+
+
+def once_per_key(key: list[str], root: str, process: Callable[[DataFrame, int], None]):
+    """A ``foreachBatch`` handler that passes on only rows whose key is new."""
+    seen_path = f"{root}/{SEEN_KEYS}"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(key).withColumn(
+            "__bucket", F.floor(F.col("block_number") / F.lit(BUCKET_BLOCKS)).cast("bigint")
+        ).persist()
+        try:
+            fresh = unseen_rows(rows, batch_id, key, seen_path)
+            process(fresh.drop("__bucket"), batch_id)
+            record_seen(fresh, batch_id, key, seen_path)
+        finally:
+            rows.unpersist()
+
+    return handle
+
+
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     """Replace the output of one micro-batch (idempotent on replay)."""
     df.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
@@ -137,9 +187,9 @@ def start_event_stream(spark: SparkSession, source_dir: str, root: str, weth: by
     event signature are kept and de-duplicated."""
     raw = _source(spark, source_dir, RAW_LOGS)
     relevant = raw.where(F.col("topic0").isin(*[F.lit(t) for t in events.EVENT_TOPICS]))
-    distinct = relevant.dropDuplicates(["transaction_hash", "log_index"])
-    return _start(distinct, lambda df, bid: process_log_batch(df, bid, root, weth, tables),
-                  checkpoint or f"{root}/_checkpoints/events", "event_tables",
+    handler = once_per_key(["transaction_hash", "log_index"], root,
+                            lambda df, bid: process_log_batch(df, bid, root, weth, tables))
+    return _start(relevant, handler, checkpoint or f"{root}/_checkpoints/events", "event_tables",
                   available_now, processing_time)
 
 
@@ -185,9 +235,10 @@ def start_eoa_stream(spark: SparkSession, source_dir: str, root: str, checkpoint
     ingest rules apply per batch (failed, malformed and repeated rows out)."""
     raw = _source(spark, source_dir, RAW_TRANSACTIONS)
     ok = raw.where(F.col("success") & u256.is_valid_decimal(F.col("value_string")))
-    distinct = ok.dropDuplicates(["transaction_hash"])
-    return _start(distinct, lambda df, bid: process_transaction_batch(df, bid, root),
-                  checkpoint or f"{root}/_checkpoints/eoa", "eoa_states", available_now, processing_time)
+    handler = once_per_key(["transaction_hash"], root,
+                            lambda df, bid: process_transaction_batch(df, bid, root))
+    return _start(ok, handler, checkpoint or f"{root}/_checkpoints/eoa", "eoa_states",
+                  available_now, processing_time)
 
 
 def read_eoa_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -210,10 +261,10 @@ def start_raw_log_ingest(spark: SparkSession, source_dir: str, root: str, raw_tr
     logs of failed transactions are left out."""
     failed = ingest.failed_hashes(raw_transactions)
     raw = _source(spark, source_dir, RAW_LOGS)
-    distinct = raw.dropDuplicates(["transaction_hash", "log_index"])
-    return _start(distinct, lambda df, bid: process_raw_log_batch(df, bid, root, failed),
-                  checkpoint or f"{root}/_checkpoints/raw_logs", "raw_log_ingest", available_now,
-                  processing_time)
+    handler = once_per_key(["transaction_hash", "log_index"], root,
+                            lambda df, bid: process_raw_log_batch(df, bid, root, failed))
+    return _start(raw, handler, checkpoint or f"{root}/_checkpoints/raw_logs", "raw_log_ingest",
+                  available_now, processing_time)
 
 
 def read_logs_table(spark: SparkSession, root: str) -> DataFrame:

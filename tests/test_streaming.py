@@ -61,3 +61,26 @@ def test_raw_log_stream_equals_batch_ingest(spark, data_dir, tmp_path):
     jobs.await_stream(jobs.start_raw_log_ingest(spark, source, root, chain.raw("transactions")))
     want = ingest.ingest_logs(chain.raw("logs"), chain.raw("transactions"))
     assert _rows(jobs.read_logs_table(spark, root)) == _rows(want)
+
+
+def test_seen_keys_make_replays_and_repeats_harmless(spark, tmp_path):
+    from blockframe.functions import evm
+    from blockframe.schemas import RAW_LOGS
+
+    root = str(tmp_path / "tables")
+    token, a, b = bytes.fromhex("11" * 20), bytes.fromhex("aa" * 20), bytes.fromhex("bb" * 20)
+
+    def row(i, block, value):
+        # Made-up transfer log rows for the test.
+        return (block, 1720000000 + block, bytes([i]) * 32, 0, 0, token, evm.TRANSFER,
+                bytes(12) + a, bytes(12) + b, None, value.to_bytes(32, "big"), 1)
+
+    handler = jobs.once_per_key(["transaction_hash", "log_index"], root,
+                                 lambda df, bid: jobs.process_log_batch(df, bid, root, None))
+    first = spark.createDataFrame([row(1, 50_000, 5), row(1, 50_000, 5), row(2, 60_000, 7)], RAW_LOGS)
+    handler(first, 0)
+    handler(first, 0)  # a replay of batch 0
+    later = spark.createDataFrame([row(2, 60_000, 7), row(3, 10, 1)], RAW_LOGS)  # a repeat and a late row
+    handler(later, 1)
+    got = {r["address"]: r["balance"] for r in jobs.read_erc20_balances(spark, root).collect()}
+    assert got == {a: "-13", b: "13"}
