@@ -8,16 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC days, ANSI arithmetic (overflow raises
-# instead of wrapping silently), adaptive execution for skew and partition
-# sizing, and a state store that spills to disk for long-lived streams.
+# instead of wrapping silently) and adaptive execution for skew and
+# partition sizing.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
