@@ -31,7 +31,7 @@ from blockframe.functions import u256
 from blockframe.operators import accounts, amm, balances, events, ingest
 from blockframe.plans.inputs import to_logs
 from blockframe.schemas import RAW_LOGS, RAW_TRANSACTIONS
-from blockframe.session import path_exists
+from blockframe.session import list_dirs, path_exists
 
 PARTIALS_BALANCES = "erc20_balance_partials"
 PARTIALS_V3_STATS = "amm_v3_stats_partials"
@@ -48,6 +48,7 @@ def _source(spark: SparkSession, source_dir: str, schema) -> DataFrame:
 
 
 SEEN_KEYS = "_seen_keys"
+SNAPSHOTS = "_snapshots"  # suffix of the folder holding compacted snapshots
 BUCKET_BLOCKS = 10_000
 
 
@@ -56,17 +57,78 @@ def _seen_schema(rows: DataFrame, key: list[str]) -> StructType:
     return StructType([*fields, StructField("bucket", LongType()), StructField("batch_id", LongType())])
 
 
+def _snapshot(spark: SparkSession, seen_path: str, bucket: int, before: int) -> int | None:
+    """The newest compacted snapshot of a bucket covering only batches < ``before``."""
+    done = [d for d in list_dirs(spark, f"{seen_path}{SNAPSHOTS}/bucket={bucket}") if d.startswith("through=")]
+    done = [int(d.split("=", 1)[1]) for d in done
+            if path_exists(spark, f"{seen_path}{SNAPSHOTS}/bucket={bucket}/{d}/_SUCCESS")]
+    usable = [k for k in done if k < before]
+    return max(usable) if usable else None
+
+
+def _seen_keys(spark: SparkSession, seen_path: str, bucket: int, before: int, schema) -> DataFrame | None:
+    """Keys recorded for one bucket by batches < ``before``: the newest usable
+    snapshot plus the batches after it."""
+    parts = []
+    through = _snapshot(spark, seen_path, bucket, before)
+    if through is not None:
+        snap = f"{seen_path}{SNAPSHOTS}/bucket={bucket}/through={through}"
+        parts.append(spark.read.schema(StructType(schema.fields[:-2])).parquet(snap))
+    if path_exists(spark, f"{seen_path}/bucket={bucket}"):
+        lo = -1 if through is None else through
+        recent = (spark.read.option("basePath", seen_path).schema(schema)
+                  .parquet(f"{seen_path}/bucket={bucket}")
+                  .where((F.col("batch_id") > F.lit(lo)) & (F.col("batch_id") < F.lit(before))))
+        parts.append(recent.select(*[f.name for f in schema.fields[:-2]]))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def unseen_rows(rows: DataFrame, batch_id: int, key: list[str], seen_path: str) -> DataFrame:
     """Rows of a micro-batch (already distinct on ``key``, with a ``__bucket``
     column) whose key no earlier batch recorded under ``seen_path``."""
     spark = rows.sparkSession
+    schema = _seen_schema(rows, key)
     buckets = [r[0] for r in rows.select("__bucket").distinct().collect()]
-    paths = [f"{seen_path}/bucket={b}" for b in buckets if path_exists(spark, f"{seen_path}/bucket={b}")]
-    if not paths:
+    seen = [k for k in (_seen_keys(spark, seen_path, b, batch_id, schema) for b in buckets) if k is not None]
+    if not seen:
         return rows
-    seen = (spark.read.option("basePath", seen_path).schema(_seen_schema(rows, key)).parquet(*paths)
-            .where(F.col("batch_id") < F.lit(batch_id)).select(*key))
-    return rows.join(seen, key, "left_anti")
+    keys = seen[0]
+    for k in seen[1:]:
+        keys = keys.unionByName(k)
+    return rows.join(keys, key, "left_anti")
+
+
+def compact_seen_keys(spark: SparkSession, root: str, through: int) -> list[int]:
+    """Write, per bucket, one snapshot of the keys of batches <= ``through``.
+
+    Run it as maintenance with ``through`` no later than the last batch the
+    stream has completed.  Later batches read the snapshot instead of the
+    many small batch folders it covers; nothing is removed, and an unfinished
+    snapshot (no commit marker) is ignored.  Returns the buckets compacted."""
+    seen_path = f"{root}/{SEEN_KEYS}"
+    done = []
+    for d in list_dirs(spark, seen_path):
+        if not d.startswith("bucket="):
+            continue
+        bucket = int(d.split("=", 1)[1])
+        target = f"{seen_path}{SNAPSHOTS}/bucket={bucket}/through={through}"
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            continue
+        sample = spark.read.parquet(f"{seen_path}/{d}")
+        key = [c for c in sample.columns if c not in ("bucket", "batch_id")]
+        schema = StructType([*[sample.schema[c] for c in key],
+                             StructField("bucket", LongType()), StructField("batch_id", LongType())])
+        keys = _seen_keys(spark, seen_path, bucket, through + 1, schema)
+        if keys is None:
+            continue
+        keys.distinct().write.mode("overwrite").parquet(target)
+        done.append(bucket)
+    return done
 
 
 def record_seen(rows: DataFrame, batch_id: int, key: list[str], seen_path: str) -> None:

@@ -84,3 +84,19 @@ def test_seen_keys_make_replays_and_repeats_harmless(spark, tmp_path):
     handler(later, 1)
     got = {r["address"]: r["balance"] for r in jobs.read_erc20_balances(spark, root).collect()}
     assert got == {a: "-13", b: "13"}
+
+
+def test_compacted_seen_keys_still_drop_repeats(spark, data_dir, tmp_path):
+    chain = ChainInputs(spark, f"{data_dir}/odd")
+    source, root = str(tmp_path / "in"), str(tmp_path / "tables")
+    raw = chain.raw("logs")
+    median = int(raw.approxQuantile("block_number", [0.5], 0.0)[0])
+    raw.where(F.col("block_number") <= median).write.parquet(f"{source}/older")
+    jobs.catch_up(spark, source, root, chain.weth)
+    assert jobs.compact_seen_keys(spark, root, through=0)
+    # Everything again (copies of the older half) plus the newer half.
+    raw.write.parquet(f"{source}/again")
+    jobs.catch_up(spark, source, root, chain.weth)
+    want = balances.erc20_balances(chain.erc20_transfers()).select("contract", "address", "balance")
+    got = jobs.read_erc20_balances(spark, root).select("contract", "address", "balance")
+    assert _rows(got) == _rows(want)
