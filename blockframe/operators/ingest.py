@@ -60,13 +60,22 @@ def with_parsed_value(df: DataFrame) -> DataFrame:
     return u256.parse_decimal(df, "value_string", "value")
 
 
-def ingest_transactions(raw_transactions: DataFrame) -> DataFrame:
-    """Distinct successful transactions with a valid value, value as u256."""
+def ingest_transactions(raw_transactions: DataFrame, keep_input: bool = True) -> DataFrame:
+    """Distinct successful transactions with a valid value, value as u256.
+
+    ``keep_input=False`` leaves out the calldata, which no analysis reads;
+    the remaining narrow columns are then de-duplicated as exact rows with a
+    hash aggregate instead of a keyed sort."""
     ok = raw_transactions.where(F.col("success") & u256.is_valid_decimal(F.col("value_string")))
-    parsed = with_parsed_value(dedup(ok, "transactions"))
+    if keep_input:
+        cols, rows = TRANSACTION_COLS, dedup(ok, "transactions")
+    else:
+        cols = [c for c in TRANSACTION_COLS if c != "input"]
+        rows = exact_distinct(ok.drop("input", "chain_id"))
+    parsed = with_parsed_value(rows)
     return parsed.select(
         *[F.timestamp_seconds("timestamp").alias("timestamp") if c == "timestamp" else F.col(c)
-          for c in TRANSACTION_COLS]
+          for c in cols]
     )
 
 
@@ -107,9 +116,15 @@ def ingest_native_transfers(raw_transfers: DataFrame, raw_blocks: DataFrame,
     return native_transfers_with_blocks(raw_transfers, ingest_blocks(raw_blocks), raw_transactions)
 
 
-def ingest_contracts(raw_contracts: DataFrame) -> DataFrame:
-    """Distinct contract creations with their twelve declared columns."""
-    return dedup(raw_contracts, "contracts").select(*CONTRACT_COLS)
+def ingest_contracts(raw_contracts: DataFrame, keep_code: bool = True) -> DataFrame:
+    """Distinct contract creations with their twelve declared columns.
+
+    ``keep_code=False`` leaves out the init and runtime code bodies (their
+    hashes and sizes stay) and de-duplicates the narrow rows exactly."""
+    if keep_code:
+        return dedup(raw_contracts, "contracts").select(*CONTRACT_COLS)
+    cols = [c for c in CONTRACT_COLS if c not in ("init_code", "code")]
+    return exact_distinct(raw_contracts.select(*cols))
 
 
 def value_quarantine(raw_transactions: DataFrame, raw_transfers: DataFrame) -> DataFrame:

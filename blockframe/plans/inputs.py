@@ -96,10 +96,11 @@ class ChainInputs:
         return ingest_blocks(self.raw("blocks"))
 
     def transactions(self) -> DataFrame:
-        """Distinct successful transactions with a valid value (u256 ``value``)."""
+        """Distinct successful transactions with a valid value (u256 ``value``),
+        without calldata."""
         from blockframe.operators.ingest import ingest_transactions
 
-        return ingest_transactions(self.raw("transactions"))
+        return ingest_transactions(self.raw("transactions"), keep_input=False)
 
     def all_transactions(self) -> DataFrame:
         """Distinct transactions, failed ones included, value text untouched."""
@@ -113,9 +114,10 @@ class ChainInputs:
         )
 
     def contracts(self) -> DataFrame:
+        """Distinct contract creations without code bodies."""
         from blockframe.operators.ingest import ingest_contracts
 
-        return ingest_contracts(self.raw("contracts"))
+        return ingest_contracts(self.raw("contracts"), keep_code=False)
 
 
 def to_logs(raw_logs: DataFrame) -> DataFrame:
