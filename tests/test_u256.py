@@ -2,6 +2,8 @@
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from blockframe.functions import u256
@@ -79,3 +81,17 @@ def test_exact_sum_beyond_256_bits(spark):
     agg = df.agg(*u256.limb_sum_aggs(F.col("v"), "p"))
     got = u256.render_limb_sums(agg, "p", "e", mode="exact").collect()[0]["e"]
     assert got == str(sum(vals))
+
+
+U256 = st.integers(min_value=0, max_value=M - 1)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.sampled_from([-1, 1]), U256), min_size=1, max_size=40))
+def test_grouped_signed_sums_match_python(spark, rows):
+    df = spark.createDataFrame([(g, s, str(v)) for g, s, v in rows], "g int, s int, t string")
+    df = u256.parse_decimal(df, "t", "v")
+    agg = df.groupBy("g").agg(*u256.limb_sum_aggs(F.col("v"), "p", F.col("s").cast("bigint")))
+    exact = {r["g"]: r["e"] for r in u256.render_limb_sums(agg, "p", "e", mode="exact").collect()}
+    for g in exact:
+        assert exact[g] == str(sum(s * v for gg, s, v in rows if gg == g))
