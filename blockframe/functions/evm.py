@@ -34,10 +34,6 @@ def hex_lower(col: Column) -> Column:
     return F.lower(F.hex(col))
 
 
-def hex_upper(col: Column) -> Column:
-    return F.hex(col)
-
-
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

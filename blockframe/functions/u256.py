@@ -36,7 +36,6 @@ N_WORDS = 8
 MODULUS = 1 << 256
 HALF = 1 << 255
 MAX_U256_TEXT = str(MODULUS - 1)
-ZERO32 = bytes(32)
 
 
 # --- bytes ---------------------------------------------------------------

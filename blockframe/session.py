@@ -63,11 +63,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/blockframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side checks on local folders."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
@@ -89,5 +84,5 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 __all__ = [
     "SESSION_SETTINGS", "build_session", "checkpoint_root", "new_work_dir",
-    "local_path", "path_exists", "list_dirs",
+    "path_exists", "list_dirs",
 ]
