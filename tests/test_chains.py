@@ -62,3 +62,37 @@ raw_root = "/x/base"
     assert (eth.out_root, eth.head, eth.margin, groups["ethereum"]) == ("/warehouse/ethereum", 100, 50, ("token",))
     assert eth.transport is not None and base.transport is None
     assert groups["base"] == ("token", "amm", "account")
+
+
+def test_json_rpc_client_batches_and_maps_reverts(monkeypatch):
+    import io
+    import json
+    import urllib.request
+
+    sent = []
+
+    class Reply(io.BytesIO):
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(req, timeout):
+        # Stands in for a node; the replies are made up for the test.
+        body = json.loads(req.data)
+        sent.append(len(body))
+        answers = []
+        for item in body:
+            if item["params"][0]["data"] == "0x313ce567":
+                answers.append({"jsonrpc": "2.0", "id": item["id"], "error": {"code": 3, "message": "revert"}})
+            else:
+                answers.append({"jsonrpc": "2.0", "id": item["id"], "result": "0x" + "00" * 31 + "12"})
+        return Reply(json.dumps(answers).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    client = enrich.JsonRpcTransport("http://node.invalid", chunk=2)
+    reqs = [(bytes(20), enrich.SELECTORS[f]) for f in ("name", "decimals", "symbol")]
+    out = client.call_many(reqs)
+    assert sent == [2, 1]
+    assert out == [bytes(31) + b"\x12", None, bytes(31) + b"\x12"]
