@@ -88,13 +88,16 @@ def is_valid_decimal(text: Column) -> Column:
     fits = (F.length(s) < len(MAX_U256_TEXT)) | (
         (F.length(s) == len(MAX_U256_TEXT)) & (s <= F.lit(MAX_U256_TEXT))
     )
-    return F.coalesce(text.rlike(r"^[0-9]+$") & fits, F.lit(False))
+    return F.coalesce(text.rlike(r"^[0-9]+\z") & fits, F.lit(False))
 
 
 def _parse_one(text):
     if text is None or not text or not text.isascii() or not text.isdigit():
         return None
-    v = int(text)
+    digits = text.lstrip("0")
+    if len(digits) > len(MAX_U256_TEXT):
+        return None
+    v = int(digits or "0")
     return v.to_bytes(32, "big") if v < MODULUS else None
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from blockframe.functions import u256
 from blockframe.functions.evm import ZERO_ADDRESS
-from blockframe.functions.joins import broadcast_if_small
 
 HLL_LG_K = 14  # about 0.8% relative error; small sets are kept exactly
 VALUE_PREFIX = "v"
@@ -152,9 +151,9 @@ def distinct_labels(labels: DataFrame) -> DataFrame:
 def with_labels(activity: DataFrame, labels: DataFrame, entities: DataFrame) -> DataFrame:
     """One row per matching label (or one with NULL label), then one per
     matching entity row (NULL entity when none)."""
-    labelled = activity.join(broadcast_if_small(distinct_labels(labels)), "address", "left")
+    labelled = activity.join((distinct_labels(labels)), "address", "left")
     named = labelled.join(
-        broadcast_if_small(entities.withColumnRenamed("entity_name", "entity")), "entity_id", "left"
+        (entities.withColumnRenamed("entity_name", "entity")), "entity_id", "left"
     )
     return named.drop("entity_id")
 
@@ -197,7 +196,7 @@ def entity_activity(transactions: DataFrame, labels: DataFrame, entities: DataFr
     """Transactions sent and received per labelled entity.
 
     A transaction counts once per entity even when several labels match."""
-    members = broadcast_if_small(
+    members = (
         labels.where(F.col("entity_id").isNotNull()).select("address", "entity_id").distinct()
     )
     sent = transactions.join(

@@ -108,11 +108,15 @@ def amm_v3_pools(keys: DataFrame, calls: DataFrame) -> DataFrame:
 # --- fetching call results from a node ------------------------------------
 
 
+REVERTED = 3  # JSON-RPC error code of a reverted call
+
+
 class JsonRpcTransport:
     """Zero-argument ``eth_call`` over JSON-RPC HTTP, one batch request per chunk.
 
     Picklable: it holds only the URL and timeouts.  A reverted call gives
-    ``None``; a transport error raises so the task fails and is retried."""
+    ``None``; any other error or a missing answer raises, so the task fails
+    and is retried instead of storing an unknown result as final."""
 
     def __init__(self, url: str, timeout: float = 30.0, chunk: int = 100):
         self.url = url
@@ -136,9 +140,14 @@ class JsonRpcTransport:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 answers = {a["id"]: a for a in json.loads(resp.read())}
             for i in range(len(part)):
-                a = answers.get(i, {})
-                res = a.get("result")
-                out.append(bytes.fromhex(res[2:]) if isinstance(res, str) and "error" not in a else None)
+                answer = answers.get(i, {"error": {"message": "no answer"}})
+                error = answer.get("error")
+                if error is None:
+                    out.append(bytes.fromhex(answer["result"][2:]))
+                elif error.get("code") == REVERTED or "revert" in str(error.get("message")).lower():
+                    out.append(None)
+                else:
+                    raise RuntimeError(f"node failed to answer a call: {error}")
         return out
 
 

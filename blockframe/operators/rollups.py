@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockframe.operators import accounts, amm, balances
-from blockframe.session import path_exists
+from blockframe.session import list_dirs, path_exists
 
 ROLLUPS = {
     # name: (partial builder, merge, finish)
@@ -44,15 +44,15 @@ def merge(partials: DataFrame, rollup: str) -> DataFrame:
 
 def backfill_in_ranges(spark: SparkSession, df: DataFrame, rollup: str, path: str,
                        lo: int, hi: int, step: int) -> list[tuple[int, int]]:
-    """Append partial rows of every ``step``-block chunk of ``[lo, hi]`` to
-    ``path``, one folder per chunk; chunks already committed are skipped.
+    """Append partial rows of ``[lo, hi]`` to ``path`` in chunks of ``step`` blocks,
+    one folder per chunk, going on after the last chunk committed there.
     Returns the chunks written in this call."""
     written = []
-    for start in range(lo, hi + 1, step):
+    done = [d for d in list_dirs(spark, path) if path_exists(spark, f"{path}/{d}/_SUCCESS")]
+    after = max([lo, *(int(d.rpartition("_")[2]) + 1 for d in done)])
+    for start in range(after, hi + 1, step):
         end = min(start + step - 1, hi)
         folder = f"{path}/blocks_{start:012d}_{end:012d}"
-        if path_exists(spark, f"{folder}/_SUCCESS"):
-            continue
         backfill_range(df, rollup, start, end).write.mode("overwrite").parquet(folder)
         written.append((start, end))
     return written

@@ -24,12 +24,18 @@ from blockframe.plans import ingest as ingest_plans
 from blockframe.plans.accounts import end_of_data_day
 from blockframe.plans.inputs import ChainInputs
 from blockframe.plans.storage import read_table, refresh_table
-from blockframe.session import new_work_dir, path_exists
+from blockframe.session import list_dirs, new_work_dir, path_exists
 from blockframe.sources.raw import raw_path
 from blockframe.streaming import jobs
 
 GROUPS = ("token", "amm", "account")
 
+# Tables that each group derives from logs.
+LOG_TABLES = {
+    "token": ("erc20_transfers", "erc721_transfers", "erc1155_transfers", jobs.PARTIALS_BALANCES),
+    "amm": ("amm_v2_pools", "amm_v2_swaps", "amm_v3_swaps", jobs.PARTIALS_V3_STATS),
+}
+
 RUN_REPORT = StructType([
     StructField("chain", StringType()), StructField("step", StringType()),
     StructField("from_block", LongType()), StructField("to_block", LongType()),
@@ -67,6 +73,12 @@ def _weth(spark: SparkSession, cfg: ChainConfig) -> bytes | None:
     return cfg.weth
 
 
+def loaded_ranges(spark: SparkSession, table: str) -> list[tuple[int, int, str]]:
+    """First and last block and folder of each range that a table has loaded."""
+    names = [d for d in list_dirs(spark, table) if d.startswith("blocks_") and path_exists(spark, f"{table}/{d}/_SUCCESS")]
+    return [(*map(int, d.split("_")[1:3]), f"{table}/{d}") for d in names]
+
+
 def run_chain(spark: SparkSession, cfg: ChainConfig, groups=GROUPS) -> list[tuple]:
     unknown = set(groups) - set(GROUPS)
     if unknown:
@@ -74,20 +86,20 @@ def run_chain(spark: SparkSession, cfg: ChainConfig, groups=GROUPS) -> list[tupl
     report = []
     raw_out, derived = f"{cfg.out_root}/raw", f"{cfg.out_root}/derived"
     loads = ingest_plans.raw_incremental_load(spark, cfg.raw_root, raw_out, cfg.head, cfg.margin).collect()
-    ranges = {}
     for r in loads:
         report.append((cfg.name, f"load:{r['dataset']}", r["from_block"], r["to_block"], r["rows_loaded"]))
-        if r["from_block"] is not None:
-            ranges[r["dataset"]] = (r["from_block"], r["to_block"])
     weth = _weth(spark, cfg)
-    if ("token" in groups or "amm" in groups) and "logs" in ranges:
-        lo, hi = ranges["logs"]
-        new_logs = spark.read.parquet(f"{raw_out}/logs/blocks_{lo:012d}_{hi:012d}")
-        # The loaded logs carry UTC timestamps already; the batch handler
-        # expects raw epoch seconds, as files arriving in a stream do.
-        as_raw = new_logs.withColumn("timestamp", F.unix_seconds("timestamp"))
-        jobs.process_log_batch(as_raw, lo, derived, weth)
-        report.append((cfg.name, "derive:events", lo, hi, None))
+    # Every loaded range goes into every chosen table that lacks it, whenever
+    # it was loaded, so a group added later and a run cut short both catch up.
+    tables = [t for g in groups for t in LOG_TABLES.get(g, ())]
+    for lo, hi, folder in loaded_ranges(spark, f"{raw_out}/logs"):
+        lacking = tuple(t for t in tables if not path_exists(spark, f"{derived}/{t}/batch_id={lo}/_SUCCESS"))
+        if lacking:
+            # The loaded logs carry UTC timestamps already; the batch handler
+            # expects raw epoch seconds, as files arriving in a stream do.
+            as_raw = spark.read.parquet(folder).withColumn("timestamp", F.unix_seconds("timestamp"))
+            jobs.process_log_batch(as_raw, lo, derived, weth, lacking)
+            report.append((cfg.name, "derive:events", lo, hi, None))
     stored_calls = ChainInputs(spark, cfg.raw_root).lookup("contract_calls")
 
     def meta_job(table, seen, key, functions, build):
@@ -114,12 +126,12 @@ def run_chain(spark: SparkSession, cfg: ChainConfig, groups=GROUPS) -> list[tupl
     if "amm" in groups:
         meta_job("amm_v3_pools", jobs.read_event_table(spark, derived, "amm_v3_swaps", weth), "pool",
                  enrich.POOL_FUNCTIONS, enrich.amm_v3_pools)
-    if "account" in groups and "transactions" in ranges:
-        lo, hi = ranges["transactions"]
-        tx = spark.read.parquet(f"{raw_out}/transactions/blocks_{lo:012d}_{hi:012d}")
-        jobs.write_batch(accounts.eoa_partial_states(tx), f"{derived}/{jobs.PARTIALS_EOA}", lo)
-        report.append((cfg.name, "derive:active_eoa_summary", lo, hi, None))
     if "account" in groups:
+        for lo, hi, folder in loaded_ranges(spark, f"{raw_out}/transactions"):
+            if not path_exists(spark, f"{derived}/{jobs.PARTIALS_EOA}/batch_id={lo}/_SUCCESS"):
+                states = accounts.eoa_partial_states(spark.read.parquet(folder))
+                jobs.write_batch(states, f"{derived}/{jobs.PARTIALS_EOA}", lo)
+                report.append((cfg.name, "derive:active_eoa_summary", lo, hi, None))
         all_tx = ingest_plans.read_loaded(spark, f"{raw_out}/transactions")
         if all_tx is not None:
             meta = read_table(spark, f"{derived}/erc20_meta")

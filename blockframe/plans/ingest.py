@@ -85,14 +85,17 @@ def load_range(spark: SparkSession, raw_root: str, target_root: str, dataset: st
 
 def raw_incremental_load(spark: SparkSession, raw_root: str, target_root: str | None = None,
                          head: int | None = None, margin: int = 100) -> DataFrame:
-    """Load the next reorg-safe range of all five datasets, blocks first.
+    """Load the next reorg-safe range of all datasets in the folder, blocks first.
 
     ``head`` is the chain's latest block.  Without it the extracts are taken
-    as final and everything extracted is eligible.  Returns one report row
-    per dataset; a failed load raises."""
+    as final and everything extracted is eligible.  Datasets that were not
+    extracted are left out.  Returns one report row for each other dataset; a
+    failed load raises."""
     target_root = target_root or new_work_dir(spark, "raw_load")
     report = []
     for dataset in LOAD_ORDER:
+        if not path_exists(spark, raw_path(raw_root, dataset)):
+            continue
         loaded = read_loaded(spark, f"{target_root}/{dataset}")
         if loaded is None:
             loaded = spark.createDataFrame([], "block_number bigint")

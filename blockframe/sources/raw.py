@@ -71,11 +71,13 @@ WRAPPED_NATIVE_LABEL = "Wrapped Native Token"
 def wrapped_native_token(labels: DataFrame) -> bytes | None:
     """The address labelled exactly 'Wrapped Native Token', if any.
 
-    The label table is a small lookup; at most two candidate rows are read."""
+    More than one such address is an error: events of the others would be lost."""
     rows = (
         labels.where(F.col("label") == WRAPPED_NATIVE_LABEL)
-        .select("address").distinct().orderBy("address").limit(2).collect()
+        .select("address").distinct().limit(2).collect()
     )
     if not rows:
         return None
+    if len(rows) > 1:
+        raise ValueError(f"more than one address is labelled {WRAPPED_NATIVE_LABEL!r}")
     return bytes(rows[0]["address"])

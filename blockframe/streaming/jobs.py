@@ -1,21 +1,17 @@
 """Structured Streaming jobs that keep event tables and rollups current.
 
 Raw files arrive in a folder; a file stream reads them with the declared
-schema.  Copies of an extracted row (same key) are dropped against a table of
-keys already seen, kept next to the targets and partitioned by block bucket
-and batch: each micro-batch reads only the buckets its rows fall in, and only
-the keys of earlier batches.  There is no watermark, so a late row of an old
-block always counts, and a repeat arriving in a later batch never counts
-twice; the seen keys live in files, not in executor state.
-
-Each micro-batch is handled in ``foreachBatch``: the batch is decoded once
-(persisted), every target table gets the batch's rows in its own
-``batch_id=N`` folder, written in overwrite mode, so a batch replayed after
-a failure replaces its own output instead of adding to it.  Rollups
-(balances, daily pool stats, sender states) are written as partial rows per
-batch and merged when read, cascading from events to rollups inside the same
-batch.  Checkpoints record progress, so a stopped job resumes with the
-files it has not processed.
+schema.  Spark drops copies of an extracted row (same key) with state of its own in each
+stream, kept in RocksDB and under the stream's checkpoint.  There is no
+watermark, so a late row of an old block always counts and a repeat never
+counts twice; the state grows with the number of keys.
+
+Every target table gets the rows of a micro-batch in its own ``batch_id=N``
+folder, written in overwrite mode, so a batch replayed after a failure replaces
+its own output instead of adding to it.  Rollups (balances, daily pool
+stats, sender states) are written as partial rows per batch and merged when
+read.  Checkpoints record progress, so a stopped job resumes with the
+files it has not processed.  A table is written by one stream only.
 """
 
 from __future__ import annotations
@@ -31,134 +27,30 @@ from blockframe.functions import u256
 from blockframe.operators import accounts, amm, balances, events, ingest
 from blockframe.plans.inputs import to_logs
 from blockframe.schemas import RAW_LOGS, RAW_TRANSACTIONS
-from blockframe.session import list_dirs, path_exists
+from blockframe.session import path_exists
 
 PARTIALS_BALANCES = "erc20_balance_partials"
 PARTIALS_V3_STATS = "amm_v3_stats_partials"
 PARTIALS_EOA = "eoa_state_partials"
 LOGS_TABLE = "logs"
 
+FILES_PER_TRIGGER = 1000  # a long history is worked off in batches
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _source(spark: SparkSession, source_dir: str, schema) -> DataFrame:
     # New files anywhere under the folder are picked up on later triggers.
     return (spark.readStream.schema(schema)
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
+            .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
             .parquet(source_dir))
 
 
-SEEN_KEYS = "_seen_keys"
-SNAPSHOTS = "_snapshots"  # suffix of the folder holding compacted snapshots
-BUCKET_BLOCKS = 10_000
-
-
-def _seen_schema(rows: DataFrame, key: list[str]) -> StructType:
-    fields = [rows.schema[k] for k in key]
-    return StructType([*fields, StructField("bucket", LongType()), StructField("batch_id", LongType())])
-
-
-def _snapshot(spark: SparkSession, seen_path: str, bucket: int, before: int) -> int | None:
-    """The newest compacted snapshot of a bucket covering only batches < ``before``."""
-    done = [d for d in list_dirs(spark, f"{seen_path}{SNAPSHOTS}/bucket={bucket}") if d.startswith("through=")]
-    done = [int(d.split("=", 1)[1]) for d in done
-            if path_exists(spark, f"{seen_path}{SNAPSHOTS}/bucket={bucket}/{d}/_SUCCESS")]
-    usable = [k for k in done if k < before]
-    return max(usable) if usable else None
-
-
-def _seen_keys(spark: SparkSession, seen_path: str, bucket: int, before: int, schema) -> DataFrame | None:
-    """Keys recorded for one bucket by batches < ``before``: the newest usable
-    snapshot plus the batches after it."""
-    parts = []
-    through = _snapshot(spark, seen_path, bucket, before)
-    if through is not None:
-        snap = f"{seen_path}{SNAPSHOTS}/bucket={bucket}/through={through}"
-        parts.append(spark.read.schema(StructType(schema.fields[:-2])).parquet(snap))
-    if path_exists(spark, f"{seen_path}/bucket={bucket}"):
-        lo = -1 if through is None else through
-        recent = (spark.read.option("basePath", seen_path).schema(schema)
-                  .parquet(f"{seen_path}/bucket={bucket}")
-                  .where((F.col("batch_id") > F.lit(lo)) & (F.col("batch_id") < F.lit(before))))
-        parts.append(recent.select(*[f.name for f in schema.fields[:-2]]))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def unseen_rows(rows: DataFrame, batch_id: int, key: list[str], seen_path: str) -> DataFrame:
-    """Rows of a micro-batch (already distinct on ``key``, with a ``__bucket``
-    column) whose key no earlier batch recorded under ``seen_path``."""
-    spark = rows.sparkSession
-    schema = _seen_schema(rows, key)
-    buckets = [r[0] for r in rows.select("__bucket").distinct().collect()]
-    seen = [k for k in (_seen_keys(spark, seen_path, b, batch_id, schema) for b in buckets) if k is not None]
-    if not seen:
-        return rows
-    keys = seen[0]
-    for k in seen[1:]:
-        keys = keys.unionByName(k)
-    return rows.join(keys, key, "left_anti")
-
-
-def compact_seen_keys(spark: SparkSession, root: str, through: int) -> list[int]:
-    """Write, per bucket, one snapshot of the keys of batches <= ``through``.
-
-    Run it as maintenance with ``through`` no later than the last batch the
-    stream has completed.  Later batches read the snapshot instead of the
-    many small batch folders it covers; nothing is removed, and an unfinished
-    snapshot (no commit marker) is ignored.  Returns the buckets compacted."""
-    seen_path = f"{root}/{SEEN_KEYS}"
-    done = []
-    for d in list_dirs(spark, seen_path):
-        if not d.startswith("bucket="):
-            continue
-        bucket = int(d.split("=", 1)[1])
-        target = f"{seen_path}{SNAPSHOTS}/bucket={bucket}/through={through}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            continue
-        sample = spark.read.parquet(f"{seen_path}/{d}")
-        key = [c for c in sample.columns if c not in ("bucket", "batch_id")]
-        schema = StructType([*[sample.schema[c] for c in key],
-                             StructField("bucket", LongType()), StructField("batch_id", LongType())])
-        keys = _seen_keys(spark, seen_path, bucket, through + 1, schema)
-        if keys is None:
-            continue
-        keys.distinct().write.mode("overwrite").parquet(target)
-        done.append(bucket)
-    return done
-
-
-def record_seen(rows: DataFrame, batch_id: int, key: list[str], seen_path: str) -> None:
-    """Record the keys of a micro-batch; a replay overwrites its own partitions."""
-    (rows.select(*key, F.col("__bucket").alias("bucket"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "batch_id").parquet(seen_path))
-
-
-def once_per_key(key: list[str], root: str, process: Callable[[DataFrame, int], None]):
-    """A ``foreachBatch`` handler that passes on only rows whose key is new."""
-    seen_path = f"{root}/{SEEN_KEYS}"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(key).withColumn(
-            "__bucket", F.floor(F.col("block_number") / F.lit(BUCKET_BLOCKS)).cast("bigint")
-        ).persist()
-        try:
-            fresh = unseen_rows(rows, batch_id, key, seen_path)
-            process(fresh.drop("__bucket"), batch_id)
-            record_seen(fresh, batch_id, key, seen_path)
-        finally:
-            rows.unpersist()
-
-    return handle
-
-
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     """Replace the output of one micro-batch (idempotent on replay)."""
-    df.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+    df.hint("rebalance").write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, table_path: str, schema) -> DataFrame:
@@ -186,7 +78,13 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 # --- event tables and token/pool rollups -----------------------------------
@@ -201,42 +99,22 @@ def event_schemas(spark: SparkSession, weth: bytes | None) -> dict:
     return out
 
 
-ROWS_PER_FILE = 2_000_000
-
-
-def _sized(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Persist a micro-batch and merge its partitions to about one per
-    ``ROWS_PER_FILE`` rows, so each target gets few, well-sized files."""
-    cached = df.persist()
-    rows = cached.count()
-    parts = max(1, min(cached.rdd.getNumPartitions(), -(-rows // ROWS_PER_FILE)))
-    return cached, cached.coalesce(parts)
-
-
-# Rollups and the event table each one is derived from.
-ROLLUP_SOURCES = {PARTIALS_BALANCES: "erc20_transfers", PARTIALS_V3_STATS: "amm_v3_swaps"}
-ALL_LOG_TABLES = (*events.EVENT_TABLES, *ROLLUP_SOURCES)
+ALL_LOG_TABLES = (*events.EVENT_TABLES, PARTIALS_BALANCES, PARTIALS_V3_STATS)
 
 
 def process_log_batch(batch: DataFrame, batch_id: int, root: str, weth: bytes | None,
                       tables: tuple[str, ...] = ALL_LOG_TABLES) -> None:
     """Decode one micro-batch of distinct logs into the chosen event tables
-    and partial rollups; a rollup also keeps the event table it comes from."""
-    wanted = set(tables) | {ROLLUP_SOURCES[t] for t in tables if t in ROLLUP_SOURCES}
-    cached, logs = _sized(to_logs(batch))
+    and partial rollups."""
+    logs = to_logs(batch).persist()
     try:
         decoded = events.decode_all(logs, weth)
-        for name, df in decoded.items():
-            if name in wanted:
-                write_batch(df, f"{root}/{name}", batch_id)
-        if PARTIALS_BALANCES in wanted:
-            write_batch(balances.balance_partials(decoded["erc20_transfers"]),
-                        f"{root}/{PARTIALS_BALANCES}", batch_id)
-        if PARTIALS_V3_STATS in wanted:
-            write_batch(amm.amm_v3_stats_partials(decoded["amm_v3_swaps"]),
-                        f"{root}/{PARTIALS_V3_STATS}", batch_id)
+        decoded[PARTIALS_BALANCES] = balances.balance_partials(decoded["erc20_transfers"])
+        decoded[PARTIALS_V3_STATS] = amm.amm_v3_stats_partials(decoded["amm_v3_swaps"])
+        for name in tables:
+            write_batch(decoded[name], f"{root}/{name}", batch_id)
     finally:
-        cached.unpersist()
+        logs.unpersist()
 
 
 def start_event_stream(spark: SparkSession, source_dir: str, root: str, weth: bytes | None,
@@ -249,10 +127,10 @@ def start_event_stream(spark: SparkSession, source_dir: str, root: str, weth: by
     event signature are kept and de-duplicated."""
     raw = _source(spark, source_dir, RAW_LOGS)
     relevant = raw.where(F.col("topic0").isin(*[F.lit(t) for t in events.EVENT_TOPICS]))
-    handler = once_per_key(["transaction_hash", "log_index"], root,
-                            lambda df, bid: process_log_batch(df, bid, root, weth, tables))
-    return _start(relevant, handler, checkpoint or f"{root}/_checkpoints/events", "event_tables",
-                  available_now, processing_time)
+    name = "events" if tables == ALL_LOG_TABLES else "-".join(sorted(tables))
+    return _start(relevant.dropDuplicates(["transaction_hash", "log_index"]),
+                  lambda df, bid: process_log_batch(df, bid, root, weth, tables),
+                  checkpoint or f"{root}/_checkpoints/{name}", name, available_now, processing_time)
 
 
 def run_event_stream(spark: SparkSession, source_dir: str, root: str, weth: bytes | None,
@@ -297,9 +175,8 @@ def start_eoa_stream(spark: SparkSession, source_dir: str, root: str, checkpoint
     ingest rules apply per batch (failed, malformed and repeated rows out)."""
     raw = _source(spark, source_dir, RAW_TRANSACTIONS)
     ok = raw.where(F.col("success") & u256.is_valid_decimal(F.col("value_string")))
-    handler = once_per_key(["transaction_hash"], root,
-                            lambda df, bid: process_transaction_batch(df, bid, root))
-    return _start(ok, handler, checkpoint or f"{root}/_checkpoints/eoa", "eoa_states",
+    return _start(ok.dropDuplicates(["transaction_hash"]),
+                  lambda df, bid: process_transaction_batch(df, bid, root), checkpoint or f"{root}/_checkpoints/eoa", "eoa_states",
                   available_now, processing_time)
 
 
@@ -311,7 +188,9 @@ def read_eoa_summary(spark: SparkSession, root: str) -> DataFrame:
 # --- raw log ingest -------------------------------------------------------
 
 
-def process_raw_log_batch(batch: DataFrame, batch_id: int, root: str, failed: DataFrame) -> None:
+def process_raw_log_batch(batch: DataFrame, batch_id: int, root: str, transactions: DataFrame) -> None:
+    """Store logs whose transaction has not failed, by the transactions known when the batch runs."""
+    failed = ingest.failed_hashes(transactions)
     logs = to_logs(batch).join(failed, "transaction_hash", "left_anti").select(*ingest.LOG_COLS)
     write_batch(logs, f"{root}/{LOGS_TABLE}", batch_id)
 
@@ -321,11 +200,10 @@ def start_raw_log_ingest(spark: SparkSession, source_dir: str, root: str, raw_tr
                          processing_time: str | None = None) -> StreamingQuery:
     """Append arriving raw log files to the logs table, exactly once per log;
     logs of failed transactions are left out."""
-    failed = ingest.failed_hashes(raw_transactions)
     raw = _source(spark, source_dir, RAW_LOGS)
-    handler = once_per_key(["transaction_hash", "log_index"], root,
-                            lambda df, bid: process_raw_log_batch(df, bid, root, failed))
-    return _start(raw, handler, checkpoint or f"{root}/_checkpoints/raw_logs", "raw_log_ingest",
+    return _start(raw.dropDuplicates(["transaction_hash", "log_index"]),
+                  lambda df, bid: process_raw_log_batch(df, bid, root, raw_transactions),
+                  checkpoint or f"{root}/_checkpoints/raw_logs", "raw_log_ingest",
                   available_now, processing_time)
 
 
@@ -334,12 +212,16 @@ def read_logs_table(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{root}/{LOGS_TABLE}", schema)
 
 
-def catch_up(spark: SparkSession, source_dir: str, root: str, weth: bytes | None) -> int:
+def catch_up(spark: SparkSession, source_dir: str, root: str, weth: bytes | None,
+             tables: tuple[str, ...] = ALL_LOG_TABLES) -> int:
     """Bring the derived token tables up to date with the raw files.
 
-    The first run backfills everything present; later runs handle only files
-    that arrived since (the checkpoint remembers the rest).  Tables are only
-    ever written by the stream, so no table can exist without its upkeep.
+    Each table has a stream and a checkpoint of its own: its first run
+    backfills everything present, later ones handle only files that arrived
+    since, and a table asked for later gets its whole history.
     Returns the number of micro-batches run."""
-    query = run_event_stream(spark, source_dir, root, weth)
-    return len([p for p in query.recentProgress if p["numInputRows"] > 0])
+    batches = 0
+    for table in tables:
+        query = run_event_stream(spark, source_dir, root, weth, tables=(table,))
+        batches += len([p for p in query.recentProgress if p["numInputRows"] > 0])
+    return batches

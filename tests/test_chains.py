@@ -1,5 +1,7 @@
 """Multi-chain runs with a stand-in node for view calls."""
 
+import pytest
+
 from blockframe.operators import enrich
 from blockframe.plans import chains
 from blockframe.session import new_work_dir
@@ -40,6 +42,22 @@ def test_two_chains_and_an_unreachable_one(spark, data_dir):
     assert all((r["rows"] or 0) == 0 for r in second if not r["step"].startswith("refresh"))
 
 
+def test_a_group_added_later_gets_its_history_from_few_datasets(spark, data_dir):
+    out = new_work_dir(spark, "chains-late")
+    raw = f"{out}/raw-three"
+    for name in ("blocks", "transactions", "logs"):
+        spark.read.parquet(f"{data_dir}/sf0.001/raw_{name}.parquet").write.parquet(f"{raw}/raw_{name}.parquet")
+    cfg = chains.ChainConfig("alpha", raw, f"{out}/alpha")
+    chains.run_chains(spark, [cfg], groups=("amm",))
+    assert not chains.path_exists(spark, f"{out}/alpha/derived/erc20_transfers")
+    chains.run_chains(spark, [cfg], groups=("token",))
+    late = chains.jobs.read_erc20_balances(spark, f"{out}/alpha/derived")
+    whole = chains.ChainConfig("alpha", raw, f"{out}/whole")
+    chains.run_chains(spark, [whole])
+    once = chains.jobs.read_erc20_balances(spark, f"{out}/whole/derived")
+    assert late.count() > 0 and late.exceptAll(once).count() == once.exceptAll(late).count() == 0
+
+
 def test_launcher_config():
     from blockframe.plans.launcher import load_config
 
@@ -91,8 +109,13 @@ def test_json_rpc_client_batches_and_maps_reverts(monkeypatch):
         return Reply(json.dumps(answers).encode())
 
     monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    limited = json.dumps([{"id": 0, "error": {"code": -32005, "message": "limit exceeded"}}]).encode()
     client = enrich.JsonRpcTransport("http://node.invalid", chunk=2)
     reqs = [(bytes(20), enrich.SELECTORS[f]) for f in ("name", "decimals", "symbol")]
     out = client.call_many(reqs)
     assert sent == [2, 1]
     assert out == [bytes(31) + b"\x12", None, bytes(31) + b"\x12"]
+    for reply in (limited, b"[]"):  # a busy node and a missing answer are no reverts
+        monkeypatch.setattr(urllib.request, "urlopen", lambda req, timeout, reply=reply: Reply(reply))
+        with pytest.raises(RuntimeError, match="node failed"):
+            client.call_many(reqs[:1])

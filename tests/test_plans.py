@@ -5,7 +5,6 @@ import re
 
 from pyspark.sql import functions as F
 
-from blockframe.functions.joins import broadcast_if_small
 from blockframe.operators import accounts, balances, chain as chain_ops, events
 from blockframe.plans.inputs import ChainInputs
 
@@ -43,18 +42,6 @@ def test_top_k_is_cut_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
-def test_lookups_broadcast_only_under_the_bound(spark, data_dir):
-    chain = ChainInputs(spark, f"{data_dir}/sf0.01")
-    labels = chain.lookup("address_labels")
-    as_of = dt.datetime(2024, 7, 31, tzinfo=dt.timezone.utc)
-    activity = accounts.destination_activity(accounts.trailing_days(chain.transactions(), 7, as_of))
-    plan = _plan(activity.join(broadcast_if_small(labels), "address", "left"))
-    assert "BroadcastHashJoin" in plan
-    big = broadcast_if_small(labels, max_rows=10)
-    plan = _plan(activity.join(big.hint("shuffle_merge"), "address", "left"))
-    assert "SortMergeJoin" in plan
-
-
 def test_distinct_senders_count_in_two_steps(spark, data_dir):
     chain = ChainInputs(spark, f"{data_dir}/sf0.01")
     plan = _plan(accounts.destination_activity(chain.transactions()))

@@ -21,10 +21,13 @@ def test_event_stream_catches_up_and_resumes(spark, data_dir, tmp_path):
     chain = ChainInputs(spark, f"{data_dir}/odd")
     source, root = str(tmp_path / "in"), str(tmp_path / "tables")
     publish_newer = _split_write(chain.raw("logs"), source)
-    jobs.catch_up(spark, source, root, chain.weth)
+    tables = (jobs.PARTIALS_BALANCES, "erc20_transfers")
+    jobs.catch_up(spark, source, root, chain.weth, tables)
     publish_newer()
-    assert jobs.catch_up(spark, source, root, chain.weth) >= 1
-    assert jobs.catch_up(spark, source, root, chain.weth) == 0
+    assert jobs.catch_up(spark, source, root, chain.weth, tables) >= 1
+    assert jobs.catch_up(spark, source, root, chain.weth, tables) == 0
+    # A table asked for only now still gets its whole history.
+    jobs.catch_up(spark, source, root, chain.weth, (jobs.PARTIALS_V3_STATS,))
     transfers = chain.erc20_transfers()
     want = balances.erc20_balances(transfers).select("contract", "address", "balance")
     got = jobs.read_erc20_balances(spark, root).select("contract", "address", "balance")
@@ -63,40 +66,18 @@ def test_raw_log_stream_equals_batch_ingest(spark, data_dir, tmp_path):
     assert _rows(jobs.read_logs_table(spark, root)) == _rows(want)
 
 
-def test_seen_keys_make_replays_and_repeats_harmless(spark, tmp_path):
-    from blockframe.functions import evm
-    from blockframe.schemas import RAW_LOGS
-
-    root = str(tmp_path / "tables")
-    token, a, b = bytes.fromhex("11" * 20), bytes.fromhex("aa" * 20), bytes.fromhex("bb" * 20)
-
-    def row(i, block, value):
-        # Made-up transfer log rows for the test.
-        return (block, 1720000000 + block, bytes([i]) * 32, 0, 0, token, evm.TRANSFER,
-                bytes(12) + a, bytes(12) + b, None, value.to_bytes(32, "big"), 1)
-
-    handler = jobs.once_per_key(["transaction_hash", "log_index"], root,
-                                 lambda df, bid: jobs.process_log_batch(df, bid, root, None))
-    first = spark.createDataFrame([row(1, 50_000, 5), row(1, 50_000, 5), row(2, 60_000, 7)], RAW_LOGS)
-    handler(first, 0)
-    handler(first, 0)  # a replay of batch 0
-    later = spark.createDataFrame([row(2, 60_000, 7), row(3, 10, 1)], RAW_LOGS)  # a repeat and a late row
-    handler(later, 1)
-    got = {r["address"]: r["balance"] for r in jobs.read_erc20_balances(spark, root).collect()}
-    assert got == {a: "-13", b: "13"}
-
+def test_streams_share_a_root_and_drop_repeats(spark, data_dir, tmp_path):
+    from blockframe.operators import ingest
 
-def test_compacted_seen_keys_still_drop_repeats(spark, data_dir, tmp_path):
     chain = ChainInputs(spark, f"{data_dir}/odd")
     source, root = str(tmp_path / "in"), str(tmp_path / "tables")
-    raw = chain.raw("logs")
-    median = int(raw.approxQuantile("block_number", [0.5], 0.0)[0])
-    raw.where(F.col("block_number") <= median).write.parquet(f"{source}/older")
-    jobs.catch_up(spark, source, root, chain.weth)
-    assert jobs.compact_seen_keys(spark, root, through=0)
-    # Everything again (copies of the older half) plus the newer half.
-    raw.write.parquet(f"{source}/again")
-    jobs.catch_up(spark, source, root, chain.weth)
+    _split_write(chain.raw("logs"), source)
+    balances_only = (jobs.PARTIALS_BALANCES,)
+    jobs.catch_up(spark, source, root, chain.weth, balances_only)
+    chain.raw("logs").write.parquet(f"{source}/again")  # copies of the older half and the newer half
+    jobs.catch_up(spark, source, root, chain.weth, balances_only)
+    jobs.await_stream(jobs.start_raw_log_ingest(spark, source, root, chain.raw("transactions")))
     want = balances.erc20_balances(chain.erc20_transfers()).select("contract", "address", "balance")
-    got = jobs.read_erc20_balances(spark, root).select("contract", "address", "balance")
-    assert _rows(got) == _rows(want)
+    assert _rows(jobs.read_erc20_balances(spark, root).select("contract", "address", "balance")) == _rows(want)
+    want = ingest.ingest_logs(chain.raw("logs"), chain.raw("transactions"))
+    assert _rows(jobs.read_logs_table(spark, root)) == _rows(want)

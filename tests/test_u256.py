@@ -95,3 +95,12 @@ def test_grouped_signed_sums_match_python(spark, rows):
     exact = {r["g"]: r["e"] for r in u256.render_limb_sums(agg, "p", "e", mode="exact").collect()}
     for g in exact:
         assert exact[g] == str(sum(s * v for gg, s, v in rows if gg == g))
+
+
+def test_trailing_newline_is_malformed_and_long_zeros_are_not(spark):
+    # Made-up value texts for the test.
+    texts = ["123\n", "0" * 5000 + "7", "12"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = u256.parse_decimal(df, "t", "v").select("t", "v", u256.is_valid_decimal(df["t"]).alias("ok")).collect()
+    assert {r["t"]: (r["ok"], r["v"] and int.from_bytes(r["v"], "big")) for r in rows} == {
+        texts[0]: (False, None), texts[1]: (True, 7), texts[2]: (True, 12)}
