@@ -75,7 +75,8 @@ def _later_windows(docs: DataFrame, key: str, window: int) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
-            order = batch.select([key, "_key"]).to_pandas().sort_values([key, "_key"], na_position="first").index
+            order = (batch.select([key, "_key"]).to_pandas().drop_duplicates()
+                     .sort_values([key, "_key"], na_position="first").index)
             batch = batch.take(pa.array(order))
             ones, twos, at = ([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)])
             for body, anchors in zip(texts(batch, "_text"), batch.column("_at"), strict=True):
@@ -97,7 +98,8 @@ def _later_windows(docs: DataFrame, key: str, window: int) -> DataFrame:
     kind = dict(docs.dtypes)[key]
     rows = docs.select(key, "_key", "_text", "_at").mapInArrow(
         windows, f"one long, two long, `{key}` {kind}, _key long, _start int, later boolean")
-    earliest = F.row_number().over(Window.partitionBy("one", "two").orderBy(key, "_key", "_start"))
+    # Rows of one document in different tasks tie, so none is later than the other.
+    earliest = F.rank().over(Window.partitionBy("one", "two").orderBy(key, "_key", "_start"))
     return (rows.withColumn("n", earliest).where("later or n > 1")
             .groupBy("_key").agg(F.collect_set("_start").alias("_starts")))
 
