@@ -251,6 +251,11 @@ def render_limb_sums(
     return df.withColumns(extras).drop(tmp, *names, *([top] if top else []))
 
 
+def exact_value(parts: list[Column], top: Column) -> Column:
+    """``text`` and ``sign`` of the exact integer with these limbs, plus ``top`` times 2^256."""
+    return _udf("exact")(F.array(*parts), top.cast("bigint"))
+
+
 def _text_of(b, signed):
     if b is None:
         return None

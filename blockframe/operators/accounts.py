@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockframe.functions import u256
-from blockframe.functions.evm import ZERO_ADDRESS
+from blockframe.functions.evm import ZERO_ADDRESS, utc_date
 
 HLL_LG_K = 14  # about 0.8% relative error; small sets are kept exactly
 VALUE_PREFIX = "v"
@@ -76,9 +76,7 @@ def eoa_exact_partial_states(transactions: DataFrame) -> DataFrame:
 
 def merge_eoa_states(partials: DataFrame) -> DataFrame:
     """Merge partial per-sender states (sketch form) from separate batches."""
-    merged = partials.groupBy("eoa").agg(
-        *_merge_aggs(), F.hll_union_agg("to_sketch", True).alias("to_sketch")
-    )
+    merged = merge_partial_states(partials)
     return _finalize(merged.withColumn("number_of_unique_to", F.hll_sketch_estimate("to_sketch")))
 
 
@@ -258,3 +256,23 @@ def transactions_page(transactions: DataFrame, size: int = 1_000_000, offset: in
         df = df.where(F.col("block_number") >= F.lit(b))
     ordered = df.orderBy(*PAGE_ORDER)
     return ordered.offset(offset).limit(size) if offset else ordered.limit(size)
+
+
+def sender_retention(transactions: DataFrame) -> DataFrame:
+    """Per weekly cohort of new senders: how many are active in each later week.
+
+    Weeks start on Monday UTC; a sender belongs to the week of its first transaction."""
+    day = utc_date(F.col("timestamp"))
+    active = transactions.select("from_address", F.date_sub(day, F.weekday(day)).alias("week")).distinct()
+    first = active.groupBy("from_address").agg(F.min("week").alias("cohort_week"))
+    later = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    counts = active.join(first, "from_address").groupBy("cohort_week", later.alias("weeks_later")).agg(
+        F.count(F.lit(1)).alias("senders"))
+    # One row per week in each cohort, so the window stays small.
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("senders"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("senders") / F.col("cohort_size"))
+
+
+def merge_partial_states(partials: DataFrame) -> DataFrame:
+    """One partial state per sender, still mergeable with later ones."""
+    return partials.groupBy("eoa").agg(*_merge_aggs(), F.hll_union_agg("to_sketch", True).alias("to_sketch"))

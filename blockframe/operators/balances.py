@@ -235,3 +235,32 @@ def address_counterparties(transfers: DataFrame) -> DataFrame:
                       F.coalesce("sent_to", zero).alias("sent_to"),
                       F.coalesce("received", zero).alias("received"),
                       F.coalesce("received_from", zero).alias("received_from"))
+
+
+def erc20_balance_history(transfers: DataFrame) -> DataFrame:
+    """Net change and closing balance per token, holder and UTC day with a transfer.
+
+    Transfers shrink to one row per holder and day first, so the running sum
+    sees a holder's days, however many transfers they had."""
+    from pyspark.sql import Window
+
+    from blockframe.functions.evm import utc_date
+
+    days = balance_partials(transfers.withColumn("date", utc_date(F.col("timestamp"))), keys=("contract", "date"))
+    so_far = Window.partitionBy("contract", "address").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    out = days.withColumns({f"t{i}": F.sum(c).over(so_far) for i, c in enumerate(SUM_COLS)})
+    out = u256.wrap_limb_sums(out, PREFIX, "_change", "_change_sign")
+    out = u256.wrap_limb_sums(out, "t", "_balance", "_balance_sign")
+    return out.select("contract", "address", "date", u256.to_text(F.col("_change"), signed=True).alias("change"),
+                      u256.to_text(F.col("_balance"), signed=True).alias("balance"))
+
+
+def open_token_approvals(approvals: DataFrame) -> DataFrame:
+    """The last approval of each (token, owner, spender) that is not zero."""
+    from blockframe.operators.events import latest
+
+    last = latest(approvals, ["contract", "owner", "spender"], "amount", "block_number", "timestamp")
+    return last.where(F.col("amount") != F.lit(bytes(32))).select(
+        "contract", "owner", "spender", "amount", (F.col("amount") == F.lit(b"\xff" * 32)).alias("unlimited"),
+        "block_number", "timestamp")

@@ -13,7 +13,7 @@ decimal text happens at presentation time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockframe.functions import evm
@@ -103,7 +103,7 @@ def erc721_transfers(logs: DataFrame) -> DataFrame:
 
 
 def erc1155_transfers(logs: DataFrame) -> DataFrame:
-    """Multi-token TransferSingle logs; TransferBatch is not decoded."""
+    """Multi-token TransferSingle logs; see ``erc1155_batch_transfers`` for batches."""
     return logs.where(
         (_topic(0) == F.lit(evm.TRANSFER_SINGLE)) & _topic(1).isNotNull() & _topic(2).isNotNull() & _topic(3).isNotNull()
     ).select(
@@ -113,6 +113,58 @@ def erc1155_transfers(logs: DataFrame) -> DataFrame:
     )
 
 
+def _number_at(data: Column, at: Column) -> Column:
+    """The data word at byte ``at`` as a count or position; NULL if the word is
+    not wholly inside the data or is larger than the data."""
+    digits = F.hex(F.substring(data, at + 1, F.lit(32)))
+    number = F.when((F.length(digits) == 64) & digits.startswith("0" * 56),
+                    F.conv(F.substring(digits, 57, 8), 16, 10).cast("bigint"))
+    return F.when(number <= F.octet_length(data), number.cast("int"))
+
+
+def erc1155_batch_transfers(logs: DataFrame) -> DataFrame:
+    """Multi-token TransferBatch logs, one row per position of their two arrays.
+
+    The first two data words say where the ids and the values start, so the
+    arrays may stand in any order.  Logs whose arrays differ in length or
+    reach past the data give no row, and neither do empty arrays."""
+    data = F.col("data")
+    batches = logs.where(
+        (_topic(0) == F.lit(evm.TRANSFER_BATCH)) & _topic(1).isNotNull() & _topic(2).isNotNull() & _topic(3).isNotNull()
+    ).withColumns({"_ids": _number_at(data, F.lit(0)), "_values": _number_at(data, F.lit(32))})
+    batches = batches.withColumns({"_n": _number_at(data, F.col("_ids")), "_m": _number_at(data, F.col("_values"))})
+    room = F.octet_length(data) - F.greatest("_ids", "_values") - 32
+    pairs = F.transform(F.sequence(F.lit(0), F.col("_n") - 1), lambda i: F.struct(
+        F.substring(data, F.col("_ids") + 33 + 32 * i, F.lit(32)).alias("id"),
+        F.substring(data, F.col("_values") + 33 + 32 * i, F.lit(32)).alias("value")))
+    return batches.where((F.col("_n") > 0) & (F.col("_n") == F.col("_m")) & (F.col("_n") <= room / 32)).select(
+        F.col("address").alias("contract"), *_envelope(), F.posexplode(pairs).alias("pair_index", "_pair"),
+        evm.topic_address(_topic(1)).alias("operator"), evm.topic_address(_topic(2)).alias("from"),
+        evm.topic_address(_topic(3)).alias("to"),
+    ).select("contract", *ENVELOPE, "pair_index", "operator", "from", "to", "_pair.id", "_pair.value")
+
+
+def token_approvals(logs: DataFrame) -> DataFrame:
+    """Fungible Approval logs: how much a spender may take from an owner."""
+    return logs.where(
+        (_topic(0) == F.lit(evm.APPROVAL)) & _topic(1).isNotNull() & _topic(2).isNotNull() & _topic(3).isNull()
+    ).select(
+        F.col("address").alias("contract"), *_envelope(),
+        evm.topic_address(_topic(1)).alias("owner"), evm.topic_address(_topic(2)).alias("spender"),
+        last_word(F.col("data")).alias("amount"),
+    )
+
+
+def latest(rows: DataFrame, keys: list[str], *columns: str) -> DataFrame:
+    """The last row of each key in chain order, reduced before the shuffle.
+
+    Copies of a row tie and are equal, so they need no de-duplication."""
+    order = ["block_number", "log_index", "transaction_hash"]
+    rest = [c for c in columns if c not in order]
+    last = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_last"))
+    return last.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in columns])
+
+
 def amm_v2_pools(logs: DataFrame) -> DataFrame:
     """PairCreated logs from any factory: the pool address is data bytes 12..31."""
     return logs.where(_topic(0) == F.lit(evm.PAIR_CREATED)).select(

@@ -10,7 +10,9 @@ quarantine instead of failing the load or turning into a wrong number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockframe.functions import u256
@@ -127,24 +129,45 @@ def ingest_contracts(raw_contracts: DataFrame, keep_code: bool = True) -> DataFr
     return exact_distinct(raw_contracts.select(*cols))
 
 
+def malformed_values(raw: DataFrame, dataset: str) -> DataFrame:
+    """Extracted rows whose value text is malformed, each once, failed transactions included."""
+    bad = dedup(raw.where(~u256.is_valid_decimal(F.col("value_string"))), dataset)
+    index = F.col("transfer_index") if dataset == "native_transfers" else F.lit(None).cast("bigint")
+    return bad.select(F.lit(dataset).alias("dataset"), "transaction_hash", index.alias("transfer_index"),
+                      "value_string", "block_number")
+
+
 def value_quarantine(raw_transactions: DataFrame, raw_transfers: DataFrame) -> DataFrame:
-    """Rows whose value text is malformed, as the ingest jobs set them aside.
-
-    Failed transactions are included; each extracted row appears once."""
-    bad_tx = dedup(
-        raw_transactions.where(~u256.is_valid_decimal(F.col("value_string"))), "transactions"
-    ).select(
-        F.lit("transactions").alias("dataset"), "transaction_hash",
-        F.lit(None).cast("bigint").alias("transfer_index"), "value_string", "block_number",
-    )
-    bad_nt = dedup(
-        raw_transfers.where(~u256.is_valid_decimal(F.col("value_string"))), "native_transfers"
-    ).select(
-        F.lit("native_transfers").alias("dataset"), "transaction_hash", "transfer_index",
-        "value_string", "block_number",
-    )
-    return bad_tx.unionByName(bad_nt)
+    """Malformed rows of both datasets with native values."""
+    return malformed_values(raw_transactions, "transactions").unionByName(
+        malformed_values(raw_transfers, "native_transfers"))
+
+
+def incomplete_blocks(blocks: DataFrame, transactions: DataFrame, logs: DataFrame, transfers: DataFrame,
+                      contracts: DataFrame) -> DataFrame:
+    """Blocks without a header, or with gaps in their transaction or log numbers.
+
+    Each table shrinks to one row per block before the tables meet."""
+    last_tx = F.max("transaction_index").alias("last_tx")
+    found = [
+        blocks.groupBy("block_number").agg(F.lit(True).alias("has_header")),
+        transactions.groupBy("block_number").agg(last_tx, F.count_distinct("transaction_index").alias("n_tx")),
+        logs.groupBy("block_number").agg(last_tx, F.max("log_index").alias("last_log"),
+                                         F.count_distinct("log_index").alias("n_logs")),
+        transfers.groupBy("block_number").agg(last_tx),
+        contracts.select("block_number").distinct(),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+    merged = rows.groupBy("block_number").agg(
+        *[F.max(c).alias(c) for c in ("has_header", "last_tx", "n_tx", "last_log", "n_logs")])
+
+    def gaps(last: str, n: str) -> Column:
+        return F.coalesce(F.col(last) + 1, F.lit(0)) - F.coalesce(n, F.lit(0))
 
+    return merged.select("block_number", F.col("has_header").isNull().alias("block_missing"),
+                         gaps("last_tx", "n_tx").alias("missing_transactions"),
+                         gaps("last_log", "n_logs").alias("missing_logs"),
+                         ).where("block_missing or missing_transactions != 0 or missing_logs != 0")
 
 
 def table_extent(tables: dict[str, DataFrame]) -> DataFrame:

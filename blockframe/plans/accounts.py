@@ -1,8 +1,7 @@
 """Account jobs over a chain folder: sender summaries and destination reports.
 
-Window reports take ``days`` and ``as_of``.  ``as_of`` defaults to the end
-of the latest UTC day holding a transaction, so a report over a fixed
-extract is reproducible; pass the current time for a live report."""
+Window reports take ``days`` and ``as_of``.  ``as_of`` defaults to the current
+time; pass the end of an extract for a reproducible report over it."""
 
 from __future__ import annotations
 
@@ -11,7 +10,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockframe.functions import u256
 from blockframe.operators import accounts
 from blockframe.plans.enrichment import erc20_meta_table
 from blockframe.plans.inputs import TRANSACTIONS_CTE_SQL, ChainInputs, present, ts_sql
@@ -33,15 +31,9 @@ def end_of_data_day(transactions: DataFrame) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
 
-def _latest_day_end(chain: ChainInputs) -> dt.datetime:
-    raw = chain.raw("transactions")
-    ok = raw.where(F.col("success") & u256.is_valid_decimal(F.col("value_string")))
-    return end_of_data_day(ok.select("timestamp"))
-
-
 def _window(chain: ChainInputs, days: int, as_of: dt.datetime | None):
     tx = chain.transactions()
-    as_of = as_of or _latest_day_end(chain)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     return tx, as_of, accounts.trailing_days(tx, days, as_of)
 
 
@@ -116,7 +108,7 @@ def hot_contracts_report(spark: SparkSession, root: str, days: int = 7, limit: i
                          as_of: dt.datetime | None = None) -> DataFrame:
     chain = ChainInputs(spark, root)
     tx = chain.transactions()
-    as_of = as_of or _latest_day_end(chain)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     return accounts.hot_contracts(tx, erc20_meta_table(chain), chain.lookup("address_labels"),
                                   chain.lookup("entities"), as_of, days, limit)
 
@@ -149,10 +141,16 @@ def failed_transactions_by_destination(spark: SparkSession, root: str) -> DataFr
     return present(out, hex_cols=["address"])
 
 
+def sender_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cohorts of new senders and how many are still active in later weeks."""
+    return accounts.sender_retention(ChainInputs(spark, root).transactions())
+
+
 def transactions_page(spark: SparkSession, root: str, size: int = 1_000_000,
-                      offset: int = 0) -> DataFrame:
-    """One page of transactions in storage order."""
-    out = accounts.transactions_page(ChainInputs(spark, root).transactions(), size, offset)
+                      offset: int = 0, after: tuple | None = None) -> DataFrame:
+    """One page of transactions in storage order; ``after``, the order columns of
+    the last row of the page before, reads deep pages without skipping rows."""
+    out = accounts.transactions_page(ChainInputs(spark, root).transactions(), size, offset, after)
     out = out.select("block_number", "timestamp", "transaction_hash", "transaction_index",
                      "from_address", "value")
     return present(out, hex_cols=["transaction_hash", "from_address"], unsigned=["value"])

@@ -32,6 +32,8 @@ CLUSTER = {
     "contracts": ["block_number", "transaction_hash", "create_index"],
 }
 
+QUARANTINE = "value_quarantine"
+
 LOAD_REPORT = StructType([
     StructField("dataset", StringType()), StructField("from_block", LongType()),
     StructField("to_block", LongType()), StructField("rows_loaded", LongType()),
@@ -74,10 +76,17 @@ def load_range(spark: SparkSession, raw_root: str, target_root: str, dataset: st
                lo: int, hi: int) -> int:
     """Load ``lo <= block_number < hi`` of one dataset; returns rows loaded.
 
-    The range folder is overwritten as a whole, so repeating a load of the
+    Rows with malformed value text go to ``value_quarantine/<dataset>`` first.
+    Range folders are overwritten as a whole, so repeating a load of the
     same range (after a crash, say) never duplicates rows."""
     df = _ingest(spark, raw_root, target_root, dataset, lo, hi)
-    path = f"{target_root}/{dataset}/blocks_{lo:012d}_{hi:012d}"
+    span = f"blocks_{lo:012d}_{hi:012d}"
+    if dataset in ("transactions", "native_transfers"):
+        raw = raw_scan(spark, raw_path(raw_root, dataset), dataset)
+        in_range = raw.where((F.col("block_number") >= lo) & (F.col("block_number") < hi))
+        ingest.malformed_values(in_range, dataset).write.mode("overwrite").parquet(
+            f"{target_root}/{QUARANTINE}/{dataset}/{span}")
+    path = f"{target_root}/{dataset}/{span}"
     keys = CLUSTER[dataset]
     df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).count()
@@ -215,6 +224,13 @@ def table_extent(spark: SparkSession, root: str) -> DataFrame:
     return ingest.table_extent({f"raw_{d}": chain.raw(d) for d in LOAD_ORDER})
 
 
+def incomplete_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks whose extract lacks the header, transactions or logs, to load them again."""
+    chain = ChainInputs(spark, root)
+    return ingest.incomplete_blocks(*map(chain.raw, LOAD_ORDER[:3]), chain.raw("native_transfers"),
+                                    chain.raw("contracts"))
+
+
 def incremental_block_range(spark: SparkSession, root: str, head: int, margin: int = 100) -> DataFrame:
     """Next reorg-safe range to load after the blocks already in ``raw_blocks``."""
     return ingest.block_range(ChainInputs(spark, root).raw("blocks"), head, margin)

@@ -9,7 +9,7 @@ result is written or collected.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +43,15 @@ class ChainInputs:
 
     # --- logs and events -------------------------------------------------
 
-    def logs_of(self, topics: list[bytes] | None = None, distinct: bool = True) -> DataFrame:
+    def logs_of(self, topics: list[bytes] | None = None, distinct: bool = True,
+                extracts: tuple[str, ...] = ("logs",)) -> DataFrame:
         """Distinct logs, optionally only those with the given ``topic0``.
 
         The topic filter is applied before the de-duplication shuffle, so only
         matching logs move; it reaches the Parquet scan as a pushed filter.
         ``distinct=False`` skips de-duplication for uses that copies cannot
         change, such as finding the set of emitting contracts."""
-        raw = self.raw("logs")
+        raw = reduce(DataFrame.unionByName, map(self.raw, extracts))
         if topics is not None:
             raw = raw.where(F.col("topic0").isin(*[F.lit(t) for t in topics]))
         logs = to_logs(raw)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockframe.functions import evm
 from blockframe.functions.evm import month_key
 from blockframe.operators import balances, chain as chain_ops, events
 from blockframe.plans.enrichment import erc20_meta_table
@@ -59,8 +60,6 @@ def append_clustered_transfers(spark: SparkSession, root: str) -> DataFrame:
 def weth_deposits(spark: SparkSession, root: str) -> DataFrame:
     """Wrapped-token deposits as mints from the zero address."""
     chain = ChainInputs(spark, root)
-    from blockframe.functions import evm
-
     df = events.weth_deposits(chain.logs_of([evm.DEPOSIT]), chain.weth)
     return _present_event(df, "erc20_transfers")
 
@@ -68,8 +67,6 @@ def weth_deposits(spark: SparkSession, root: str) -> DataFrame:
 def weth_withdrawals(spark: SparkSession, root: str) -> DataFrame:
     """Wrapped-token withdrawals as burns to the zero address."""
     chain = ChainInputs(spark, root)
-    from blockframe.functions import evm
-
     df = events.weth_withdrawals(chain.logs_of([evm.WITHDRAWAL]), chain.weth)
     return _present_event(df, "erc20_transfers")
 
@@ -189,8 +186,6 @@ def token_daily_transfers(spark: SparkSession, root: str) -> DataFrame:
 def weth_daily_net_supply(spark: SparkSession, root: str) -> DataFrame:
     """Daily wrapped-token deposits, withdrawals, net and running supply."""
     chain = ChainInputs(spark, root)
-    from blockframe.functions import evm
-
     logs = chain.logs_of([evm.DEPOSIT, evm.WITHDRAWAL])
     return balances.weth_daily_net_supply(events.weth_deposits(logs, chain.weth),
                                           events.weth_withdrawals(logs, chain.weth))
@@ -206,3 +201,24 @@ def address_counterparties(spark: SparkSession, root: str) -> DataFrame:
     """Per address: fungible transfers sent and received, distinct counterparties."""
     out = balances.address_counterparties(ChainInputs(spark, root).erc20_transfers())
     return present(out, hex_cols=["address"])
+
+
+def erc20_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    """Change and closing balance of every token holder for each day with a transfer."""
+    out = balances.erc20_balance_history(ChainInputs(spark, root).erc20_transfers())
+    return present(out, hex_cols=["contract", "address"])
+
+
+def open_token_approvals(spark: SparkSession, root: str) -> DataFrame:
+    """Token allowances still open, to find wallets at risk from a spender."""
+    approvals = events.token_approvals(ChainInputs(spark, root).logs_of([evm.APPROVAL], distinct=False))
+    return present(balances.open_token_approvals(approvals), hex_cols=["contract", "owner", "spender"],
+                   unsigned=["amount"])
+
+
+def erc1155_batch_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Multi-token batch transfers, one row per id and value, written to their table
+    and read back; logs of the chain's extra batch extract are included."""
+    logs = ChainInputs(spark, root).logs_of([evm.TRANSFER_BATCH], extracts=("logs", "batch_logs"))
+    df = _write_event_table(spark, events.erc1155_batch_transfers(logs), "erc1155_batch_transfers", "contract")
+    return present(df, hex_cols=["contract", "transaction_hash", "operator", "from", "to"], unsigned=["id", "value"])

@@ -71,6 +71,7 @@ RAW_DATASETS = {
     "blocks": (RAW_BLOCKS, ["block_number"]),
     "transactions": (RAW_TRANSACTIONS, ["transaction_hash"]),
     "logs": (RAW_LOGS, ["transaction_hash", "log_index"]),
+    "batch_logs": (RAW_LOGS, ["transaction_hash", "log_index"]),
     "native_transfers": (RAW_NATIVE_TRANSFERS, ["transaction_hash", "transfer_index"]),
     "contracts": (RAW_CONTRACTS, ["transaction_hash", "create_index"]),
 }

@@ -23,16 +23,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from blockframe.functions import u256
 from blockframe.operators import accounts, amm, balances, events, ingest
 from blockframe.plans.inputs import to_logs
 from blockframe.schemas import RAW_LOGS, RAW_TRANSACTIONS
-from blockframe.session import path_exists
+from blockframe.session import list_dirs, path_exists
 
 PARTIALS_BALANCES = "erc20_balance_partials"
 PARTIALS_V3_STATS = "amm_v3_stats_partials"
 PARTIALS_EOA = "eoa_state_partials"
 LOGS_TABLE = "logs"
+QUARANTINE = "value_quarantine"
+SNAPSHOTS = "_snapshots"   # stands behind a rollup's name
+
+# How the partial rows of each rollup become one mergeable row per key.
+MERGES = {
+    PARTIALS_BALANCES: lambda rows: balances.merge_partials(rows, ["contract", "address"]),
+    PARTIALS_V3_STATS: amm.merge_v3_stats,
+    PARTIALS_EOA: accounts.merge_partial_states,
+}
 
 FILES_PER_TRIGGER = 1000  # a long history is worked off in batches
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -53,6 +61,37 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.hint("rebalance").write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
 
+def _committed(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Folders ``<prefix>=N`` of a path that were written to the end, by N."""
+    names = [d for d in list_dirs(spark, path) if d.startswith(f"{prefix}=") and path_exists(spark, f"{path}/{d}/_SUCCESS")]
+    return {int(d.partition("=")[2]): f"{path}/{d}" for d in names}
+
+
+def read_partials(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Partial rows of a rollup: its newest snapshot and the batches after it."""
+    schema = partial_schemas(spark)[table]
+    snapshots = _committed(spark, f"{root}/{table}{SNAPSHOTS}", "through")
+    through = max(snapshots, default=-1)
+    batches = _committed(spark, f"{root}/{table}", "batch_id")
+    paths = [snapshots[through]] if snapshots else []
+    paths += [path for n, path in batches.items() if n > through]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def compact(spark: SparkSession, root: str, table: str) -> int | None:
+    """Merge a rollup's partial rows into a snapshot with one row per key.
+
+    The snapshot's name says which batch it covers last, and it counts once it is
+    written to the end, so a stopped run changes nothing.  Returns that batch, or
+    None if there is nothing to merge.  Batches it covers are no longer read."""
+    through = max(_committed(spark, f"{root}/{table}", "batch_id"), default=None)
+    if through is None or through in _committed(spark, f"{root}/{table}{SNAPSHOTS}", "through"):
+        return None
+    merged = MERGES[table](read_partials(spark, root, table))
+    merged.write.mode("overwrite").parquet(f"{root}/{table}{SNAPSHOTS}/through={through}")
+    return through
+
+
 def read_batches(spark: SparkSession, table_path: str, schema) -> DataFrame:
     """All micro-batch outputs of a table, without the batch column."""
     if not path_exists(spark, table_path):
@@ -146,42 +185,48 @@ def read_event_table(spark: SparkSession, root: str, name: str, weth: bytes | No
 
 def read_erc20_balances(spark: SparkSession, root: str) -> DataFrame:
     """Merged balances (binary keys, text balance), zero balances left out."""
-    parts = read_batches(spark, f"{root}/{PARTIALS_BALANCES}", event_schemas(spark, None)[PARTIALS_BALANCES])
+    parts = read_partials(spark, root, PARTIALS_BALANCES)
     return balances.finalize(balances.merge_partials(parts, ["contract", "address"]))
 
 
 def read_amm_v3_stats(spark: SparkSession, root: str) -> DataFrame:
-    parts = read_batches(spark, f"{root}/{PARTIALS_V3_STATS}", event_schemas(spark, None)[PARTIALS_V3_STATS])
+    parts = read_partials(spark, root, PARTIALS_V3_STATS)
     return amm.finalize_v3_stats(amm.merge_v3_stats(parts))
 
 
 # --- per-sender states ------------------------------------------------------
 
 
-def _eoa_partial_schema(spark: SparkSession):
+def partial_schemas(spark: SparkSession) -> dict:
+    """Columns of the partial rows of each rollup."""
     empty = ingest.ingest_transactions(spark.createDataFrame([], RAW_TRANSACTIONS))
-    return accounts.eoa_partial_states(empty).schema
+    return event_schemas(spark, None) | {PARTIALS_EOA: accounts.eoa_partial_states(empty).schema}
 
 
 def process_transaction_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    tx = u256.parse_decimal(batch, "value_string", "value").withColumn(
-        "timestamp", F.timestamp_seconds("timestamp"))
-    write_batch(accounts.eoa_partial_states(tx), f"{root}/{PARTIALS_EOA}", batch_id)
+    """Add sender states of the valid rows; rows with malformed values go to the quarantine."""
+    rows = batch.persist()
+    try:
+        write_batch(ingest.malformed_values(rows, "transactions"), f"{root}/{QUARANTINE}", batch_id)
+        tx = ingest.ingest_transactions(rows)
+        write_batch(accounts.eoa_partial_states(tx), f"{root}/{PARTIALS_EOA}", batch_id)
+    finally:
+        rows.unpersist()
 
 
 def start_eoa_stream(spark: SparkSession, source_dir: str, root: str, checkpoint: str | None = None,
                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Maintain partial per-sender states from raw transaction files: the
-    ingest rules apply per batch (failed, malformed and repeated rows out)."""
+    ingest rules apply per batch (failed and repeated rows out, malformed ones
+    to the quarantine)."""
     raw = _source(spark, source_dir, RAW_TRANSACTIONS)
-    ok = raw.where(F.col("success") & u256.is_valid_decimal(F.col("value_string")))
-    return _start(ok.dropDuplicates(["transaction_hash"]),
+    return _start(raw.dropDuplicates(["transaction_hash"]),
                   lambda df, bid: process_transaction_batch(df, bid, root), checkpoint or f"{root}/_checkpoints/eoa", "eoa_states",
                   available_now, processing_time)
 
 
 def read_eoa_summary(spark: SparkSession, root: str) -> DataFrame:
-    parts = read_batches(spark, f"{root}/{PARTIALS_EOA}", _eoa_partial_schema(spark))
+    parts = read_partials(spark, root, PARTIALS_EOA)
     return accounts.merge_eoa_states(parts)
 
 
