@@ -9,12 +9,13 @@ result is written or collected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockframe.functions import u256
+from blockframe.functions import evm, u256
 from blockframe.functions.evm import hex_lower
 from blockframe.operators import events
 from blockframe.sources.raw import dedup, exact_distinct, read_lookup, read_raw, wrapped_native_token
@@ -57,37 +58,30 @@ class ChainInputs:
         logs = to_logs(raw)
         return exact_distinct(logs) if distinct else logs
 
-    def erc20_transfers(self, distinct: bool = True) -> DataFrame:
-        from blockframe.functions import evm
+    def _events(self, decode: Callable[[DataFrame], DataFrame], topics: list[bytes],
+                distinct: bool = True) -> DataFrame:
+        """Decoded logs; copies go after decoding, so topics and data stay out of the shuffle."""
+        rows = decode(self.logs_of(topics, distinct=False))
+        return exact_distinct(rows) if distinct else rows
 
-        return events.erc20_transfers(
-            self.logs_of([evm.TRANSFER, evm.DEPOSIT, evm.WITHDRAWAL], distinct), self.weth
-        )
+    def erc20_transfers(self, distinct: bool = True) -> DataFrame:
+        return self._events(lambda logs: events.erc20_transfers(logs, self.weth),
+                            [evm.TRANSFER, evm.DEPOSIT, evm.WITHDRAWAL], distinct)
 
     def erc721_transfers(self, distinct: bool = True) -> DataFrame:
-        from blockframe.functions import evm
-
-        return events.erc721_transfers(self.logs_of([evm.TRANSFER], distinct))
+        return self._events(events.erc721_transfers, [evm.TRANSFER], distinct)
 
     def erc1155_transfers(self) -> DataFrame:
-        from blockframe.functions import evm
-
-        return events.erc1155_transfers(self.logs_of([evm.TRANSFER_SINGLE]))
+        return self._events(events.erc1155_transfers, [evm.TRANSFER_SINGLE])
 
     def amm_v2_pools(self) -> DataFrame:
-        from blockframe.functions import evm
-
-        return events.amm_v2_pools(self.logs_of([evm.PAIR_CREATED]))
+        return self._events(events.amm_v2_pools, [evm.PAIR_CREATED])
 
     def amm_v2_swaps(self) -> DataFrame:
-        from blockframe.functions import evm
-
-        return events.amm_v2_swaps(self.logs_of([evm.V2_SWAP]))
+        return self._events(events.amm_v2_swaps, [evm.V2_SWAP])
 
     def amm_v3_swaps(self, distinct: bool = True) -> DataFrame:
-        from blockframe.functions import evm
-
-        return events.amm_v3_swaps(self.logs_of([evm.V3_SWAP], distinct))
+        return self._events(events.amm_v3_swaps, [evm.V3_SWAP], distinct)
 
     # --- transactions, transfers, blocks -------------------------------
 
