@@ -26,6 +26,9 @@ MAX_REPEATED_PCT = 20   # so does a larger share of words in repeated windows
 GUARD_WORDS = 50        # shorter documents are too short to compare histograms
 MAX_CLASS_DISTANCE = 0.32
 MAX_WORD_DISTANCE = 0.40
+# Most words are not common ones, so a text without any is at a distance of only about 0.29.
+# Texts with fewer common words than usual may come this close to that distance.
+MAX_WORDLESS_SHARE = 0.87
 
 
 def _words_in_repeats(windows: Column, width: int) -> Column:
@@ -92,7 +95,8 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
     A document fails the base rules with fewer than 10 words, or with over 20 %
     of its words in repeated 5-word windows.  Others are compared with their
     language: shares of character classes and of common words against those
-    of all documents of the language.  Documents of under 50 words, and those in a
+    of all documents of the language.  With fewer common words than the language
+    usually has, the limit is set by the distance of a text without any.  Documents of under 50 words, and those in a
     language without a word list (or with none given), are kept without it.
     A null text has no words; repeated rows are judged alike."""
     counts = staged(quality_counts(docs, text, lang), "quality-counts")
@@ -101,10 +105,12 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
         F.sum("word_chars").alias("chars"), F.sum("n_words").alias("words"),
         *[F.sum(F.col("classes")[i]).alias(f"c{i}") for i in range(len(CLASSES))],
         *[F.sum(F.col("common")[i]).alias(f"w{i}") for i in range(n_common)]))
+    wordless = F.array(*[F.lit(0.0)] * n_common, F.lit(1.0))
     references = sums.select(
         F.col(lang).alias("_lang"),
         _shares(F.array(*[f"c{i}" for i in range(len(CLASSES))]), F.col("chars")).alias("_classes"),
-        _shares(F.array(*[f"w{i}" for i in range(n_common)]), F.col("words")).alias("_common"))
+        _shares(F.array(*[f"w{i}" for i in range(n_common)]), F.col("words")).alias("_common")).withColumn(
+        "_wordless", jensen_shannon(wordless, F.col("_common")))
     # One reference per listed language: a handful of rows.
     judged = counts.join(F.broadcast(references), F.col(lang) == F.col("_lang"), "left")
     long_enough = F.col("n_words") >= GUARD_WORDS
@@ -115,7 +121,9 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
             _shares(F.col("classes"), F.col("word_chars")), F.col("_classes"))),
         "word_distance": F.when(long_enough, jensen_shannon(
             _shares(F.col("common"), F.col("n_words")), F.col("_common")))})
+    fewer = F.element_at(_shares(F.col("common"), F.col("n_words")), -1) > F.element_at("_common", -1)
+    most = F.when(fewer, MAX_WORDLESS_SHARE * F.col("_wordless")).otherwise(MAX_WORD_DISTANCE)
     odd = ((F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE)
-           | (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE))
+           | (F.coalesce("word_distance", F.lit(0.0)) > F.coalesce(most, F.lit(MAX_WORD_DISTANCE))))
     return (judged.withColumn("kept", ~F.col("base_failed") & ~odd)
-            .drop("classes", "common", "_lang", "_classes", "_common"))
+            .drop("classes", "common", "_lang", "_classes", "_common", "_wordless"))

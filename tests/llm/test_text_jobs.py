@@ -72,6 +72,17 @@ def test_quality_counts(docs, rows, no_docs):
     assert judge_quality(no_docs).count() == 0
 
 
+def test_texts_without_common_words_go(spark):
+    # Invented prose: every sixth word is a common one, none in the last text, every third in the one before.
+    def prose(seed, every):
+        return " ".join(["the", "of", "and"][i // every % 3] if every and i % every == 0 else f"{chr(97 + i % 26)}{chr(97 + seed)}rel{chr(97 + i // 26)}"
+                        for i in range(120))
+
+    texts = [prose(i, 6) for i in range(20)] + [prose(20, 3), prose(21, 0)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in judge_quality(docs).collect() if not r["kept"]] == [21]
+
+
 @pytest.mark.parametrize("length, similarity", [(3, 0.9), (5, 0.8), (1, 0.6)])
 def test_similar_groups_equal_all_pairs(docs, rows, no_docs, length, similarity):
     sets = []
