@@ -4,8 +4,8 @@ Each rollup has a partial form that adds across disjoint inputs (block
 ranges, micro-batches), a merge that re-aggregates partial rows per key and
 a finish step that renders the result.  ``backfill_in_ranges`` fills a
 rollup table chunk by chunk: every chunk is one committed folder, so a
-stopped backfill resumes with the first chunk that has no commit marker and
-never counts a chunk twice.
+stopped backfill resumes with the blocks that no committed chunk covers and
+never counts a block twice.
 """
 
 from __future__ import annotations
@@ -42,16 +42,22 @@ def merge(partials: DataFrame, rollup: str) -> DataFrame:
     return finish(merge_rows(partials))
 
 
+def _committed(spark: SparkSession, path: str) -> list[str]:
+    return [d for d in list_dirs(spark, path) if path_exists(spark, f"{path}/{d}/_SUCCESS")]
+
+
 def backfill_in_ranges(spark: SparkSession, df: DataFrame, rollup: str, path: str,
                        lo: int, hi: int, step: int) -> list[tuple[int, int]]:
     """Append partial rows of ``[lo, hi]`` to ``path`` in chunks of ``step`` blocks,
-    one folder per chunk, going on after the last chunk committed there.
+    one folder per chunk, leaving out blocks that a chunk committed there covers.
     Returns the chunks written in this call."""
     written = []
-    done = [d for d in list_dirs(spark, path) if path_exists(spark, f"{path}/{d}/_SUCCESS")]
-    after = max([lo, *(int(d.rpartition("_")[2]) + 1 for d in done)])
-    for start in range(after, hi + 1, step):
-        end = min(start + step - 1, hi)
+    done = sorted(tuple(map(int, d.split("_")[1:])) for d in _committed(spark, path))
+    gaps, after = [], lo
+    for first, last in [*done, (hi + 1, hi + 1)]:
+        gaps.append((after, min(first - 1, hi)))
+        after = max(after, last + 1)
+    for start, end in [(at, min(at + step - 1, last)) for first, last in gaps for at in range(first, last + 1, step)]:
         folder = f"{path}/blocks_{start:012d}_{end:012d}"
         backfill_range(df, rollup, start, end).write.mode("overwrite").parquet(folder)
         written.append((start, end))
@@ -60,4 +66,4 @@ def backfill_in_ranges(spark: SparkSession, df: DataFrame, rollup: str, path: st
 
 def read_partials(spark: SparkSession, path: str) -> DataFrame:
     """All committed chunks of a backfilled rollup table."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(path)
+    return spark.read.parquet(*[f"{path}/{d}" for d in _committed(spark, path)])

@@ -77,3 +77,33 @@ def test_chunked_backfill_merges_to_the_one_shot_rollups(spark, data_dir, tmp_pa
         one_shot = rollups.merge(rollups.backfill_range(df, name, lo, hi), name)
         cols = [c for c in merged.columns if c != "number_of_unique_to"]
         assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, one_shot.select(*cols).collect()))
+
+
+def test_backfill_fills_every_gap_once(spark, data_dir, tmp_path):
+    from blockframe.operators import rollups
+
+    none = ChainInputs(spark, f"{data_dir}/odd").erc20_transfers().limit(0)
+    path = str(tmp_path / "balances")
+
+    def fill(lo, hi, step):
+        return rollups.backfill_in_ranges(spark, none, "erc20_balances", path, lo, hi, step)
+
+    assert fill(1000, 1999, 500) == [(1000, 1499), (1500, 1999)]
+    assert fill(3000, 3099, 100) == [(3000, 3099)]
+    assert fill(0, 999, 600) == [(0, 599), (600, 999)]
+    assert fill(500, 3499, 700) == [(2000, 2699), (2700, 2999), (3100, 3499)]
+    assert fill(0, 3499, 100) == []
+
+
+def test_chunks_without_commit_marker_are_not_read(spark, data_dir, tmp_path):
+    from blockframe.operators import rollups
+
+    df = ChainInputs(spark, f"{data_dir}/odd").erc20_transfers()
+    path = str(tmp_path / "balances")
+    lo, hi = df.agg(F.min("block_number"), F.max("block_number")).collect()[0]
+    stopped = rollups.backfill_range(df, "erc20_balances", lo, hi - 1).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    stopped.parquet(f"{path}/blocks_{lo:012d}_{hi - 1:012d}")
+    assert rollups.backfill_in_ranges(spark, df, "erc20_balances", path, lo, hi, hi - lo + 1) == [(lo, hi)]
+    expected = rollups.backfill_range(df, "erc20_balances", lo, hi).count()
+    assert rollups.read_partials(spark, path).count() == expected > 0
