@@ -28,7 +28,6 @@ NOTICES = [
      "and associated documentation files", "permission is hereby granted free of charge"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 ]
-RARE_WORDS = 4      # words looked up in the index for each document, rarest first
 MIN_SCORE = 0.6     # weighted share of a notice's words that stand in place
 
 
@@ -45,12 +44,13 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add phrase places, licence ``labels`` and a ``score`` to the rows of ``docs``, without the text.
 
     ``n_base``, ``first_word`` and ``last_word`` count and locate the places of
-    ``PHRASES``.  For ``NOTICES``, the rarest notice words of a document (by how
-    many of all documents hold them) are looked up in the index of notice
-    positions; each lookup proposes where a notice would start, and the notice
+    ``PHRASES``.  For ``NOTICES``, the rarest word of each key phrase (by how many
+    of all documents hold it) is looked up in the index of notice positions;
+    each of its places proposes where the notice would start, and the notice
     counts if enough of its words, weighted by rarity, and its whole key phrase
-    stand in place from there.  ``score`` is that share for the best notice, 1 for a
-    phrase and 0 for neither.  Null and empty texts have no words."""
+    stand in place from there.  As no notice counts without that word, none is
+    missed.  ``score`` is that share for the best notice, 1 for a phrase and 0
+    for neither.  Null and empty texts have no words."""
     made = {"n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"}
     kept = [c for c in docs.columns if c != text and c.lower() not in made]
     spark = docs.sparkSession
@@ -76,20 +76,17 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     for number, (_, notice, key) in enumerate(NOTICES):
         start = len(notice[:f" {notice} ".index(f" {key} ")].split())
         end = start + len(key.split())
-        postings += [(number, word, place, int(start <= place < end), held.get(word, 0))
+        rarest = min(range(start, end), key=lambda place: held.get(notice.split()[place], 0))
+        postings += [(number, word, place, int(start <= place < end), place == rarest, held.get(word, 0))
                      for place, word in enumerate(notice.split())]
     index = F.broadcast(spark.createDataFrame(
-        postings, "notice int, word string, place int, key int, held long").withColumn(
+        postings, "notice int, word string, place int, key int, rarest boolean, held long").withColumn(
         "weight", F.log((F.lit(n_docs) + 2.0) / (F.col("held") + 1.0))))
     totals = F.broadcast(index.groupBy("notice").agg(F.sum("weight").alias("all_weight"), F.sum("key").alias("all_keys")))
-    rarity = F.broadcast(index.select("word", "weight").distinct())
 
     at = rows.where(F.size("_found") > 0).select("_row", F.explode("_found").alias("f")).select("_row", "f.*")
-    rare = (rows.where(F.size("_found") > 0).select("_row", F.explode("_present").alias("word")).join(rarity, "word")
-            .groupBy("_row").agg(F.slice(F.sort_array(F.collect_list(F.struct("weight", "word")), False), 1, RARE_WORDS)
-                                 .alias("r")).select("_row", F.explode("r.word").alias("word")))
     placed = at.join(index, "word").withColumn("start", F.col("at") - F.col("place"))
-    starts = placed.join(rare, ["_row", "word"], "left_semi").select("_row", "notice", "start").distinct()
+    starts = placed.where("rarest").select("_row", "notice", "start").distinct()
     names = F.array(*[F.lit(label) for label, _, _ in NOTICES])
     notices = (placed.join(starts, ["_row", "notice", "start"], "left_semi").groupBy("_row", "notice", "start")
                .agg(F.sum("weight").alias("weight"), F.sum("key").alias("keys"))

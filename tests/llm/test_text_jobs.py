@@ -166,3 +166,17 @@ def test_license_notices(spark, no_docs):
     assert (got[0]["n_base"], got[0]["first_word"], got[5]["n_words"]) == (0, None, 0)
     assert all(0 <= r["score"] <= 1 for r in got.values())
     assert scan_licenses(no_docs).count() == 0
+
+
+def test_every_notice_of_a_text_is_found(spark):
+    # Invented documents around real notice wording; the last one has rarer notice words in its prose.
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+           "provided that the following conditions are met")
+    mit = "Released under the MIT License"
+    texts = [f"{bsd}. {mit}.", f"{mit}. {bsd}. Licensed under CC BY-SA 4.0.",
+             f"Mozilla forms a software person without modification, with charge and version files. {mit}.",
+             *["released under the mit license"] * 5]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in scan_licenses(docs).collect()}
+    assert [got[i]["labels"] for i in range(3)] == ["bsd,mit", "bsd,cc-by,cc-by-sa,mit", "mit"]
+    assert all(r["score"] == pytest.approx(1) for r in got.values())
