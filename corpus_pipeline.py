@@ -28,15 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of similar ones."""
-    copy = F.xxhash64("text").alias("text_hash")
-    groups = staged(similar_groups(docs.select("doc_id", "text", copy)), "similar-groups")
-    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash").distinct()
-    kept = docs.select("*", copy).join(others, ["doc_id", "text_hash"], "left_anti")
-    # Rows may repeat an id; only those few need to be brought together.
-    repeated = staged(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest doc_id of each group of similar ones.
+
+    Unlike texts under one doc_id are documents of their own."""
+    version = ["doc_id", "text_hash"]
+    copies = docs.withColumn("text_hash", F.xxhash64("text"))
+    groups = staged(similar_groups(copies.select(F.struct(*version).alias("version"), "text"), key="version"), "similar-groups")
+    others = groups.where(~F.col("version").eqNullSafe(F.col("component_id"))).select("version.*").distinct()
+    kept = copies.join(others, version, "left_anti")
+    # Rows may repeat a document; only those few need to be brought together.
+    repeated = staged(groups.groupBy("version").count().where("count > 1").select("version.*"), "repeated-documents")
+    once = kept.join(repeated, version, "left_anti")
+    again = kept.join(repeated, version, "left_semi").dropDuplicates(version)
     return once.unionByName(again).select(docs.columns)
 
 

@@ -13,6 +13,7 @@ from blockframe.llm.quality import judge_quality
 from blockframe.llm.repeats import COVERS, remove_repeats
 from blockframe.llm.shards import minimax_cuts, shard_by_bytes
 from blockframe.llm.similar import similar_groups
+from corpus_pipeline import drop_near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LETTERS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -180,3 +181,13 @@ def test_every_notice_of_a_text_is_found(spark):
     got = {r["doc_id"]: r for r in scan_licenses(docs).collect()}
     assert [got[i]["labels"] for i in range(3)] == ["bsd,mit", "bsd,cc-by,cc-by-sa,mit", "mit"]
     assert all(r["score"] == pytest.approx(1) for r in got.values())
+
+
+def test_unlike_texts_under_one_id_stay(spark):
+    # Invented texts; the second is nearly the first.
+    first, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    near = f"{first} more"
+    docs = spark.createDataFrame([(1, first), (1, near), (1, other), (1, other), (2, near), (3, "c d e")], "doc_id long, text string")
+    got = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert len(got) == 3 and {(1, other), (3, "c d e")} < set(got)
+    assert sum(text in (first, near) and i == 1 for i, text in got) == 1
