@@ -16,9 +16,11 @@ from blockframe.llm.decontaminate import benchmark_overlap
 from blockframe.llm.licenses import scan_licenses
 from blockframe.llm.packing import pack_documents
 from blockframe.llm.quality import judge_quality
+from blockframe.llm.ranking import rank_documents
 from blockframe.llm.repeats import remove_repeats
 from blockframe.llm.shards import shard_by_bytes
 from blockframe.llm.similar import similar_groups
+from blockframe.llm.subwords import decode_ids, encode_texts
 from blockframe.llm.tokens import count_tokens
 from blockframe.llm.toxicity import fit_toxicity, score_toxicity
 from blockframe.llm.warc import read_archives, write_pages
@@ -93,3 +95,16 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Records read back from the archives that all pages were written to."""
     pages = table(spark, root, "pages").select("page_id", "url", "html")
     return read_archives(write_pages(pages), payloads=False).drop("payload", "url")
+
+
+def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's ids and of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizers)
+    decoded = decode_ids(encode_texts(_documents(spark, root), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return rank_documents(_documents(spark, root), table(spark, root, "benchmark").select("item_id", "text"))
