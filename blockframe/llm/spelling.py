@@ -86,7 +86,7 @@ def near_words(words: DataFrame) -> DataFrame:
                   .join(step, ["node", "label"])
                   .select("word", "text", F.concat("node", "label").alias("node"), "is_word",
                           (F.col("at") + F.length("label")).alias("at"), "edits"))
-        reached = staged(fresh.unionByName(edited), "trie-states")
+        reached = staged(fresh.unionByName(edited).hint("rebalance"), "trie-states")
         ended = (F.col("edits") == 1) & (F.col("at") == F.length("text"))
         pairs = reached.where(ended & F.col("is_word")).select("word", "node")
         found = pairs if found is None else found.union(pairs)
