@@ -128,7 +128,7 @@ def _search(docs: DataFrame, block: list[tuple], k: int, text: str, key: str) ->
     order = Window.partitionBy("item").orderBy(F.desc("score"), "first")
     chosen = staged(chosen.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k), "best-classes")
     # The first members of a class are enough, however many it has.
-    members = (bags.join(chosen.select(*same).distinct(), same)
+    members = (bags.join(chosen.select(*same), same, "left_semi")
                .withColumn("_place", F.row_number().over(Window.partitionBy(*same).orderBy("doc"))).where(F.col("_place") <= k))
     ranked = (chosen.drop("_place").join(members.select(*same, "doc"), same)
               .withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "doc")))

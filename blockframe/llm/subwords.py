@@ -18,7 +18,9 @@ from blockframe.llm.common import kept_by_worker, slices, texts
 SPACE_MARK = "▁"
 # No piece joins a character to a later space or touches a line end, so these parts merge on their own.
 PART = re.compile(r"\n| +[^ \n]*|[^ \n]+")
-KNOWN = 500_000     # parts whose ids a worker keeps; others are merged again when they return
+KNOWN = 300_000     # parts whose ids a worker keeps; others are merged again when they return
+AT_ONCE = 1_000_000  # characters or ids that are worked on at once
+CUT = re.compile(r"(?<=[^ ])(?= )|(?<=\n)|(?=\n)")
 NEVER = np.iinfo(np.int64).max
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -126,9 +128,8 @@ class Vocabulary:
         spread[spread >= self.size] = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         return np.repeat(part, times), spread
 
-    def encode(self, bodies: list[str]) -> list[bytes]:
-        """Ids of each text as 32-bit numbers; parts that texts share are merged once."""
-        found = [PART.findall(" " + b.replace(SPACE_MARK, " ")) if b else [] for b in bodies]
+    def _encode_some(self, bodies: list[str]) -> list[bytes]:
+        found = [PART.findall(b) for b in bodies]
         new = list(set().union(*found).difference(self.known))
         ids = dict(zip(new, (x.tobytes() for x in self.merge(new)), strict=True)) if new else {}
         out = [b"".join([ids[p] if p in ids else self.known[p] for p in parts]) for parts in found]
@@ -136,19 +137,49 @@ class Vocabulary:
             self.known |= ids
         return out
 
+    def encode(self, bodies: list[str]) -> list[bytes]:
+        """Ids of each text as 32-bit numbers; parts that texts share are merged once."""
+        out: list[list[bytes]] = [[] for _ in bodies]
+        rows, some, size = [], [], 0
+
+        def flush() -> None:
+            nonlocal rows, some, size
+            for row, ids in zip(rows, self._encode_some(some), strict=True):
+                out[row].append(ids)
+            rows, some, size = [], [], 0
+
+        for row, body in enumerate(bodies):
+            whole = " " + body.replace(SPACE_MARK, " ") if body else ""
+            start = 0
+            while start < len(whole):
+                cut = CUT.search(whole, start + AT_ONCE)
+                end = cut.start() if cut else len(whole)
+                rows.append(row)
+                some.append(whole[start:end])
+                size += end - start
+                start = end
+                if size >= AT_ONCE:
+                    flush()
+        flush()
+        return [b"".join(x) for x in out]
+
+    def _surface_of(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        skip = np.repeat(self.starts[ids] - np.cumsum(lengths) + lengths, lengths)
+        return self.surface[skip + np.arange(len(skip))].tobytes()
+
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
         """Texts of runs of ids, each of which stops before one of ``ends``."""
         lengths = self.lengths[ids]
-        after = np.cumsum(lengths)
-        spelled = self.surface[np.repeat(self.starts[ids] - after + lengths, lengths) + np.arange(lengths.sum())]
-        bounds = np.concatenate([[0], after])[np.concatenate([[0], ends])]
+        spelled = b"".join(self._surface_of(ids[i:i + AT_ONCE // 8]) for i in range(0, len(ids), AT_ONCE // 8))
+        bounds = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], ends])]
         bodies = []
         for first, last, start, stop in zip(np.concatenate([[0], ends[:-1]]), ends, bounds[:-1], bounds[1:], strict=True):
             shown = first
             while shown < last and not lengths[shown]:
                 shown += 1
             start += shown < last and self.marked[ids[shown]]  # the space that encoding puts first
-            bodies.append(spelled[start:stop].tobytes().decode("utf-8", "each_byte"))
+            bodies.append(spelled[start:stop].decode("utf-8", "each_byte"))
         return bodies
 
 
@@ -168,7 +199,7 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", ids: str = "id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _vocabulary(model)
         end = np.int32(words.end_id).tobytes()
-        for batch in slices(batches, ids):
+        for batch in slices(batches, ids, AT_ONCE):
             found = [x + end for x in words.encode([t.decode() for t in texts(batch, ids)])]
             ends = np.cumsum([0, *(len(x) // 4 for x in found)])
             column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -183,10 +214,14 @@ def decode_ids(encoded: DataFrame, model: str, ids: str = "ids", text: str = "te
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _vocabulary(model)
-        for batch in batches:
-            column = batch.column(ids)
-            lengths = np.array(column.value_lengths().fill_null(0))
-            bodies = words.decode(np.asarray(column.flatten()), np.cumsum(lengths)) if batch.num_rows else []
-            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, pa.array(bodies, pa.string())], names=[*kept, text])
+        for whole in batches:
+            sizes = np.array(whole.column(ids).value_lengths().fill_null(0))
+            start = 0
+            while start < whole.num_rows:
+                ends = np.cumsum(sizes[start:])
+                batch = whole.slice(start, max(1, int(np.searchsorted(ends, AT_ONCE, "right"))))
+                start += batch.num_rows
+                bodies = words.decode(np.asarray(batch.column(ids).flatten()), ends[:batch.num_rows])
+                yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, pa.array(bodies, pa.string())], names=[*kept, text])
 
     return encoded.mapInArrow(decode, encoded.select(*kept, F.lit("").alias(text)).schema)
