@@ -11,6 +11,8 @@ block is ever loaded twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -93,17 +95,21 @@ def load_range(spark: SparkSession, raw_root: str, target_root: str, dataset: st
 
 
 def raw_incremental_load(spark: SparkSession, raw_root: str, target_root: str | None = None,
-                         head: int | None = None, margin: int = 100) -> DataFrame:
-    """Load the next reorg-safe range of all datasets in the folder, blocks first.
+                         head: int | None = None, margin: int = 100,
+                         datasets: Sequence[str] = LOAD_ORDER) -> DataFrame:
+    """Load the next reorg-safe range of the chosen ``datasets`` in the folder, blocks first.
 
     ``head`` is the chain's latest block.  Without it the extracts are taken
     as final and everything extracted is eligible.  Datasets that were not
     extracted are left out.  Returns one report row for each other dataset; a
     failed load raises."""
     target_root = target_root or new_work_dir(spark, "raw_load")
+    unknown = set(datasets) - set(LOAD_ORDER)
+    if unknown:
+        raise ValueError(f"unknown datasets {sorted(unknown)}")
     report = []
     for dataset in LOAD_ORDER:
-        if not path_exists(spark, raw_path(raw_root, dataset)):
+        if dataset not in datasets or not path_exists(spark, raw_path(raw_root, dataset)):
             continue
         loaded = read_loaded(spark, f"{target_root}/{dataset}")
         if loaded is None:

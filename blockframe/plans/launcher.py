@@ -15,6 +15,9 @@ Example file::
     head = 20500000                     # latest block; omit for final extracts
     rpc_url = "http://node:8545"        # optional: fetch view calls from a node
     groups = ["token", "amm", "account"]
+    datasets = ["blocks", "transactions", "logs"]               # by default all
+    weth = "0xc02aaa39b223fe8d0a0e5c4f27ead9083c756cc2"         # wrapped native token
+    report_days = 7
 
     [chains.base]
     raw_root = "s3://extracts/base"
@@ -30,6 +33,7 @@ import tomllib
 
 from blockframe.operators.enrich import JsonRpcTransport
 from blockframe.plans.chains import GROUPS, ChainConfig, run_chain
+from blockframe.schemas import LOAD_ORDER
 from blockframe.session import build_session
 
 
@@ -44,10 +48,12 @@ def load_config(text: str) -> tuple[list[ChainConfig], dict[str, tuple[str, ...]
     for name, c in conf.get("chains", {}).items():
         if "raw_root" not in c:
             raise ValueError(f"chain {name!r} needs raw_root")
-        url = c.get("rpc_url")
+        url, weth = c.get("rpc_url"), c.get("weth")
         chains.append(ChainConfig(
             name=name, raw_root=c["raw_root"], out_root=f"{out_root.rstrip('/')}/{name}",
             head=c.get("head"), margin=int(c.get("safe_block_margin", margin)),
+            datasets=tuple(c.get("datasets", LOAD_ORDER)), report_days=int(c.get("report_days", 7)),
+            weth=bytes.fromhex(weth.removeprefix("0x")) if weth else "default",
             transport=JsonRpcTransport(url) if url else None,
         ))
         groups[name] = tuple(c.get("groups", GROUPS))

@@ -61,7 +61,7 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.hint("rebalance").write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
 
-def _committed(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+def committed(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
     """Folders ``<prefix>=N`` of a path that were written to the end, by N."""
     names = [d for d in list_dirs(spark, path) if d.startswith(f"{prefix}=") and path_exists(spark, f"{path}/{d}/_SUCCESS")]
     return {int(d.partition("=")[2]): f"{path}/{d}" for d in names}
@@ -70,9 +70,9 @@ def _committed(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
 def read_partials(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Partial rows of a rollup: its newest snapshot and the batches after it."""
     schema = partial_schemas(spark)[table]
-    snapshots = _committed(spark, f"{root}/{table}{SNAPSHOTS}", "through")
+    snapshots = committed(spark, f"{root}/{table}{SNAPSHOTS}", "through")
     through = max(snapshots, default=-1)
-    batches = _committed(spark, f"{root}/{table}", "batch_id")
+    batches = committed(spark, f"{root}/{table}", "batch_id")
     paths = [snapshots[through]] if snapshots else []
     paths += [path for n, path in batches.items() if n > through]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
@@ -84,8 +84,8 @@ def compact(spark: SparkSession, root: str, table: str) -> int | None:
     The snapshot's name says which batch it covers last, and it counts once it is
     written to the end, so a stopped run changes nothing.  Returns that batch, or
     None if there is nothing to merge.  Batches it covers are no longer read."""
-    through = max(_committed(spark, f"{root}/{table}", "batch_id"), default=None)
-    if through is None or through in _committed(spark, f"{root}/{table}{SNAPSHOTS}", "through"):
+    through = max(committed(spark, f"{root}/{table}", "batch_id"), default=None)
+    if through is None or through in committed(spark, f"{root}/{table}{SNAPSHOTS}", "through"):
         return None
     merged = MERGES[table](read_partials(spark, root, table))
     merged.write.mode("overwrite").parquet(f"{root}/{table}{SNAPSHOTS}/through={through}")

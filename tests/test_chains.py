@@ -1,5 +1,8 @@
 """Multi-chain runs with a stand-in node for view calls."""
 
+import datetime as dt
+from dataclasses import replace
+
 import pytest
 
 from blockframe.operators import enrich
@@ -58,6 +61,30 @@ def test_a_group_added_later_gets_its_history_from_few_datasets(spark, data_dir)
     assert late.count() > 0 and late.exceptAll(once).count() == once.exceptAll(late).count() == 0
 
 
+def _contents(spark, cfg):
+    """Counts of all tables, and the rows of the rollups."""
+    names = [*cfg.datasets, *chains.chain_tables(cfg)]
+    counts = {n: chains.read_chain_table(spark, cfg, n).count() for n in names}
+    merged = {n: sorted(map(str, chains.read_chain_table(spark, cfg, n).collect())) for n in ("erc20_balances", "amm_v3_stats")}
+    return counts, merged
+
+
+def test_runs_that_find_nothing_new_lose_no_blocks(spark, data_dir):
+    """Datasets that arrive late, or not at all for a while, end like a single run."""
+    out, whole = new_work_dir(spark, "chains-grow"), f"{data_dir}/odd"
+    median = int(spark.read.parquet(f"{whole}/raw_blocks.parquet").approxQuantile("block_number", [0.5], 0.0)[0])
+    for dataset in ("blocks", "transactions", "logs", "native_transfers", "contracts"):
+        rows = spark.read.parquet(f"{whole}/raw_{dataset}.parquet")
+        (rows if dataset == "blocks" else rows.limit(0)).write.parquet(f"{out}/blocks-only/raw_{dataset}.parquet")
+    grown = chains.ChainConfig("grown", whole, f"{out}/grown", weth="label", as_of=dt.datetime(2024, 7, 31, tzinfo=dt.timezone.utc))
+    for root, head in (("blocks-only", median), (None, median), (None, None)):
+        cfg = replace(grown, raw_root=f"{out}/{root}" if root else whole, head=head, margin=0, weth=chains._weth(spark, grown))
+        chains.run_chains(spark, [cfg])
+    once = replace(grown, out_root=f"{out}/once")
+    chains.run_chains(spark, [once])
+    assert _contents(spark, grown) == _contents(spark, once)
+
+
 def test_launcher_config():
     from blockframe.plans.launcher import load_config
 
@@ -72,12 +99,17 @@ raw_root = "/x/eth"
 head = 100
 rpc_url = "http://node.invalid:8545"
 groups = ["token"]
+datasets = ["blocks", "logs"]
+weth = "0x00ff"
+report_days = 3
 [chains.base]
 raw_root = "/x/base"
 """
     cfgs, groups = load_config(text)
     eth, base = cfgs
     assert (eth.out_root, eth.head, eth.margin, groups["ethereum"]) == ("/warehouse/ethereum", 100, 50, ("token",))
+    assert (eth.datasets, eth.weth, eth.report_days) == (("blocks", "logs"), b"\x00\xff", 3)
+    assert (len(base.datasets), base.weth, base.report_days) == (5, "default", 7)
     assert eth.transport is not None and base.transport is None
     assert groups["base"] == ("token", "amm", "account")
 
