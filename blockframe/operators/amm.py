@@ -37,7 +37,8 @@ def merge_v3_stats(partials: DataFrame) -> DataFrame:
 
 
 def finalize_v3_stats(merged: DataFrame) -> DataFrame:
-    df = u256.render_limb_sums(merged, "a", "volume0", mode="exact", top="a_top")
+    # Corrections may have taken all swaps of a day back.
+    df = u256.render_limb_sums(merged.where("swap_count != 0"), "a", "volume0", mode="exact", top="a_top")
     df = u256.render_limb_sums(df, "b", "volume1", mode="exact", top="b_top")
     return df.select("pool", "date", "swap_count", "volume0", "volume1")
 
