@@ -238,13 +238,28 @@ def failed_transactions_by_destination(all_transactions: DataFrame) -> DataFrame
 PAGE_ORDER = ["block_number", "timestamp", "transaction_hash", "transaction_index"]
 
 
+def page_index(transactions: DataFrame, group: int = 10_000) -> DataFrame:
+    """Transactions of each block (``in_block``) and in all blocks ``before`` it.
+
+    Small enough to store beside the table, so that any page finds its blocks.  Running
+    totals are taken over groups of blocks first, so no task sees all blocks."""
+    counts = transactions.groupBy("block_number").agg(F.count(F.lit(1)).alias("in_block")).withColumn(
+        "_group", F.floor(F.col("block_number") / group))
+    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = counts.groupBy("_group").agg(F.sum("in_block").alias("_rows")).select(
+        "_group", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_group").orderBy("block_number").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.join(groups, "_group").select(
+        "block_number", "in_block", (F.col("_before") + F.coalesce(F.sum("in_block").over(within), F.lit(0))).alias("before"))
+
+
 def transactions_page(transactions: DataFrame, size: int = 1_000_000, offset: int = 0,
-                      after: tuple | None = None) -> DataFrame:
+                      after: tuple | None = None, index: DataFrame | None = None) -> DataFrame:
     """One page of transactions in storage order.
 
-    ``offset`` skips rows from the start, which funnels ``offset + size`` rows
-    through one task, so it suits shallow pages.  For paging through all of
-    history pass ``after``, the (block_number, timestamp, transaction_hash,
+    ``offset`` skips rows from the start.  A page index, given or made here, tells which
+    blocks hold the page, and only these are read and sorted.  To page through all of
+    history, pass ``after``, the (block_number, timestamp, transaction_hash,
     transaction_index) of the previous page's last row: the filter reaches
     the scan and only ``size`` rows per task are kept."""
     df = transactions
@@ -254,8 +269,15 @@ def transactions_page(transactions: DataFrame, size: int = 1_000_000, offset: in
         df = df.where(key > F.struct(F.lit(b).cast("bigint"), F.lit(t).cast("timestamp"),
                                      F.lit(h).cast("binary"), F.lit(i).cast("bigint")))
         df = df.where(F.col("block_number") >= F.lit(b))
-    ordered = df.orderBy(*PAGE_ORDER)
-    return ordered.offset(offset).limit(size) if offset else ordered.limit(size)
+        index = None
+    if offset:
+        index = page_index(df) if index is None else index
+        first, last, before = index.where((F.col("before") < offset + size) & (F.col("before") + F.col("in_block") > offset)).agg(
+            F.min("block_number"), F.max("block_number"), F.min("before")).first()
+        if first is None:
+            return df.limit(0)
+        return df.where(F.col("block_number").between(first, last)).orderBy(*PAGE_ORDER).offset(offset - before).limit(size)
+    return df.orderBy(*PAGE_ORDER).limit(size)
 
 
 def sender_retention(transactions: DataFrame) -> DataFrame:

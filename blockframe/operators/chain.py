@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockframe.functions import u256
 from blockframe.functions.evm import ZERO_ADDRESS, utc_date
+from blockframe.operators.graph import checkpointed
 
 
 def daily_chain_activity(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -122,19 +123,32 @@ def address_first_seen(transactions: DataFrame) -> DataFrame:
                       F.col("__first.timestamp").alias("first_timestamp"), "tx_count")
 
 
-def gas_price_daily_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate daily median and 90th percentile of gas price.
-
-    A mergeable quantile sketch per day; rank error is at most
-    1/``accuracy`` of the day's count, and every returned value is one of the
-    day's gas prices (exactly so for prices below 2^53 wei)."""
-    agg = transactions.groupBy(utc_date(F.col("timestamp")).alias("date")).agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.percentile_approx(F.col("gas_price"), [0.5, 0.9], accuracy).alias("__q"),
-    )
-    return agg.select("date", "transactions",
-                      F.col("__q")[0].cast("decimal(20,0)").alias("p50"),
-                      F.col("__q")[1].cast("decimal(20,0)").alias("p90"))
+def gas_price_daily_quantiles(transactions: DataFrame) -> DataFrame:
+    """Daily median and 90th percentile of gas price, exact at any size.
+
+    Prices are counted once per day.  Four rounds then narrow the range that holds each
+    rank, by five decimal digits at a time, so no task sorts the prices of a day."""
+    date = utc_date(F.col("timestamp")).alias("date")
+    counts = checkpointed(transactions.groupBy(date, "gas_price").agg(F.count(F.lit(1)).alias("n")))
+    days = counts.groupBy("date").agg(F.sum("n").alias("transactions"),
+                                      F.sum(F.when(F.col("gas_price").isNotNull(), F.col("n"))).alias("priced"))
+    price = "decimal(20,0)"
+    # The place of each rank among the prices from ``low`` on.
+    sought = days.select("date", F.explode(F.array(F.lit(50), F.lit(90))).alias("percent"), F.lit(0).cast(price).alias("low"),
+                         F.expr("(priced * percent + 99) div 100").alias("place"))
+    for digits in (15, 10, 5, 0):
+        def floor_to(zeros: int) -> Column:
+            return (F.col("gas_price") - F.col("gas_price") % F.lit(10 ** zeros).cast(price)).cast(price)
+
+        within = counts.join(sought, "date")
+        if digits < 15:
+            within = within.where(floor_to(digits + 5) == F.col("low"))
+        found = within.groupBy("date", "percent", "place", floor_to(digits).alias("next")).agg(F.sum("n").alias("n"))
+        upto = F.sum("n").over(Window.partitionBy("date", "percent").orderBy("next"))
+        sought = checkpointed(found.withColumn("upto", upto).where("upto >= place and upto - n < place").select(
+            "date", "percent", F.col("next").alias("low"), (F.col("place") - F.col("upto") + F.col("n")).alias("place")))
+    values = sought.groupBy("date").agg(*[F.max(F.when(F.col("percent") == p, F.col("low"))).alias(f"p{p}") for p in (50, 90)])
+    return days.join(values, "date", "left").select("date", "transactions", "p50", "p90")
 
 
 def top_gas_consumers(transactions: DataFrame, k: int = 10) -> DataFrame:

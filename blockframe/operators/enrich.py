@@ -10,10 +10,14 @@ each field fails on its own.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from blockframe.operators.graph import checkpointed
+from blockframe.session import committed
+
 # Four-byte selectors of the zero-argument view calls that are decoded.
 SELECTORS = {
     "name": bytes.fromhex("06fdde03"),
@@ -124,10 +128,18 @@ class JsonRpcTransport:
         self.chunk = chunk
 
     def call_many(self, requests: Sequence[tuple[bytes, bytes]]) -> list[bytes | None]:
+        out = self.try_many(requests)
+        for answer in out:
+            if isinstance(answer, Exception):
+                raise answer
+        return out
+
+    def try_many(self, requests: Sequence[tuple[bytes, bytes]]) -> list[bytes | None | Exception]:
+        """As ``call_many``, but with an exception in the place of each missing answer."""
         import json
         import urllib.request
 
-        out: list[bytes | None] = []
+        out: list[bytes | None | Exception] = []
         for start in range(0, len(requests), self.chunk):
             part = requests[start:start + self.chunk]
             body = [
@@ -137,8 +149,12 @@ class JsonRpcTransport:
             ]
             req = urllib.request.Request(self.url, data=json.dumps(body).encode(),
                                          headers={"Content-Type": "application/json"})
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                answers = {a["id"]: a for a in json.loads(resp.read())}
+            try:
+                with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+                    answers = {a.get("id"): a for a in json.loads(resp.read())}
+            except (OSError, ValueError, AttributeError) as unreachable:
+                out += [RuntimeError(f"node failed to answer: {unreachable}")] * len(part)
+                continue
             for i in range(len(part)):
                 answer = answers.get(i, {"error": {"message": "no answer"}})
                 error = answer.get("error")
@@ -147,7 +163,7 @@ class JsonRpcTransport:
                 elif error.get("code") == REVERTED or "revert" in str(error.get("message")).lower():
                     out.append(None)
                 else:
-                    raise RuntimeError(f"node failed to answer a call: {error}")
+                    out.append(RuntimeError(f"node failed to answer a call: {error}"))
         return out
 
 
@@ -182,3 +198,55 @@ def fetch_contract_calls(keys: DataFrame, key: str, functions: Sequence[str], tr
             })
 
     return addresses.mapInPandas(run, CALL_SCHEMA)
+
+
+def metadata_calls(erc20: DataFrame, erc721: DataFrame, v3_swaps: DataFrame) -> DataFrame:
+    """The view calls (address, function) that describe all tokens, collections and pools seen, each once."""
+    kinds = ((erc20, "contract", ERC20_FUNCTIONS), (erc721, "contract", ERC721_FUNCTIONS), (v3_swaps, "pool", POOL_FUNCTIONS))
+    calls = [seen.select(F.col(key).alias("address")).distinct().select(
+        "address", F.explode(F.array(*[F.lit(f) for f in functions])).alias("function")) for seen, key, functions in kinds]
+    return reduce(DataFrame.unionByName, calls).distinct()
+
+
+def stored_answers(spark: SparkSession, path: str) -> DataFrame:
+    """All answers stored at ``path``; ``part`` numbers the chunk that brought each."""
+    parts = committed(spark, path, "part")
+    schema = f"{CALL_SCHEMA}, part int"
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*parts.values())
+
+
+def store_answers(calls: DataFrame, path: str, transport, partitions: int = 16, chunk: int = 100_000) -> int:
+    """Ask the node for every call (address, function) that has no answer at ``path`` yet, and store what it says.
+
+    Calls go out in chunks of about ``chunk``, each stored once it is done, so a run that is
+    stopped loses one chunk at most.  Calls that the node leaves unanswered don't keep the others
+    from being stored; the run then ends with an error, and the next one asks for these alone.
+    A reverted call is an answer, with a NULL result.  Returns the number of calls made."""
+    spark = calls.sparkSession
+    known = stored_answers(spark, path)
+    pending = checkpointed(calls.select("address", "function").distinct().join(known, ["address", "function"], "left_anti"))
+    asked, missing = pending.count(), 0
+    chunks = -(-asked // chunk)
+    first = max(committed(spark, path, "part"), default=-1) + 1
+
+    def ask(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            requests = [(bytes(a), SELECTORS[f]) for a, f in zip(pdf["address"], pdf["function"], strict=True)]
+            answers = transport.try_many(requests)
+            failed = [isinstance(a, Exception) for a in answers]
+            yield pdf.assign(result=pd.Series([None if f else a for a, f in zip(answers, failed, strict=True)], dtype=object, index=pdf.index),
+                             missing=failed)
+
+    for number in range(chunks):
+        part = pending.where(F.pmod(F.xxhash64("address", "function"), F.lit(chunks)) == number)
+        outcome, seen = part.repartition(partitions).mapInPandas(ask, f"{CALL_SCHEMA}, missing boolean"), Observation()
+        (outcome.observe(seen, F.count_if("missing").alias("missing")).where(~F.col("missing")).drop("missing")
+         .write.mode("overwrite").parquet(f"{path}/part={first + number}"))
+        missing += seen.get["missing"]
+    if missing:
+        raise RuntimeError(f"the node left {missing} of {asked} calls unanswered; the others are stored")
+    return asked

@@ -82,7 +82,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def committed(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Folders ``<prefix>=N`` of a path that were written to the end, by N."""
+    names = [d for d in list_dirs(spark, path) if d.startswith(f"{prefix}=") and path_exists(spark, f"{path}/{d}/_SUCCESS")]
+    return {int(d.partition("=")[2]): f"{path}/{d}" for d in names}
+
+
 __all__ = [
     "SESSION_SETTINGS", "build_session", "checkpoint_root", "new_work_dir",
-    "path_exists", "list_dirs",
+    "path_exists", "list_dirs", "committed",
 ]

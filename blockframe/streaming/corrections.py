@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from blockframe.session import list_dirs, path_exists
+from blockframe.session import committed
 
 LEDGER = "_corrections"
 ENTRY = "table string, first_block long, last_block long, through long, failures_through long"
@@ -35,12 +35,6 @@ class Correction:
     failures_through: int
 
 
-def committed(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
-    """Folders ``<prefix>=N`` of a path that were written to the end, by N."""
-    names = [d for d in list_dirs(spark, path) if d.startswith(f"{prefix}=") and path_exists(spark, f"{path}/{d}/_SUCCESS")]
-    return {int(d.partition("=")[2]): f"{path}/{d}" for d in names}
-
-
 def corrections(spark: SparkSession, root: str) -> list[Correction]:
     """All entries of the ledger, in order; there are a few for each correction."""
     entries = committed(spark, f"{root}/{LEDGER}", "correction")

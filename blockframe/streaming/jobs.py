@@ -25,9 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 from blockframe.operators import accounts, amm, balances, events, ingest
 from blockframe.plans.inputs import to_logs
 from blockframe.schemas import RAW_LOGS, RAW_TRANSACTIONS
-from blockframe.session import list_dirs, path_exists
+from blockframe.session import committed, list_dirs, path_exists
+from blockframe.sources.raw import raw_scan
 from blockframe.streaming.corrections import (
-    FAILED, commit, committed, correction_path, corrections, failed_hashes, failures_through, next_number, visible_rows,
+    FAILED, commit, correction_path, corrections, failed_hashes, failures_through, next_number, visible_rows,
 )
 
 PARTIALS_BALANCES = "erc20_balance_partials"
@@ -325,18 +326,20 @@ def read_eoa_summary(spark: SparkSession, root: str) -> DataFrame:
 # --- raw log ingest -------------------------------------------------------
 
 
-def process_raw_log_batch(batch: DataFrame, batch_id: int, root: str, transactions: DataFrame) -> None:
-    """Store logs whose transaction has not failed, by the transactions known when the batch runs."""
-    failed = ingest.failed_hashes(transactions)
+def process_raw_log_batch(batch: DataFrame, batch_id: int, root: str, transactions: str) -> None:
+    """Store logs whose transaction has not failed, by the transaction files present when the batch runs."""
+    failed = ingest.failed_hashes(raw_scan(batch.sparkSession, transactions, "transactions"))
     logs = to_logs(batch).join(failed, "transaction_hash", "left_anti").select(*ingest.LOG_COLS)
     write_batch(logs, f"{root}/{LOGS_TABLE}", batch_id)
 
 
-def start_raw_log_ingest(spark: SparkSession, source_dir: str, root: str, raw_transactions: DataFrame,
+def start_raw_log_ingest(spark: SparkSession, source_dir: str, root: str, raw_transactions: str,
                          checkpoint: str | None = None, available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
     """Append arriving raw log files to the logs table, exactly once per log;
-    logs of failed transactions are left out."""
+    logs of failed transactions are left out.  ``raw_transactions`` is the path of the
+    transaction files, which every batch lists anew.  ``settle_failures`` takes out logs
+    whose transactions turn out later to have failed."""
     raw = _source(spark, source_dir, RAW_LOGS)
     return _start(raw.dropDuplicates(["transaction_hash", "log_index"]),
                   lambda df, bid: process_raw_log_batch(df, bid, root, raw_transactions),

@@ -185,6 +185,28 @@ def erc20_meta(root):
                       best(c, "decimals", decode_uint8)) for c in contracts}
 
 
+def decode_address(res):
+    return res[12:].hex() if res is not None and len(res) == 32 and not any(res[:12]) else None
+
+
+def _call_values(root, keys, functions, decode):
+    found = defaultdict(list)
+    for r in rows(root, "contract_calls"):
+        value = decode(r["result"])
+        if value is not None:
+            found[r["address"], r["function"]].append(value)
+    return {k.hex(): tuple(min(found[k, f], default=None) for f in functions) for k in keys}
+
+
+def erc721_meta(root):
+    keys = {r["address"] for r in logs(root) if r["topic0"] == TRANSFER and None not in (r["topic1"], r["topic2"], r["topic3"])}
+    return _call_values(root, keys, ("name", "symbol"), decode_string)
+
+
+def amm_v3_pools(root):
+    return _call_values(root, {r["address"] for r in logs(root) if r["topic0"] == V3_SWAP}, ("token0", "token1"), decode_address)
+
+
 def components(root):
     """Union-find over native and fungible transfer edges (zero address excluded)."""
     parent = {}

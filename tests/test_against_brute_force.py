@@ -6,7 +6,9 @@ import math
 import pytest
 
 from tests import brute
+from blockframe.operators import enrich
 from blockframe.plans import accounts, amm, chain, enrichment, tokens
+from blockframe.plans.inputs import ChainInputs
 
 DIRS = ["sf0.01", "odd"]
 
@@ -142,21 +144,13 @@ def test_hot_contracts(spark, root):
     assert norm == want
 
 
-def test_gas_price_quantiles_are_observed_and_close(spark, root):
-    txs = brute.transactions(root)
+def test_gas_price_quantiles_are_exact(spark, root):
     per_day = {}
-    for r in txs:
+    for r in brute.transactions(root):
         per_day.setdefault(brute.day(r["timestamp"]), []).append(int(r["gas_price"]))
-    for r in chain.gas_price_daily_quantiles(spark, root).collect():
-        prices = sorted(per_day[r["date"]])
-        n = len(prices)
-        assert r["transactions"] == n
-        for q, got in ((0.5, int(r["p50"])), (0.9, int(r["p90"]))):
-            assert got in prices
-            target = math.ceil(q * n)
-            lo = prices.index(got) + 1
-            hi = n - prices[::-1].index(got)
-            assert lo - 0.01 * n <= target <= hi + 0.01 * n
+    want = {d: (len(p), *(sorted(p)[math.ceil(len(p) * q / 100) - 1] for q in (50, 90))) for d, p in per_day.items()}
+    got = {r["date"]: (r["transactions"], int(r["p50"]), int(r["p90"])) for r in chain.gas_price_daily_quantiles(spark, root).collect()}
+    assert got == want
 
 
 def test_approx_destination_activity_bounds(spark, root):
@@ -188,3 +182,28 @@ def test_address_counterparties(spark, root):
     got = {r["address"]: (r["sent"], r["sent_to"], r["received"], r["received_from"])
            for r in tokens.address_counterparties(spark, root).collect()}
     assert got == brute.address_counterparties(root)
+
+
+def test_collection_and_pool_metadata(spark, root):
+    got = {r["contract"]: (r["name"], r["symbol"]) for r in enrichment.erc721_meta(spark, root).collect()}
+    assert got == brute.erc721_meta(root)
+    got = {r["pool"]: (r["token0"], r["token1"]) for r in enrichment.amm_v3_pools(spark, root).collect()}
+    assert got == brute.amm_v3_pools(root)
+
+
+def test_new_collections_and_pools_leave_out_stored_ones(spark, root):
+    inputs = ChainInputs(spark, root)
+    for seen, key, want in ((inputs.erc721_transfers(), "contract", brute.erc721_meta(root)),
+                            (inputs.amm_v3_swaps(), "pool", brute.amm_v3_pools(root))):
+        stored = sorted(want)[::2]
+        table = spark.createDataFrame([(bytes.fromhex(a),) for a in stored], f"{key} binary")
+        got = [bytes(r[0]).hex() for r in enrich.new_keys(seen, key, table).collect()]
+        assert sorted(got) == sorted(set(want) - set(stored))
+
+
+def test_transfer_legs(spark, root):
+    got = sorted((r["contract"], r["address"], r["transaction_hash"], r["log_index"], r["sign"], r["value"])
+                 for r in tokens.transfer_legs(spark, root).collect())
+    want = sorted((c.hex(), a.hex(), r["transaction_hash"].hex(), r["log_index"], sign, str(v))
+                  for r, c, sender, to, v in brute.erc20_transfers(root) for a, sign in ((sender, -1), (to, 1)))
+    assert got == want

@@ -213,6 +213,9 @@ def test_pages_by_offset_and_by_cursor_agree(spark):
     flat = [tuple(r) for p in by_offset for r in p]
     assert flat == [tuple(r) for p in pages for r in p]
     assert len(flat) == 15 and len(set(flat)) == 15
+    index = {r["block_number"]: (r["before"], r["in_block"]) for r in accounts.page_index(df, group=2).collect()}
+    assert index == {b: (3 * b, 3) for b in range(5)}
+    assert accounts.transactions_page(df, 4, 99).count() == 0
 
 
 def test_days_and_hours_do_not_follow_the_session_zone(spark):

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from blockframe.operators import amm, balances
 from blockframe.plans.inputs import ChainInputs
+from blockframe.sources.raw import raw_path
 from blockframe.streaming import jobs
 
 
@@ -59,9 +60,9 @@ def test_raw_log_stream_equals_batch_ingest(spark, data_dir, tmp_path):
     chain = ChainInputs(spark, f"{data_dir}/odd")
     source, root = str(tmp_path / "in"), str(tmp_path / "tables")
     publish_newer = _split_write(chain.raw("logs"), source)
-    jobs.await_stream(jobs.start_raw_log_ingest(spark, source, root, chain.raw("transactions")))
+    jobs.await_stream(jobs.start_raw_log_ingest(spark, source, root, raw_path(f"{data_dir}/odd", "transactions")))
     publish_newer()
-    jobs.await_stream(jobs.start_raw_log_ingest(spark, source, root, chain.raw("transactions")))
+    jobs.await_stream(jobs.start_raw_log_ingest(spark, source, root, raw_path(f"{data_dir}/odd", "transactions")))
     want = ingest.ingest_logs(chain.raw("logs"), chain.raw("transactions"))
     assert _rows(jobs.read_logs_table(spark, root)) == _rows(want)
 
@@ -76,8 +77,26 @@ def test_streams_share_a_root_and_drop_repeats(spark, data_dir, tmp_path):
     jobs.catch_up(spark, source, root, chain.weth, balances_only)
     chain.raw("logs").write.parquet(f"{source}/again")  # copies of the older half and the newer half
     jobs.catch_up(spark, source, root, chain.weth, balances_only)
-    jobs.await_stream(jobs.start_raw_log_ingest(spark, source, root, chain.raw("transactions")))
+    jobs.await_stream(jobs.start_raw_log_ingest(spark, source, root, raw_path(f"{data_dir}/odd", "transactions")))
     want = balances.erc20_balances(chain.erc20_transfers()).select("contract", "address", "balance")
     assert _rows(jobs.read_erc20_balances(spark, root).select("contract", "address", "balance")) == _rows(want)
     want = ingest.ingest_logs(chain.raw("logs"), chain.raw("transactions"))
     assert _rows(jobs.read_logs_table(spark, root)) == _rows(want)
+
+
+def test_log_stream_sees_transactions_that_arrive_later(spark, data_dir, tmp_path):
+    chain = ChainInputs(spark, f"{data_dir}/odd")
+    source, root, transactions = (str(tmp_path / name) for name in ("in", "tables", "transactions"))
+    publish_newer = _split_write(chain.raw("logs"), source)
+    chain.raw("transactions").limit(0).write.parquet(f"{transactions}/none")
+    query = jobs.start_raw_log_ingest(spark, source, root, f"{transactions}/*", available_now=False)
+    try:
+        query.processAllAvailable()
+        before = jobs.read_logs_table(spark, root).count()
+        # Made up: every transaction is said to have failed.
+        chain.raw("transactions").withColumn("success", F.lit(False)).write.parquet(f"{transactions}/all")
+        publish_newer()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert before == jobs.read_logs_table(spark, root).count() > 0

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from blockframe.operators import enrich
 from blockframe.plans import accounts, enrichment, ingest
 from blockframe.plans.inputs import ChainInputs
 from blockframe.plans.storage import append_clustered, refresh_table
@@ -107,3 +109,28 @@ def test_chunks_without_commit_marker_are_not_read(spark, data_dir, tmp_path):
     assert rollups.backfill_in_ranges(spark, df, "erc20_balances", path, lo, hi, hi - lo + 1) == [(lo, hi)]
     expected = rollups.backfill_range(df, "erc20_balances", lo, hi).count()
     assert rollups.read_partials(spark, path).count() == expected > 0
+
+
+class FalteringNode:
+    """Answers a share of the calls; the answers are made up for the test."""
+
+    def __init__(self, answers):
+        self.answers = answers
+
+    def try_many(self, requests):
+        return [self.answers(address, selector) for address, selector in requests]
+
+
+def test_unanswered_calls_alone_are_asked_again(spark, tmp_path):
+    path = str(tmp_path / "answers")
+    calls = spark.createDataFrame([(bytes([i]) * 20, f) for i in range(30) for f in ("name", "token0")] * 2, "address binary, function string")
+    none = enrich.stored_answers(spark, path)
+    assert none.count() == 0
+    with pytest.raises(RuntimeError, match="20 of 60 calls unanswered"):
+        enrich.store_answers(calls, path, FalteringNode(lambda a, s: OSError("down") if a[0] % 3 == 0 else None if a[0] % 3 == 1 else a), chunk=25)
+    assert enrich.stored_answers(spark, path).count() == 40
+    # A second run must not repeat the calls that have an answer, reverted ones included.
+    assert enrich.store_answers(calls, path, FalteringNode(lambda a, s: s if a[0] % 3 == 0 else OSError("asked again"))) == 20
+    got = {(r["address"][0], r["function"]): r["result"] and bytes(r["result"]) for r in enrich.stored_answers(spark, path).collect()}
+    assert got == {(i, f): (enrich.SELECTORS[f], None, bytes([i]) * 20)[i % 3] for i in range(30) for f in ("name", "token0")}
+    assert enrich.store_answers(calls, path, FalteringNode(lambda a, s: OSError("asked again"))) == 0
