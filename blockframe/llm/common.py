@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import inspect
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
@@ -39,6 +41,31 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+OTHERS = "_other_columns"
+
+
+def carries_other_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Keep the columns that an operator doesn't use away from the names it gives its own.
+
+    They travel in one struct and come back as they were, except those named like a column
+    of the result."""
+    @functools.wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        given = inspect.signature(operator).bind(docs, *args, **options)
+        given.apply_defaults()
+        used = {"doc_id", *(given.arguments.get(name) for name in ("text", "key", "lang"))}
+        others = [c for c in docs.columns if c not in used]
+        if not others:
+            return operator(docs, *args, **options)
+        packed = F.struct(*[F.col(f"`{c}`") for c in others]).alias(OTHERS)
+        out = operator(docs.select(*[c for c in docs.columns if c in used], packed), *args, **options)
+        made = {c.lower() for c in out.columns}
+        return out.select(*[F.col(f"`{c}`") for c in out.columns if c != OTHERS],
+                          *[F.col(OTHERS).getField(c).alias(c) for c in others if c.lower() not in made])
+
+    return run
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of a corpus folder."""
     return spark.read.parquet(f"{root}/{name}.parquet")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockframe.llm.common import let, letter_words, staged
+from blockframe.llm.common import carries_other_columns, let, letter_words, staged
 
 WINDOW = 13   # words of a passage that count as a hit
 GRAM = 6      # words of a fingerprint
@@ -55,6 +55,7 @@ def _covered(spans: Column) -> Column:
         .alias("words"), F.greatest(a["end"], s["start"] + s["length"]).alias("end")))["words"]
 
 
+@carries_other_columns
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                       item_text: str = "text") -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``items`` and ``contaminated`` to the rows of ``docs``, without the text.

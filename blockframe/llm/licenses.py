@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockframe.llm.common import let, letter_words, staged
+from blockframe.llm.common import carries_other_columns, let, letter_words, staged
 
 # Phrases that name a licence wherever their words stand in a row.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
@@ -40,6 +40,7 @@ def _places(words: Column, label: str, phrase: str) -> Column:
     return F.transform(starts, lambda i: F.struct(i.alias("at"), F.lit(label).alias("label")))
 
 
+@carries_other_columns
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add phrase places, licence ``labels`` and a ``score`` to the rows of ``docs``, without the text.
 

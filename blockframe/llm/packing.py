@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockframe.llm.common import kept_by_worker, numbered, slices, staged, texts
+from blockframe.llm.common import carries_other_columns, kept_by_worker, numbered, slices, staged, texts
 from blockframe.llm.tokens import WordIds
 
 PIECE_COLUMNS = ["piece", "start", "length", "ids_crc32"]
@@ -84,6 +84,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, te
     return body.mapInArrow(cut, docs.select(*kept, *numbers).schema)
 
 
+@carries_other_columns
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 1,
                    text: str = "text") -> DataFrame:
     """Give each piece of each document a place in a sequence of at most ``size`` tokens.

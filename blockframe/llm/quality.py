@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockframe.llm.common import let, staged
+from blockframe.llm.common import carries_other_columns, let, staged
 
 # The most common words of each language that has a reference.
 COMMON_WORDS = {
@@ -89,6 +89,7 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)))
 
 
+@carries_other_columns
 def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """Add the counts, ``base_failed``, both distances and ``kept`` to the rows of ``docs``, without the text.
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockframe.llm.common import gram_hashes, slices, staged, texts, word_hashes
+from blockframe.llm.common import carries_other_columns, gram_hashes, slices, staged, texts, word_hashes
 
 # Positions modulo a period such that any two alignments meet: for all i and j
 # some shift below the period takes both i and j to a position of the cover.
@@ -115,6 +115,7 @@ def without_words(text: bytes, gone: np.ndarray) -> bytes:
     return b"".join([*parts, text[at:]])
 
 
+@carries_other_columns
 def remove_repeats(docs: DataFrame, window: int = 20, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Cut out each word that lies in ``window`` words which also start earlier.
 

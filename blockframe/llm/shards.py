@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockframe.llm.common import numbered, staged
+from blockframe.llm.common import carries_other_columns, numbered, staged
 
 # Atoms of the partition: equal texts always fall into the same cell.  The
 # number is fixed, so the list of cell sizes stays small at any corpus size
@@ -61,6 +61,7 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
     return ends
 
 
+@carries_other_columns
 def shard_by_bytes(docs: DataFrame, shards: int = 40, text: str = "text") -> DataFrame:
     """Add ``size``, ``text_crc32``, ``shard`` and ``slot`` to the rows of ``docs``, without the text.
 

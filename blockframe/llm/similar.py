@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockframe.llm.common import gram_hashes, slices, staged, texts, word_hashes
+from blockframe.llm.common import carries_other_columns, gram_hashes, slices, staged, texts, word_hashes
 from blockframe.llm.components import connected
 
 ROWS = 5            # minima that make up one key of a large set
@@ -191,6 +191,7 @@ def _verified(groups: DataFrame, length: int, similarity: float) -> DataFrame:
             .groupBy("component", "_low", "_high").applyInPandas(compare, "a long, b long"))
 
 
+@carries_other_columns
 def similar_groups(docs: DataFrame, length: int = 5, similarity: float = 0.8, text: str = "text",
                    key: str = "doc_id") -> DataFrame:
     """Add ``n_shingles`` and ``component_id`` to the rows of ``docs``, without the text.

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockframe.llm.common import kept_by_worker, slices, texts
+from blockframe.llm.common import carries_other_columns, kept_by_worker, slices, texts
 
 SPACE_MARK = "▁"
 # No piece joins a character to a later space or touches a line end, so these parts merge on their own.
@@ -187,6 +187,7 @@ def _vocabulary(model: str) -> Vocabulary:
     return kept_by_worker(("subwords", model), lambda: Vocabulary(model))
 
 
+@carries_other_columns
 def encode_texts(docs: DataFrame, model: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Put the ids of each whole text, with an end id behind them, in place of the text.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockframe.llm.common import kept_by_worker, texts
+from blockframe.llm.common import carries_other_columns, kept_by_worker, texts
 
 # Known pre-tokens kept by a worker: about 150 MB of the most common ones.
 # Rarer ones beyond are computed again when they return.
@@ -56,6 +56,7 @@ class PieceCounts(dict):
         return sum(n * self[token] for token, n in found.items())
 
 
+@carries_other_columns
 def count_tokens(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` to the rows of ``docs``, without the text.
 

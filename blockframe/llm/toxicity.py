@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockframe.llm.common import slices, texts, word_hashes
+from blockframe.llm.common import carries_other_columns, slices, texts, word_hashes
 
 BUCKETS = 1 << 20
 WORD = re.compile(rb"[a-z\x80-\xff]+")
@@ -26,7 +26,7 @@ def features(text: bytes) -> np.ndarray:
     return (found >> np.uint64(40)).astype(np.int64) % BUCKETS
 
 
-def train_ftrl(examples: Iterable[tuple[np.ndarray, int]], epochs: int = 6, alpha: float = 1.0,
+def train_ftrl(examples: Iterable[tuple[np.ndarray, int]], epochs: int = 12, alpha: float = 3.0,
                beta: float = 1.0, l1: float = 10.0, l2: float = 0.1) -> np.ndarray:
     """Weights by FTRL-proximal; the last one is the bias.
 
@@ -70,6 +70,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label:
     return {r["bucket"]: r["weight"] for r in ordered.mapInArrow(train, "bucket long, weight double").collect()}
 
 
+@carries_other_columns
 def score_toxicity(docs: DataFrame, weights: dict[int, float], text: str = "text") -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that a text is toxic, to the rows of ``docs``.
 
