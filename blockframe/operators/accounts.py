@@ -197,13 +197,14 @@ def entity_activity(transactions: DataFrame, labels: DataFrame, entities: DataFr
     members = (
         labels.where(F.col("entity_id").isNotNull()).select("address", "entity_id").distinct()
     )
-    sent = transactions.join(
-        members.withColumnRenamed("address", "from_address"), "from_address"
-    ).groupBy("entity_id").agg(F.count(F.lit(1)).alias("sent"))
-    received_rows = transactions.join(members.withColumnRenamed("address", "to_address"), "to_address")
-    received = received_rows.groupBy("entity_id").agg(F.count(F.lit(1)).alias("received"))
+    # Transactions are counted per address and pair first, so busy addresses join as few rows.
+    pairs = transactions.groupBy("from_address", "to_address").agg(F.count(F.lit(1)).alias("n"))
+    sent = (pairs.groupBy(F.col("from_address").alias("address")).agg(F.sum("n").alias("n"))
+            .join(members, "address").groupBy("entity_id").agg(F.sum("n").alias("sent")))
+    arrived = pairs.join(members.withColumnRenamed("address", "to_address"), "to_address")
+    received = arrived.groupBy("entity_id").agg(F.sum("n").alias("received"))
     senders = (
-        received_rows.select("entity_id", "from_address").distinct()
+        arrived.select("entity_id", "from_address").distinct()
         .groupBy("entity_id").agg(F.count(F.lit(1)).alias("senders"))
     )
     names = entities.groupBy("entity_id").agg(
