@@ -220,6 +220,7 @@ def similar_groups(docs: DataFrame, length: int = 5, similarity: float = 0.8, te
 
     rows = rows.drop("_keys", "_near", "_copy").join(linked, F.col("_set") == F.col("node"), "left")
     rows = staged(rows.withColumn("_class", F.coalesce("component", "_set")).drop("node", "component", "_set"), "classes")
-    least = rows.where("_class is not null").groupBy("_class").agg(F.min(key).alias("component_id"))
+    # Stored, so that Spark can split the join with a class of very many copies.
+    least = staged(rows.where("_class is not null").groupBy("_class").agg(F.min(key).alias("component_id")), "smallest-keys")
     return (rows.join(least, "_class", "left").drop("_class")
             .withColumn("component_id", F.coalesce("component_id", key)))

@@ -137,8 +137,9 @@ def write_pages(pages: DataFrame, folder: str | None = None, least_bytes: int =
     folder = folder or new_work_dir(pages.sparkSession, "archives")
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
-    copies = (rows.where(F.length("payload") >= least_bytes).groupBy("digest")
-              .agg(F.max("page_id").alias("latest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    # Stored, so that Spark can split the join with a payload that very many pages have.
+    copies = staged(rows.where(F.length("payload") >= least_bytes).groupBy("digest")
+                    .agg(F.max("page_id").alias("latest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-payloads")
     rows = rows.join(copies, "digest", "left").select(
         "page_id", "url", "payload", F.when(F.col("page_id") != F.col("latest"), F.col("latest")).alias("revisits"))
 

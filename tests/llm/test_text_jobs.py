@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from blockframe.llm.common import staged
+from blockframe.llm.components import pointed
 from blockframe.llm.decontaminate import benchmark_overlap
 from blockframe.llm.licenses import scan_licenses
 from blockframe.llm.quality import judge_quality
@@ -191,3 +193,20 @@ def test_unlike_texts_under_one_id_stay(spark):
     got = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
     assert len(got) == 3 and {(1, other), (3, "c d e")} < set(got)
     assert sum(text in (first, near) and i == 1 for i, text in got) == 1
+
+
+def test_join_with_a_busy_node_is_split(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        links = spark.range(1, 60_000, numPartitions=8).selectExpr("id div 60000 AS a", "id AS b")
+        joined = pointed(links, staged(links.groupBy("a").agg({"b": "min"}).toDF("a", "least"), "least"))
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
