@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from blockframe.operators import accounts, balances, chain as chain_ops, events
+from blockframe.operators import accounts, balances, chain as chain_ops, events, graph
 from blockframe.plans.inputs import ChainInputs
 
 
@@ -55,3 +55,18 @@ def test_sums_stay_in_whole_stage_codegen(spark, data_dir):
     df = balances.balance_partials(chain.erc20_transfers()).select(F.sum("s0"))
     plan = _plan(df)
     assert "WholeStageCodegen" in df._jdf.queryExecution().executedPlan().treeString() or "*(" in plan
+
+
+def test_join_with_a_busy_node_is_split(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        hub = spark.range(1, 60_000, numPartitions=8).select(F.col("id").alias("hi"), F.lit(0).cast("bigint").alias("lo"))
+        assert "skew=true" in _plan(graph._large_star(hub))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
