@@ -41,6 +41,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def gathered(df: DataFrame) -> DataFrame:
+    """``df`` in an eighth of the usual shuffle partitions, without another shuffle.
+
+    For tables of a few numbers per row, which would otherwise be written as many tiny files."""
+    return df.coalesce(max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8))
+
+
 OTHERS = "_other_columns"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockframe.llm.common import staged
+from blockframe.llm.common import gathered, staged
 
 
 def pointed(links: DataFrame, to: DataFrame) -> DataFrame:
@@ -22,18 +22,19 @@ def connected(links: DataFrame) -> DataFrame:
     first the larger neighbours and then the smaller ones, until every
     component is a star around its smallest node.  Minima are taken before
     the shuffle."""
-    pairs = staged(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "links")
+    pairs = staged(gathered(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                            .distinct()), "links")
     before = None
     while True:
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = staged(both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least")), "least")
-        larger = staged(pointed(both.where("b > a"), least).select(F.col("b").alias("a"), F.col("least").alias("b"))
-                        .where("a != b").distinct(), "links")
-        least = staged(larger.groupBy("a").agg(F.min("b").alias("least")), "least")
-        pairs = staged(pointed(larger, least).select(F.explode(F.array(
+        least = staged(gathered(both.groupBy("a").agg(F.min("b").alias("least"))
+                                .select("a", F.least("a", "least").alias("least"))), "least")
+        larger = staged(gathered(pointed(both.where("b > a"), least).select(F.col("b").alias("a"), F.col("least").alias("b"))
+                                 .where("a != b").distinct()), "links")
+        least = staged(gathered(larger.groupBy("a").agg(F.min("b").alias("least"))), "least")
+        pairs = staged(gathered(pointed(larger, least).select(F.explode(F.array(
             F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("p"))
-            .select("p.*").where("a != b").distinct(), "links")
+            .select("p.*").where("a != b").distinct()), "links")
         now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

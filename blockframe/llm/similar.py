@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockframe.llm.common import carries_other_columns, gram_hashes, slices, staged, texts, word_hashes
+from blockframe.llm.common import carries_other_columns, gathered, gram_hashes, slices, staged, texts, word_hashes
 from blockframe.llm.components import connected
 
 ROWS = 5            # minima that make up one key of a large set
@@ -211,7 +211,7 @@ def similar_groups(docs: DataFrame, length: int = 5, similarity: float = 0.8, te
     keyed = rows.select("_set", F.explode("_keys").alias("k")).withColumn("lead", F.min("_set").over(Window.partitionBy("k")))
     candidates = (keyed.select(F.col("_set").alias("a"), F.col("lead").alias("b"))
                   .union(rows.select(F.col("_set").alias("a"), F.explode("_near").alias("b"))))
-    groups = staged(connected(candidates), "candidate-groups")
+    groups = staged(gathered(connected(candidates)), "candidate-groups")
     # One text stands for each set.
     chosen = (rows.join(groups, F.col("_set") == F.col("node")).groupBy("_set", "component")
               .agg(F.min("_copy").alias("_copy")))
@@ -221,6 +221,6 @@ def similar_groups(docs: DataFrame, length: int = 5, similarity: float = 0.8, te
     rows = rows.drop("_keys", "_near", "_copy").join(linked, F.col("_set") == F.col("node"), "left")
     rows = staged(rows.withColumn("_class", F.coalesce("component", "_set")).drop("node", "component", "_set"), "classes")
     # Stored, so that Spark can split the join with a class of very many copies.
-    least = staged(rows.where("_class is not null").groupBy("_class").agg(F.min(key).alias("component_id")), "smallest-keys")
+    least = staged(gathered(rows.where("_class is not null").groupBy("_class").agg(F.min(key).alias("component_id"))), "smallest-keys")
     return (rows.join(least, "_class", "left").drop("_class")
             .withColumn("component_id", F.coalesce("component_id", key)))
