@@ -245,12 +245,12 @@ def page_index(transactions: DataFrame, group: int = 10_000) -> DataFrame:
     Small enough to store beside the table, so that any page finds its blocks.  Running
     totals are taken over groups of blocks first, so no task sees all blocks."""
     counts = transactions.groupBy("block_number").agg(F.count(F.lit(1)).alias("in_block")).withColumn(
-        "_group", F.floor(F.col("block_number") / group))
+        "_group", F.floor(F.coalesce("block_number", F.lit(-1)) / group))
     earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     groups = counts.groupBy("_group").agg(F.sum("in_block").alias("_rows")).select(
         "_group", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     within = Window.partitionBy("_group").orderBy("block_number").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.join(groups, "_group").select(
+    return counts.join(groups, "_group", "left").select(
         "block_number", "in_block", (F.col("_before") + F.coalesce(F.sum("in_block").over(within), F.lit(0))).alias("before"))
 
 
@@ -259,10 +259,10 @@ def transactions_page(transactions: DataFrame, size: int = 1_000_000, offset: in
     """One page of transactions in storage order.
 
     ``offset`` skips rows from the start.  A page index, given or made here, tells which
-    blocks hold the page, and only these are read and sorted.  To page through all of
+    blocks hold the page, and only these are read and sorted.  The page is cut within its
+    first and last block, so no task sees all of it.  To page through all of
     history, pass ``after``, the (block_number, timestamp, transaction_hash,
-    transaction_index) of the previous page's last row: the filter reaches
-    the scan and only ``size`` rows per task are kept."""
+    transaction_index) of the previous page's last row: the filter reaches the scan."""
     df = transactions
     if after is not None:
         b, t, h, i = after
@@ -271,14 +271,21 @@ def transactions_page(transactions: DataFrame, size: int = 1_000_000, offset: in
                                      F.lit(h).cast("binary"), F.lit(i).cast("bigint")))
         df = df.where(F.col("block_number") >= F.lit(b))
         index = None
-    if offset:
-        index = page_index(df) if index is None else index
-        first, last, before = index.where((F.col("before") < offset + size) & (F.col("before") + F.col("in_block") > offset)).agg(
-            F.min("block_number"), F.max("block_number"), F.min("before")).first()
-        if first is None:
-            return df.limit(0)
-        return df.where(F.col("block_number").between(first, last)).orderBy(*PAGE_ORDER).offset(offset - before).limit(size)
-    return df.orderBy(*PAGE_ORDER).limit(size)
+    index = page_index(df) if index is None else index
+    border = F.struct("before", "block_number")
+    first, last = index.where((F.col("before") < offset + size) & (F.col("before") + F.col("in_block") > offset)).agg(
+        F.min(border), F.max(border)).first()
+    if first is None:
+        return df.limit(0)
+    block = F.col("block_number")
+    # Rows without a block number sort first.
+    held = (block.between(first.block_number, last.block_number) if first.block_number is not None
+            else block.isNull() | (block <= F.lit(last.block_number)))
+    place = F.row_number().over(Window.partitionBy("block_number").orderBy(*PAGE_ORDER[1:]))
+    return (df.where(held).withColumn("_place", place)
+            .where(~block.eqNullSafe(F.lit(first.block_number)) | (F.col("_place") > offset - first.before))
+            .where(~block.eqNullSafe(F.lit(last.block_number)) | (F.col("_place") <= offset + size - last.before))
+            .drop("_place").orderBy(*PAGE_ORDER))
 
 
 def sender_retention(transactions: DataFrame) -> DataFrame:

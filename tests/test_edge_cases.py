@@ -216,6 +216,10 @@ def test_pages_by_offset_and_by_cursor_agree(spark):
     index = {r["block_number"]: (r["before"], r["in_block"]) for r in accounts.page_index(df, group=2).collect()}
     assert index == {b: (3 * b, 3) for b in range(5)}
     assert accounts.transactions_page(df, 4, 99).count() == 0
+    unnumbered = df.limit(3).withColumn("block_number", F.lit(None).cast("bigint")).unionByName(df)
+    pages = [accounts.transactions_page(unnumbered, 5, off).collect() for off in (0, 5, 10, 15)]
+    assert [len(p) for p in pages] == [5, 5, 5, 3]
+    assert [r["block_number"] for p in pages for r in p] == [None] * 3 + [b for b in range(5) for _ in range(3)]
 
 
 def test_days_and_hours_do_not_follow_the_session_zone(spark):

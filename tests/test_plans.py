@@ -42,6 +42,14 @@ def test_top_k_is_cut_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_a_page_is_not_gathered_in_one_task(spark):
+    rows = spark.range(0, 4000, numPartitions=8).select(
+        F.floor(F.col("id") / 10).alias("block_number"), F.timestamp_seconds("id").alias("timestamp"),
+        F.col("id").cast("string").cast("binary").alias("transaction_hash"), (F.col("id") % 10).alias("transaction_index"))
+    page = accounts.transactions_page(rows, 2995)
+    assert "SinglePartition" not in _plan(page) and page.count() == 2995
+
+
 def test_distinct_senders_count_in_two_steps(spark, data_dir):
     chain = ChainInputs(spark, f"{data_dir}/sf0.01")
     plan = _plan(accounts.destination_activity(chain.transactions()))
