@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,28 +126,32 @@ def _until_next(rows: DataFrame, keys: list[str], end: Column) -> DataFrame:
             .withColumn("date", F.explode(F.sequence("date", "_last"))).drop("_last"))
 
 
-def wallet_daily_worth(history: DataFrame, prices: DataFrame, decimals: DataFrame, weth: bytes | None) -> DataFrame:
+def wallet_daily_worth(history: DataFrame, prices: DataFrame, decimals: DataFrame, weth: bytes | None,
+                       store: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows) -> DataFrame:
     """Tokens held by each address at the end of each day, and their worth in the wrapped native token.
 
     ``history`` has the closing balances of days with transfers, ``prices`` those of days with trades;
     both hold until the next such day.  Every address has a row for each day from its first one to
     the last of all.  Tokens never priced up to a day add to ``tokens_held`` only.
-    Both tables are read more than once, so pass stored ones."""
+    Both tables are read more than once, so pass stored ones.  ``store`` writes a table under a
+    name and reads it back; Spark then knows how small the prices are and joins them in place."""
     last = F.lit(history.agg(F.max("date")).first()[0]).cast("date")
     history = history.where(F.col("address") != F.lit(ZERO_ADDRESS))
-    held = _until_next(history.select("contract", "address", "date", "balance"), ["contract", "address"], last).where(
-        "balance != '0' and not startswith(balance, '-')")
+    balance = F.when((F.col("balance") != "0") & ~F.col("balance").startswith("-"), F.col("balance").cast("double"))
+    held = _until_next(history.select("contract", "address", "date", balance.alias("units")), ["contract", "address"], last).where(
+        "units is not null")
     priced = prices.where("price is not null").join(decimals, "contract").select("contract", "date", "price", "decimals")
-    priced = _until_next(priced.where(F.col("date") <= last), ["contract"], last)
+    priced = store(_until_next(priced.where(F.col("date") <= last), ["contract"], last), "daily_quotes")
     native = F.col("contract").eqNullSafe(F.lit(weth).cast("binary"))
-    units = F.col("balance").cast("double")
+    units = F.col("units")
     worth = F.when(native, units / 1e18).otherwise(units / F.pow(F.lit(10.0), "decimals") * F.col("price"))
     values = held.join(priced, ["contract", "date"], "left").select(
         "address", "date", F.lit(1).alias("held"), worth.isNotNull().cast("int").alias("priced"), worth.alias("worth"))
     days = history.groupBy("address").agg(F.min("date").alias("date")).select(
         "address", F.explode(F.sequence("date", last)).alias("date"), F.lit(0).alias("held"), F.lit(0).alias("priced"),
         F.lit(0.0).alias("worth"))
-    return values.unionByName(days).groupBy("address", "date").agg(
+    # Most addresses hold few tokens, so sums before the shuffle would fill memory and merge little.
+    return values.unionByName(days).repartition("address", "date").groupBy("address", "date").agg(
         F.sum("held").alias("tokens_held"), F.sum("priced").alias("tokens_priced"), F.sum("worth").alias("worth"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blockframe.functions import evm
@@ -40,7 +42,7 @@ def wallet_daily_worth(spark: SparkSession, root: str) -> DataFrame:
     prices = materialize(spark, markets.token_daily_prices(trades_table(spark, chain), chain.weth, meta), "token_daily_prices")
     history = materialize(spark, balances.erc20_balance_history(chain.erc20_transfers()), "erc20_balance_history")
     out = markets.wallet_daily_worth(history, prices.withColumnRenamed("token", "contract"),
-                                     meta.select("contract", "decimals"), chain.weth)
+                                     meta.select("contract", "decimals"), chain.weth, partial(materialize, spark))
     return present(out.select("address", "date", "tokens_held", "tokens_priced", "worth"), hex_cols=["address"])
 
 

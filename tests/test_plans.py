@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from blockframe.operators import accounts, balances, chain as chain_ops, events, graph
+from blockframe.operators import accounts, balances, chain as chain_ops, events, graph, markets
 from blockframe.plans.inputs import ChainInputs
 
 
@@ -50,6 +50,16 @@ def test_a_page_is_not_gathered_in_one_task(spark):
     assert "SinglePartition" not in _plan(page) and page.count() == 2995
 
 
+def test_daily_worth_is_summed_after_its_shuffle(spark):
+    day = dt.date(2024, 7, 1)
+    history = spark.createDataFrame([(b"t", b"a", day, "5"), (b"u", b"a", day, "-1")], "contract binary, address binary, date date, balance string")
+    prices = spark.createDataFrame([(b"t", day, 2.0)], "contract binary, date date, price double")
+    decimals = spark.createDataFrame([(b"t", 0)], "contract binary, decimals int")
+    worth = markets.wallet_daily_worth(history, prices, decimals, None)
+    assert re.search(r"hashpartitioning\(address#\d+, date#\d+, \d+\), REPARTITION_BY_COL", _plan(worth))
+    assert [tuple(r)[1:] for r in worth.collect()] == [(day, 1, 1, 10.0)]
+
+
 def test_distinct_senders_count_in_two_steps(spark, data_dir):
     chain = ChainInputs(spark, f"{data_dir}/sf0.01")
     plan = _plan(accounts.destination_activity(chain.transactions()))
