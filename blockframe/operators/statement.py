@@ -52,14 +52,19 @@ def entries(moved: DataFrame) -> DataFrame:
         return F.struct(F.col(own).alias("address"), F.col(other).alias("counterparty"), F.lit(int(credit)).alias("is_credit"))
 
     fee = F.col("kind") == "fee"
-    rows = moved.withColumns({n: limb for n, limb in zip(u256.limb_names("v"), u256.limbs(F.col("value")), strict=True)})
-    rows = rows.select("*", F.inline(F.when(fee, F.array(side(False))).otherwise(F.array(side(False), side(True)))))
-    sign = F.col("is_credit") * 2 - 1
+    rows = moved.select("*", F.inline(F.when(fee, F.array(side(False))).otherwise(F.array(side(False), side(True)))))
     return rows.withColumns({
         "asset": F.when(fee, "native").otherwise(F.col("kind")), "is_transfer": (~fee).cast("int"),
         # Keys of a join and of windows: an absent contract or id is empty.
-        "contract": F.coalesce("contract", F.lit(b"")), "id": F.coalesce("id", F.lit(b"")),
-        **{n: F.col(n) * sign for n in u256.limb_names("v")}}).drop("from", "to", "value")
+        "contract": F.coalesce("contract", F.lit(b"")), "id": F.coalesce("id", F.lit(b""))}).drop("from", "to")
+
+
+def _change(rows: DataFrame) -> DataFrame:
+    """Add ``change``: the signed value of a credit, or its opposite modulo 2^256 for a debit."""
+    text = F.col("_text")
+    same = (F.col("is_credit") == 1) | (text == "0") | (F.col("value") == F.lit(u256.HALF.to_bytes(32, "big")))
+    return rows.withColumn("_text", u256.to_text(F.col("value"), signed=True)).withColumn(
+        "change", F.when(same, text).when(text.startswith("-"), F.ltrim(text, F.lit("-"))).otherwise(F.concat(F.lit("-"), text)))
 
 
 def running_balances(rows: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -67,24 +72,31 @@ def running_balances(rows: DataFrame, store: Callable[[DataFrame, str], DataFram
 
     Entries are dealt in order over many tasks, so an account of any size, such as the zero
     address, is cut into parts.  Each part is summed by itself and starts from the total of the
-    parts before it.  ``store`` writes a table under a name and reads it back."""
+    parts before it.  The result keeps the parts in order, each sorted by account.
+    ``store`` writes a table under a name and reads it back."""
     parts = rows.repartitionByRange(*ACCOUNT, *ORDER).withColumn("_part", F.spark_partition_id())
     parts = store(parts, "statement-entries")
     limbs = u256.limb_names("v")
+    changes = [limb * (F.col("is_credit") * 2 - 1) for limb in u256.limbs(F.col("value"))]
+    # An account that goes on in a later part is the last one of its first part.
+    cut = store(parts.groupBy("_part").agg(F.max(F.struct(*ACCOUNT)).alias("last")).select("last.*").distinct(), "statement-cut-accounts")
     before = Window.partitionBy(*ACCOUNT).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = parts.groupBy(*ACCOUNT, "_part").agg(*[F.sum(n).alias(n) for n in limbs])
+    totals = parts.join(cut, ACCOUNT).groupBy(*ACCOUNT, "_part").agg(*[F.sum(c).alias(n) for n, c in zip(limbs, changes, strict=True)])
     starts = store(totals.select(*ACCOUNT, "_part", *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"s{i}")
                                                       for i, n in enumerate(limbs)])
                    .where(" or ".join(f"s{i} != 0" for i in range(len(limbs)))), "statement-starts")
     so_far = Window.partitionBy(*ACCOUNT, "_part").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    summed = parts.select("*", *[F.sum(n).over(so_far).alias(f"r{i}") for i, n in enumerate(limbs)])
-    summed = summed.join(starts, [*ACCOUNT, "_part"], "left")
+    n_parts = (parts.agg(F.max("_part")).first()[0] or 0) + 1
+    summed = parts.repartitionById(n_parts, F.col("_part")).withColumns(dict(zip(limbs, changes, strict=True)))
+    summed = summed.select("*", *[F.sum(n).over(so_far).alias(f"r{i}") for i, n in enumerate(limbs)]).drop(*limbs)
+    # Each part has at most one start, so every task can hold them all, and the order stays.
+    summed = summed.join(F.broadcast(starts), [*ACCOUNT, "_part"], "left")
     summed = summed.withColumns({f"r{i}": F.col(f"r{i}") + F.coalesce(f"s{i}", F.lit(0)) for i in range(len(limbs))})
-    return u256.render_limb_sums(u256.render_limb_sums(summed, "v", "change"), "r", "balance")
+    return u256.render_limb_sums(_change(summed), "r", "balance")
 
 
 def account_statement(moved: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Every entry of every address with its running balance per asset."""
+    """Every entry of every address with its running balance per asset, in address order."""
     def known(name: str) -> Column:
         return F.when(F.octet_length(name) > 0, F.col(name)).alias(name)
 

@@ -23,6 +23,6 @@ def account_statement(spark: SparkSession, root: str) -> DataFrame:
     moved = statement.movements(chain.native_transfers(), chain.erc20_transfers(), chain.erc721_transfers(),
                                 chain.erc1155_transfers(), batches, paid)
     out = statement.account_statement(moved, partial(materialize, spark))
-    table = materialize(spark, out, "account_statement", sort_by=["address", "block_number", "transaction_index"])
+    table = materialize(spark, out, "account_statement")
     return present(table.drop("transaction_index"), hex_cols=["address", "contract", "transaction_hash", "counterparty"],
                    unsigned=["id"])

@@ -8,6 +8,7 @@ import pytest
 
 from blockframe.operators import graph
 from blockframe.operators import markets as market_ops
+from blockframe.operators import statement as account_ops
 from blockframe.plans import chain, markets, statement, tokens
 from blockframe.plans.inputs import ChainInputs
 from tests import brute
@@ -112,6 +113,36 @@ def test_statement_adds_up(spark, data_dir, name):
     assert len({(r["address"], r["kind"], r["transaction_hash"], r["item"], r["pair_index"], r["direction"]) for r in rows}) == len(rows)
 
 
+def test_statement_of_a_busy_account_in_address_order(spark, tmp_path):
+    rnd = random.Random(5)
+    time = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    values = [0, 1, 7, 1 << 200, (1 << 255) - 1, 1 << 255, (1 << 256) - 1]
+    # Two thirds of the movements leave or reach one address.
+    moved = [(i // 5, time, i % 5, b"%05d" % i, "erc20", b"t", None, 0, 0, *rnd.choice([(b"hub", other), (other, b"hub"), (other, b"x")]),
+              rnd.choice(values).to_bytes(32, "big")) for i in range(900) for other in [b"%c" % rnd.randrange(97, 123)]]
+    schema = ("block_number long, timestamp timestamp, transaction_index long, transaction_hash binary, kind string, contract binary, "
+              "id binary, item long, pair_index int, `from` binary, `to` binary, value binary")
+
+    def store(df, name):
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = account_ops.account_statement(spark.createDataFrame(moved, schema), store).collect()
+        assert spark.read.parquet(str(tmp_path / "statement-starts")).count() > 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    want, totals = [], defaultdict(int)
+    for m in moved:
+        for address, direction, sign in ((m[9], "out", -1), (m[10], "in", 1)):
+            change = brute.signed(sign * int.from_bytes(m[11], "big"))
+            totals[address] = brute.signed(totals[address] + change)
+            want.append((address, m[3], direction, str(change), str(totals[address])))
+    want.sort(key=lambda r: r[0])
+    assert [(bytes(r["address"]), bytes(r["transaction_hash"]), r["direction"], r["change"], r["balance"]) for r in rows] == want
+
+
 def worth_of(history, prices, decimals, weth):
     """Walk through the days with the balances and prices known so far."""
     last, changes, quotes = max(h[2] for h in history), defaultdict(dict), defaultdict(dict)
