@@ -47,7 +47,7 @@ def test_a_page_is_not_gathered_in_one_task(spark):
         F.floor(F.col("id") / 10).alias("block_number"), F.timestamp_seconds("id").alias("timestamp"),
         F.col("id").cast("string").cast("binary").alias("transaction_hash"), (F.col("id") % 10).alias("transaction_index"))
     page = accounts.transactions_page(rows, 2995)
-    assert "SinglePartition" not in _plan(page) and page.count() == 2995
+    assert not re.search("SinglePartition|TakeOrdered|GlobalLimit", _plan(page)) and page.count() == 2995
 
 
 def test_daily_worth_is_summed_after_its_shuffle(spark):
